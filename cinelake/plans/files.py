@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 from cinelake.functions import text as T
 from cinelake.operators import activity, ingest, lookups, merge
 from cinelake.sources.tables import read_input, write_new
+from cinelake.plans.sqlparts import (
+    CONFORMED_CTE,
+    MOVIE_LINES_CTE,
+    RESPONSES_CTE,
+    field_sql,
+    key_sql,
+    release_sql,
+    runtime_sql,
+    title_sql,
+    with_ctes,
+    year_sql,
+)
 
 
 def _movie_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +184,169 @@ def stale_cache_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     produced = ingest.movie_lines_with_keys(_movie_rows(spark, data_dir)).select("lookup_key").distinct()
     statuses = lookups.with_status(_responses(spark, data_dir)).select("lookup_key", "status")
     return statuses.join(produced, "lookup_key", "left_anti")
+
+
+# DuckDB SQL stating what the jobs above return (tables as views by name).
+
+INGEST_MOVIE_ROWS_SQL = """
+SELECT movieId AS movie_id, title AS raw_title, genres, line_no
+FROM (SELECT DISTINCT * FROM movie_rows) d
+WHERE movieId IS NOT NULL AND title IS NOT NULL
+"""
+
+INGEST_RATING_ROWS_SQL = with_ctes(CONFORMED_CTE) + """
+SELECT user_id, movie_id, rating, "timestamp", line_no, received_at FROM conformed
+"""
+
+INGEST_LOOKUP_CACHE_SQL = with_ctes(RESPONSES_CTE) + f"""
+SELECT lookup_key, status,
+       {field_sql('payload', 'Response')} AS response,
+       CASE WHEN status = 'not_found' THEN {field_sql('payload', 'Error')} END AS error,
+       {field_sql('payload', 'imdbID')} AS imdb_id,
+       {field_sql('payload', 'Title')} AS title_field,
+       {field_sql('payload', 'Director')} AS director,
+       {field_sql('payload', 'Plot')} AS plot,
+       {field_sql('payload', 'BoxOffice')} AS box_office,
+       {field_sql('payload', 'Released')} AS released_text,
+       {field_sql('payload', 'Runtime')} AS runtime_text
+FROM responses
+"""
+
+CONFORM_RATINGS_SQL = with_ctes(CONFORMED_CTE) + """
+SELECT line_no, user_id, movie_id, rating, "timestamp" FROM conformed
+"""
+
+FIRST_N_MOVIES_SQL = """
+SELECT DISTINCT line_no, movieId, title, genres FROM movie_rows ORDER BY line_no LIMIT 100
+"""
+
+SPLIT_TITLE_YEAR_SQL = f"""
+SELECT line_no, {title_sql('title')} AS title, {year_sql('title')} AS year
+FROM (SELECT DISTINCT * FROM movie_rows) d WHERE title IS NOT NULL
+"""
+
+LOOKUP_KEYS_SQL = f"""
+SELECT line_no, {key_sql(title_sql('title'), year_sql('title'))} AS lookup_key
+FROM (SELECT DISTINCT * FROM movie_rows) d WHERE title IS NOT NULL
+"""
+
+EXPLODE_GENRES_SQL = with_ctes(MOVIE_LINES_CTE) + """
+SELECT line_no, movie_id, CAST(position AS INTEGER) AS position, genre FROM (
+  SELECT line_no, movie_id, unnest(parts) AS genre, generate_subscripts(parts, 1) - 1 AS position
+  FROM (SELECT line_no, movie_id, string_split(genres, '|') AS parts FROM movie_lines WHERE genres IS NOT NULL) s
+) t
+WHERE genre <> '' AND genre <> '(no genres listed)'
+"""
+
+EXTRACT_METADATA_SQL = with_ctes(RESPONSES_CTE) + """
+SELECT * FROM metadata
+"""
+
+PARSE_RUNTIME_SQL = f"""
+SELECT lookup_key, runtime_text, {runtime_sql('runtime_text')} AS runtime_minutes
+FROM (SELECT lookup_key, {field_sql('payload', 'Runtime')} AS runtime_text FROM lookup_cache) s
+WHERE runtime_text IS NOT NULL
+"""
+
+PARSE_RELEASE_DATE_SQL = f"""
+SELECT lookup_key, released_text, {release_sql('released_text')} AS released
+FROM (SELECT lookup_key, {field_sql('payload', 'Released')} AS released_text FROM lookup_cache) s
+WHERE released_text IS NOT NULL
+"""
+
+CLASSIFY_RESPONSES_SQL = with_ctes(RESPONSES_CTE) + """
+SELECT s.status, count(r.lookup_key) AS responses
+FROM (VALUES ('ok'), ('skipped'), ('blocked'), ('not_found'), ('error')) s(status)
+LEFT JOIN responses r ON r.status = s.status
+GROUP BY s.status
+"""
+
+KNOWN_IDS_CTE = """
+known AS (
+  SELECT coalesce(st.id, fl.id) AS id, st.id IS NOT NULL AS in_store, fl.id IS NOT NULL AS in_file
+  FROM (SELECT DISTINCT id FROM movies_prev WHERE id IS NOT NULL) st
+  FULL OUTER JOIN (SELECT DISTINCT movieId AS id FROM movie_rows WHERE movieId IS NOT NULL AND title IS NOT NULL) fl
+  ON st.id = fl.id
+)"""
+
+KNOWN_MOVIE_IDS_SQL = with_ctes(KNOWN_IDS_CTE) + """
+SELECT id, in_store, in_file FROM known
+"""
+
+ORPHAN_RATINGS_SQL = with_ctes(CONFORMED_CTE, KNOWN_IDS_CTE) + """
+SELECT movie_id, count(*) AS lines, count(DISTINCT user_id) AS users
+FROM conformed c WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.id = c.movie_id)
+GROUP BY movie_id
+"""
+
+MONTHLY_RATINGS_SQL = with_ctes(CONFORMED_CTE) + """
+SELECT CAST(date_trunc('month', epoch_ms("timestamp" * 1000)) AS DATE) AS month,
+       count(*) AS lines, count(DISTINCT user_id) AS users, avg(rating) AS avg_rating
+FROM conformed WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+MOST_ACTIVE_USERS_SQL = with_ctes(CONFORMED_CTE) + """
+SELECT CAST(row_number() OVER (ORDER BY lines DESC, user_id) AS INTEGER) AS rank, user_id, lines
+FROM (SELECT user_id, count(*) AS lines FROM conformed GROUP BY user_id) u
+ORDER BY lines DESC, user_id LIMIT 100
+"""
+
+USER_RATING_PROFILE_SQL = with_ctes(CONFORMED_CTE) + """
+SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS movies, avg(rating) AS avg_rating,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM conformed GROUP BY user_id
+"""
+
+RATING_HISTOGRAM_SQL = with_ctes(CONFORMED_CTE) + """
+SELECT rating, count(*) AS lines,
+       rating >= 0.5 AND rating <= 5.0 AND floor(rating * 2) = rating * 2 AS in_range
+FROM conformed GROUP BY rating
+"""
+
+DUPLICATE_RATING_LINES_SQL = with_ctes(CONFORMED_CTE) + """
+SELECT user_id, movie_id, "timestamp", count(*) AS lines, count(DISTINCT rating) AS ratings,
+       arg_min(rating, line_no) AS kept_rating, count(DISTINCT rating) > 1 AS conflict
+FROM conformed WHERE "timestamp" IS NOT NULL
+GROUP BY user_id, movie_id, "timestamp" HAVING count(*) >= 2
+"""
+
+RELISTED_MOVIES_SQL = with_ctes(MOVIE_LINES_CTE) + """
+SELECT movie_id, count(*) AS lines, count(DISTINCT raw_title) AS titles,
+       arg_min(raw_title, line_no) AS first_title, arg_max(raw_title, line_no) AS last_title
+FROM movie_lines GROUP BY movie_id HAVING count(*) >= 2
+"""
+
+MOVIE_CHANGES_SQL = with_ctes(MOVIE_LINES_CTE) + """,
+latest AS (
+  SELECT movie_id AS id, arg_max({'t': title, 'y': year}, line_no) AS f FROM movie_lines GROUP BY movie_id
+)
+SELECT coalesce(s.id, l.id) AS id,
+       CASE WHEN s.id IS NULL THEN 'new' WHEN l.id IS NULL THEN 'unlisted'
+            WHEN s.title IS DISTINCT FROM l.f.t OR s.year IS DISTINCT FROM l.f.y THEN 'retitled'
+            ELSE 'unchanged' END AS change,
+       s.title AS old_title, l.f.t AS new_title, s.year AS old_year, l.f.y AS new_year
+FROM movies_prev s FULL OUTER JOIN latest l ON s.id = l.id
+"""
+
+SHARED_LOOKUP_KEYS_SQL = with_ctes(MOVIE_LINES_CTE) + """
+SELECT lookup_key, count(DISTINCT movie_id) AS movies, list_sort(list(DISTINCT movie_id)) AS movie_ids
+FROM keyed_lines GROUP BY lookup_key HAVING count(DISTINCT movie_id) >= 2
+"""
+
+ENRICH_MOVIES_SQL = with_ctes(MOVIE_LINES_CTE, RESPONSES_CTE) + """
+SELECT k.line_no, k.movie_id, k.title, k.year, k.lookup_key,
+       m.imdb_id, m.director, m.plot, m.box_office, m.released, m.runtime_minutes
+FROM keyed_lines k LEFT JOIN metadata m ON m.lookup_key = k.lookup_key
+"""
+
+IMDB_COLLISIONS_SQL = with_ctes(MOVIE_LINES_CTE, RESPONSES_CTE) + """
+SELECT m.imdb_id, count(DISTINCT k.movie_id) AS claimants, arg_min(k.movie_id, k.line_no) AS first_movie
+FROM keyed_lines k JOIN metadata m ON m.lookup_key = k.lookup_key
+WHERE m.imdb_id IS NOT NULL
+GROUP BY m.imdb_id HAVING count(DISTINCT k.movie_id) >= 2
+"""
+
+STALE_CACHE_ENTRIES_SQL = with_ctes(MOVIE_LINES_CTE, RESPONSES_CTE) + """
+SELECT r.lookup_key, r.status FROM responses r
+WHERE NOT EXISTS (SELECT 1 FROM keyed_lines k WHERE k.lookup_key = r.lookup_key)
+"""
