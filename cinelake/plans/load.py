@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cinelake import schemas
 from cinelake.operators import audit, ingest, lookups, merge
+from cinelake.plans.sqlparts import CONFORMED_CTE, MOVIE_LINES_CTE, RESPONSES_CTE, with_ctes
 from cinelake.sources.tables import read_input, write_and_reopen, write_new
 
 
@@ -267,3 +268,167 @@ def append_ratings_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``append_ratings``, with a null timestamp matching a null timestamp."""
     lines = ingest.conform_ratings(read_input(spark, data_dir, "rating_rows"))
     return merge.append_ratings(read_input(spark, data_dir, "ratings_prev"), lines, null_safe=True)
+
+
+# DuckDB SQL stating what the load jobs return (tables as views by name).
+KNOWN_CTE = """
+known AS (
+  SELECT id FROM movies_prev UNION SELECT movieId FROM movie_rows WHERE movieId IS NOT NULL AND title IS NOT NULL
+)"""
+
+RATING_LOAD_CTE = """
+used AS (SELECT * FROM conformed WHERE movie_id IN (SELECT id FROM known)),
+first_keyed AS (
+  SELECT user_id, movie_id, "timestamp", arg_min(rating, line_no) AS rating
+  FROM used WHERE "timestamp" IS NOT NULL GROUP BY user_id, movie_id, "timestamp"
+),
+added AS (
+  SELECT user_id, movie_id, rating, "timestamp" FROM first_keyed f
+  WHERE NOT EXISTS (
+    SELECT 1 FROM ratings_prev r
+    WHERE r.user_id = f.user_id AND r.movie_id = f.movie_id AND r."timestamp" = f."timestamp"
+  )
+  UNION ALL
+  SELECT user_id, movie_id, rating, "timestamp" FROM used WHERE "timestamp" IS NULL
+)"""
+
+LOAD_RATINGS_SQL = with_ctes(CONFORMED_CTE, KNOWN_CTE, RATING_LOAD_CTE) + """
+SELECT user_id, movie_id, rating, "timestamp" FROM ratings_prev
+UNION ALL
+SELECT user_id, movie_id, rating, "timestamp" FROM added
+"""
+
+# The interrupted run stored no ratings, so the rerun's ratings equal one load's.
+RESTART_LOAD_SQL = LOAD_RATINGS_SQL
+
+LOAD_FIRST_MOVIES_SQL = with_ctes(CONFORMED_CTE) + """,
+first_lines AS (SELECT DISTINCT line_no, movieId, title FROM movie_rows ORDER BY line_no LIMIT 1000),
+known AS (
+  SELECT id FROM movies_prev UNION SELECT movieId FROM first_lines WHERE movieId IS NOT NULL AND title IS NOT NULL
+)
+SELECT line_no, user_id, movie_id, rating, "timestamp" FROM conformed WHERE movie_id IN (SELECT id FROM known)
+"""
+
+LOAD_AUDIT_SQL = with_ctes(CONFORMED_CTE, KNOWN_CTE, RATING_LOAD_CTE) + """,
+ml AS (SELECT DISTINCT * FROM movie_rows),
+rl AS (SELECT DISTINCT * FROM rating_rows)
+SELECT 'movie_lines' AS metric, count(*) AS value FROM ml
+UNION ALL SELECT 'movie_lines_invalid', count(*) FROM ml WHERE movieId IS NULL OR title IS NULL
+UNION ALL SELECT 'movies_new', count(DISTINCT movieId) FROM ml
+  WHERE movieId IS NOT NULL AND title IS NOT NULL AND movieId NOT IN (SELECT id FROM movies_prev WHERE id IS NOT NULL)
+UNION ALL SELECT 'rating_lines', count(*) FROM rl
+UNION ALL SELECT 'rating_lines_invalid', count(*) FROM rl
+  WHERE userId IS NULL OR movieId IS NULL OR rating IS NULL OR isnan(rating)
+UNION ALL SELECT 'rating_lines_orphaned', count(*) FROM conformed WHERE movie_id NOT IN (SELECT id FROM known)
+UNION ALL SELECT 'ratings_attempted', count(*) FROM used
+UNION ALL SELECT 'ratings_inserted', count(*) FROM added
+UNION ALL SELECT 'ratings_stored_after', (SELECT count(*) FROM ratings_prev) + (SELECT count(*) FROM added)
+"""
+
+ENRICHED_CTE = """
+enriched AS (
+  SELECT k.line_no, k.movie_id, k.title, k.year, m.imdb_id, m.director, m.plot, m.box_office, m.released,
+         m.runtime_minutes
+  FROM keyed_lines k LEFT JOIN metadata m ON m.lookup_key = k.lookup_key
+),
+holders AS (SELECT DISTINCT imdb_id, id FROM movies_prev WHERE imdb_id IS NOT NULL),
+firsts AS (
+  SELECT imdb_id, arg_min(movie_id, line_no) AS first_movie FROM enriched WHERE imdb_id IS NOT NULL GROUP BY imdb_id
+),
+claims AS (
+  SELECT e.line_no, e.movie_id, e.imdb_id,
+         EXISTS (SELECT 1 FROM holders h WHERE h.imdb_id = e.imdb_id AND h.id = e.movie_id)
+         OR (NOT EXISTS (SELECT 1 FROM holders h WHERE h.imdb_id = e.imdb_id) AND e.movie_id = f.first_movie)
+         AS granted
+  FROM enriched e JOIN firsts f ON f.imdb_id = e.imdb_id
+)"""
+
+RESOLVE_UNIQUE_IMDB_SQL = with_ctes(MOVIE_LINES_CTE, RESPONSES_CTE, ENRICHED_CTE) + """
+SELECT line_no, movie_id, imdb_id, granted FROM claims
+"""
+
+_FIELDS = ["imdb_id", "director", "plot", "box_office", "released", "runtime_minutes"]
+
+LOAD_MOVIES_SQL = with_ctes(MOVIE_LINES_CTE, RESPONSES_CTE, ENRICHED_CTE) + """,
+settled AS (
+  SELECT e.line_no, e.movie_id, e.title, e.year,
+         CASE WHEN c.granted THEN e.imdb_id END AS imdb_id,
+         e.director, e.plot, e.box_office, e.released, e.runtime_minutes
+  FROM enriched e LEFT JOIN claims c ON c.line_no = e.line_no
+),
+collapsed AS (
+  SELECT movie_id, arg_max({'t': title, 'y': year}, line_no) AS ty, """ + ", ".join(
+    f"arg_max({c}, line_no) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _FIELDS
+) + """
+  FROM settled GROUP BY movie_id
+)
+SELECT coalesce(s.id, b.movie_id) AS id,
+       CASE WHEN b.movie_id IS NOT NULL THEN b.ty.t ELSE s.title END AS title,
+       CASE WHEN b.movie_id IS NOT NULL THEN b.ty.y ELSE s.year END AS year, """ + ", ".join(
+    f"coalesce(b.{c}, s.{c}) AS {c}" for c in _FIELDS
+) + """, s.created_at
+FROM movies_prev s FULL OUTER JOIN collapsed b ON s.id = b.movie_id
+"""
+
+UPSERT_MOVIES_SQL = with_ctes(MOVIE_LINES_CTE) + """,
+latest AS (SELECT movie_id, arg_max({'t': title, 'y': year}, line_no) AS ty FROM movie_lines GROUP BY movie_id)
+SELECT coalesce(s.id, b.movie_id) AS id,
+       CASE WHEN b.movie_id IS NOT NULL THEN b.ty.t ELSE s.title END AS title,
+       CASE WHEN b.movie_id IS NOT NULL THEN b.ty.y ELSE s.year END AS year,
+       s.imdb_id, s.director, s.plot, s.box_office, s.released, s.runtime_minutes, s.created_at
+FROM movies_prev s FULL OUTER JOIN latest b ON s.id = b.movie_id
+"""
+
+EXPLODED_CTE = """
+exploded AS (
+  SELECT line_no, movie_id, position, genre FROM (
+    SELECT line_no, movie_id, unnest(parts) AS genre, generate_subscripts(parts, 1) - 1 AS position
+    FROM (SELECT line_no, movie_id, string_split(genres, '|') AS parts FROM movie_lines WHERE genres IS NOT NULL) s
+  ) t WHERE genre <> '' AND genre <> '(no genres listed)'
+),
+merged_genres AS (
+  SELECT id, name FROM genres_prev
+  UNION ALL
+  SELECT (SELECT coalesce(max(id), 0) FROM genres_prev) + row_number() OVER (ORDER BY f) AS id, name
+  FROM (SELECT genre AS name, min({'l': line_no, 'p': position}) AS f FROM exploded GROUP BY genre) n
+  WHERE name NOT IN (SELECT name FROM genres_prev)
+)"""
+
+MERGE_GENRES_SQL = with_ctes(MOVIE_LINES_CTE, EXPLODED_CTE) + """
+SELECT CAST(id AS BIGINT) AS id, name FROM merged_genres
+"""
+
+MERGE_MOVIE_GENRES_SQL = with_ctes(MOVIE_LINES_CTE, EXPLODED_CTE) + """
+SELECT movie_id, genre_id FROM movie_genres_prev
+UNION
+SELECT e.movie_id, CAST(g.id AS BIGINT) FROM exploded e JOIN merged_genres g ON g.name = e.genre
+"""
+
+APPEND_RATINGS_SQL = with_ctes(CONFORMED_CTE) + """,
+first_keyed AS (
+  SELECT user_id, movie_id, "timestamp", arg_min(rating, line_no) AS rating
+  FROM conformed WHERE "timestamp" IS NOT NULL GROUP BY user_id, movie_id, "timestamp"
+)
+SELECT user_id, movie_id, rating, "timestamp" FROM ratings_prev
+UNION ALL
+SELECT user_id, movie_id, rating, "timestamp" FROM first_keyed f
+WHERE NOT EXISTS (
+  SELECT 1 FROM ratings_prev r WHERE r.user_id = f.user_id AND r.movie_id = f.movie_id AND r."timestamp" = f."timestamp"
+)
+UNION ALL
+SELECT user_id, movie_id, rating, "timestamp" FROM conformed WHERE "timestamp" IS NULL
+"""
+
+APPEND_RATINGS_NULL_SAFE_SQL = with_ctes(CONFORMED_CTE) + """,
+first_keyed AS (
+  SELECT user_id, movie_id, "timestamp", arg_min(rating, line_no) AS rating
+  FROM conformed GROUP BY user_id, movie_id, "timestamp"
+)
+SELECT user_id, movie_id, rating, "timestamp" FROM ratings_prev
+UNION ALL
+SELECT user_id, movie_id, rating, "timestamp" FROM first_keyed f
+WHERE NOT EXISTS (
+  SELECT 1 FROM ratings_prev r
+  WHERE r.user_id = f.user_id AND r.movie_id = f.movie_id AND r."timestamp" IS NOT DISTINCT FROM f."timestamp"
+)
+"""

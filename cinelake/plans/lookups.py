@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake import schemas
+from cinelake.functions import payload as PL
+from cinelake.functions.text import WS
 from cinelake.operators import ingest, lookups
+from cinelake.plans.sqlparts import MOVIE_LINES_CTE, RESPONSES_CTE, with_ctes
 from cinelake.sources.tables import read_input, write_and_reopen
 
 
@@ -75,3 +78,65 @@ def lookup_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, "title_catalog"),
     )
     return final
+
+
+# DuckDB SQL stating what the lookup jobs return (tables as views by name).
+PENDING_CTE = """
+pending AS (
+  SELECT k.lookup_key, arg_min({'t': k.title, 'y': k.year}, k.line_no) AS req, min(k.line_no) AS first_line
+  FROM keyed_lines k
+  WHERE NOT EXISTS (
+    SELECT 1 FROM responses r WHERE r.lookup_key = k.lookup_key AND r.status IN ('ok', 'not_found')
+  )
+  GROUP BY k.lookup_key
+)"""
+
+PENDING_LOOKUPS_SQL = with_ctes(MOVIE_LINES_CTE, RESPONSES_CTE, PENDING_CTE) + """
+SELECT lookup_key, req.t AS title, req.y AS year, first_line FROM pending
+"""
+
+MATCH_CTE = f"""
+requests AS (
+  SELECT lookup_key, req.t AS title, req.y AS year,
+         list_filter(regexp_split_to_array(lower(req.t), '{WS}+'), lambda x: x <> '') AS tokens
+  FROM pending
+),
+tier1 AS (
+  SELECT q.lookup_key, arg_min({{'i': c.imdb_id, 'p': c.payload}}, {{'r': c.search_rank, 'i': c.imdb_id}}) AS hit
+  FROM requests q JOIN title_catalog c
+    ON lower(c.title) = lower(q.title) AND (q.year IS NULL OR q.year = 0 OR c.year = q.year)
+  GROUP BY q.lookup_key
+),
+tier2 AS (
+  SELECT q.lookup_key, arg_min({{'i': c.imdb_id, 'p': c.payload}}, {{'r': c.search_rank, 'i': c.imdb_id}}) AS hit
+  FROM requests q JOIN title_catalog c
+    ON c.type = 'movie' AND (q.year IS NULL OR q.year = 0 OR c.year = q.year)
+   AND len(list_filter(q.tokens, lambda t: NOT contains(lower(c.title), t))) = 0
+  WHERE q.lookup_key NOT IN (SELECT lookup_key FROM tier1)
+  GROUP BY q.lookup_key
+),
+matches AS (
+  SELECT q.lookup_key,
+         CASE WHEN t1.lookup_key IS NOT NULL THEN 1 WHEN t2.lookup_key IS NOT NULL THEN 2 ELSE 0 END AS tier,
+         coalesce(t1.hit, t2.hit).i AS imdb_id, coalesce(t1.hit, t2.hit).p AS payload
+  FROM requests q
+  LEFT JOIN tier1 t1 ON t1.lookup_key = q.lookup_key
+  LEFT JOIN tier2 t2 ON t2.lookup_key = q.lookup_key
+)"""
+
+MATCH_CATALOG_SQL = with_ctes(MOVIE_LINES_CTE, RESPONSES_CTE, PENDING_CTE, MATCH_CTE) + """
+SELECT lookup_key, CAST(tier AS INTEGER) AS tier, imdb_id, payload FROM matches
+"""
+
+NOT_FOUND_SQL = PL.NOT_FOUND_PAYLOAD.replace("'", "''")
+
+MERGE_RESPONSES_SQL = with_ctes(MOVIE_LINES_CTE, RESPONSES_CTE, PENDING_CTE, MATCH_CTE) + f"""
+SELECT coalesce(c.lookup_key, f.lookup_key) AS lookup_key,
+       CASE WHEN c.status IN ('ok', 'not_found') THEN c.payload ELSE coalesce(f.payload, c.payload) END AS payload
+FROM responses c FULL OUTER JOIN (
+  SELECT lookup_key, CASE WHEN tier > 0 THEN payload ELSE '{NOT_FOUND_SQL}' END AS payload FROM matches
+) f ON f.lookup_key = c.lookup_key
+"""
+
+# A static catalog answers the same way every round, so the fixed point is one merge.
+LOOKUP_RETRY_ROUNDS_SQL = MERGE_RESPONSES_SQL

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.operators import reports as R
+from cinelake.plans.sqlparts import half_up_sql, micro_sum_sql
 from cinelake.sources.tables import read_input
 
 
@@ -81,3 +82,128 @@ def runtime_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored movies whose title year differs from their release year."""
     return R.year_mismatch(_t(spark, data_dir, "movies_prev"))
+
+
+# DuckDB SQL stating what the reports return (tables as views by name).
+MOVIE_SUMS_CTE = f"""
+movie_sums AS (
+  SELECT movie_id, count(rating) AS n, {micro_sum_sql('rating')} AS s FROM ratings_prev GROUP BY movie_id
+)"""
+
+TOP_RATED_MOVIE_SQL = f"""
+WITH {MOVIE_SUMS_CTE}
+SELECT m.id, m.title, {half_up_sql('s.s', 's.n')} AS avg_rating, s.n AS num_ratings
+FROM movies_prev m JOIN movie_sums s ON s.movie_id = m.id
+WHERE s.n >= 50
+ORDER BY avg_rating DESC, num_ratings DESC, m.id LIMIT 1
+"""
+
+TOP_GENRES_SQL = f"""
+WITH {MOVIE_SUMS_CTE},
+per_genre AS (
+  SELECT g.id, g.name AS genre, sum(s.n) AS n, sum(s.s) AS s
+  FROM genres_prev g
+  JOIN (SELECT DISTINCT movie_id, genre_id FROM movie_genres_prev) mg ON mg.genre_id = g.id
+  JOIN movie_sums s ON s.movie_id = mg.movie_id
+  GROUP BY g.id, g.name
+)
+SELECT genre, {half_up_sql('s', 'n')} AS avg_rating, n AS num_ratings
+FROM per_genre WHERE n >= 10
+ORDER BY avg_rating DESC, genre LIMIT 5
+"""
+
+TOP_DIRECTOR_SQL = """
+SELECT director, count(*) AS movie_count FROM movies_prev WHERE director IS NOT NULL
+GROUP BY director ORDER BY movie_count DESC, director LIMIT 1
+"""
+
+RATINGS_BY_YEAR_SQL = f"""
+WITH {MOVIE_SUMS_CTE},
+per_year AS (
+  SELECT CAST(coalesce(m.year, year(m.released)) AS INTEGER) AS year, sum(s.n) AS n, sum(s.s) AS s
+  FROM movies_prev m JOIN movie_sums s ON s.movie_id = m.id GROUP BY 1
+)
+SELECT year, {half_up_sql('s', 'n')} AS avg_rating, n AS num_ratings FROM per_year ORDER BY year NULLS FIRST
+"""
+
+RATINGS_BY_TITLE_YEAR_SQL = f"""
+WITH {MOVIE_SUMS_CTE},
+per_year AS (
+  SELECT m.year, sum(s.n) AS n, sum(s.s) AS s
+  FROM movies_prev m JOIN movie_sums s ON s.movie_id = m.id GROUP BY m.year
+)
+SELECT year, {half_up_sql('s', 'n')} AS avg_rating, n AS num_ratings FROM per_year ORDER BY year NULLS FIRST
+"""
+
+RATINGS_BY_DECADE_SQL = f"""
+WITH {MOVIE_SUMS_CTE},
+per_decade AS (
+  SELECT CAST(y - y % 10 AS INTEGER) AS decade, count(*) AS movies, sum(n) AS n, sum(s) AS s
+  FROM (SELECT coalesce(m.year, year(m.released)) AS y, s.n, s.s
+        FROM movies_prev m JOIN movie_sums s ON s.movie_id = m.id) t
+  GROUP BY 1
+)
+SELECT decade, movies, n AS num_ratings, {half_up_sql('s', 'n')} AS avg_rating FROM per_decade
+"""
+
+GENRE_MOVIE_COUNTS_SQL = """
+SELECT g.id AS genre_id, g.name AS genre, count(l.movie_id) AS movies, coalesce(sum(r.n), 0) AS ratings
+FROM genres_prev g
+LEFT JOIN (SELECT DISTINCT movie_id, genre_id FROM movie_genres_prev) l ON l.genre_id = g.id
+LEFT JOIN (SELECT movie_id, count(*) AS n FROM ratings_prev GROUP BY movie_id) r ON r.movie_id = l.movie_id
+GROUP BY g.id, g.name
+"""
+
+TOP_MOVIES_PER_GENRE_SQL = f"""
+WITH {MOVIE_SUMS_CTE},
+rated AS (
+  SELECT g.name AS genre, s.movie_id, {half_up_sql('s.s', 's.n')} AS avg_rating, s.n
+  FROM genres_prev g
+  JOIN (SELECT DISTINCT movie_id, genre_id FROM movie_genres_prev) mg ON mg.genre_id = g.id
+  JOIN movie_sums s ON s.movie_id = mg.movie_id
+  WHERE s.n >= 20
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY genre ORDER BY avg_rating DESC, n DESC, movie_id) AS rank FROM rated
+)
+SELECT r.genre, CAST(r.rank AS INTEGER) AS rank, r.movie_id, m.title, r.avg_rating, r.n AS num_ratings
+FROM ranked r LEFT JOIN movies_prev m ON m.id = r.movie_id
+WHERE r.rank <= 3
+"""
+
+DIRECTOR_RATINGS_SQL = f"""
+WITH {MOVIE_SUMS_CTE},
+per_director AS (
+  SELECT m.director, count(*) AS movies, sum(s.n) AS n, sum(s.s) AS s
+  FROM movies_prev m JOIN movie_sums s ON s.movie_id = m.id
+  WHERE m.director IS NOT NULL GROUP BY m.director
+)
+SELECT director, movies, n AS num_ratings, {half_up_sql('s', 'n')} AS avg_rating FROM per_director WHERE n >= 100
+"""
+
+METADATA_COMPLETENESS_SQL = """
+SELECT field, filled, movies, CASE WHEN movies > 0 THEN filled / movies END AS share FROM (
+  SELECT 'year' AS field, count(year) AS filled, count(*) AS movies FROM movies_prev
+  UNION ALL SELECT 'imdb_id', count(imdb_id), count(*) FROM movies_prev
+  UNION ALL SELECT 'director', count(director), count(*) FROM movies_prev
+  UNION ALL SELECT 'plot', count(plot), count(*) FROM movies_prev
+  UNION ALL SELECT 'box_office', count(box_office), count(*) FROM movies_prev
+  UNION ALL SELECT 'released', count(released), count(*) FROM movies_prev
+  UNION ALL SELECT 'runtime_minutes', count(runtime_minutes), count(*) FROM movies_prev
+) t
+"""
+
+RUNTIME_BY_GENRE_SQL = """
+SELECT g.name AS genre, count(*) AS movies, min(m.runtime_minutes) AS min_runtime,
+       max(m.runtime_minutes) AS max_runtime, avg(m.runtime_minutes) AS avg_runtime
+FROM movies_prev m
+JOIN (SELECT DISTINCT movie_id, genre_id FROM movie_genres_prev) mg ON mg.movie_id = m.id
+JOIN genres_prev g ON g.id = mg.genre_id
+WHERE m.runtime_minutes IS NOT NULL
+GROUP BY g.name
+"""
+
+YEAR_MISMATCH_SQL = """
+SELECT id, title, year, released, CAST(year(released) - year AS INTEGER) AS gap
+FROM movies_prev WHERE year IS NOT NULL AND released IS NOT NULL AND year(released) <> year
+"""
