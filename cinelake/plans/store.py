@@ -139,3 +139,56 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, df in reports(tables).items():
         parts.append(df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row")))
     return reduce(DataFrame.unionByName, parts)
+
+
+# DuckDB SQL stating what the store jobs return (tables as views by name).
+def _dup_rows(table: str, keys: list[str]) -> str:
+    non_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    cols = ", ".join(keys)
+    return f"(SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM {table} WHERE {non_null} GROUP BY {cols}) g WHERE c > 1)"
+
+
+def _dangling(child: str, fk: str, parent: str, pk: str) -> str:
+    return (
+        f"(SELECT count(*) FROM {child} c WHERE c.{fk} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {parent} p WHERE p.{pk} = c.{fk}))"
+    )
+
+
+CHECK_CONSTRAINTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS check_name, CAST({expr} AS BIGINT) AS violations"
+    for name, expr in [
+        ("movies_id_dup", _dup_rows("movies_prev", ["id"])),
+        ("movies_title_null", "(SELECT count(*) FROM movies_prev WHERE title IS NULL)"),
+        ("movies_imdb_dup", _dup_rows("movies_prev", ["imdb_id"])),
+        ("genres_name_dup", _dup_rows("genres_prev", ["name"])),
+        ("genres_name_null", "(SELECT count(*) FROM genres_prev WHERE name IS NULL)"),
+        ("movie_genres_pair_dup", _dup_rows("movie_genres_prev", ["movie_id", "genre_id"])),
+        ("movie_genres_movie_fk", _dangling("movie_genres_prev", "movie_id", "movies_prev", "id")),
+        ("movie_genres_genre_fk", _dangling("movie_genres_prev", "genre_id", "genres_prev", "id")),
+        ("ratings_key_dup", _dup_rows("ratings_prev", ["user_id", "movie_id", '"timestamp"'])),
+        ("ratings_rating_null", "(SELECT count(*) FROM ratings_prev WHERE rating IS NULL OR isnan(rating))"),
+        ("ratings_movie_fk", _dangling("ratings_prev", "movie_id", "movies_prev", "id")),
+    ]
+)
+
+DELETE_MOVIES_CASCADE_SQL = """
+WITH doomed AS (
+  SELECT id FROM movies_prev m
+  WHERE director IS NULL AND NOT EXISTS (SELECT 1 FROM ratings_prev r WHERE r.movie_id = m.id)
+)
+SELECT 'movies' AS table_name, id AS movie_id, CAST(NULL AS BIGINT) AS genre_id, CAST(NULL AS BIGINT) AS user_id,
+       CAST(NULL AS DOUBLE) AS rating, CAST(NULL AS BIGINT) AS "timestamp"
+FROM movies_prev WHERE id NOT IN (SELECT id FROM doomed)
+UNION ALL
+SELECT 'movie_genres', movie_id, genre_id, NULL, NULL, NULL FROM movie_genres_prev
+WHERE movie_id IS NULL OR movie_id NOT IN (SELECT id FROM doomed)
+UNION ALL
+SELECT 'ratings', movie_id, NULL, user_id, rating, "timestamp" FROM ratings_prev
+WHERE movie_id IS NULL OR movie_id NOT IN (SELECT id FROM doomed)
+"""
+
+SNAPSHOT_TABLES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_written, count(*) AS rows_read, true AS equal FROM {src}"
+    for name, src in STORED
+)
