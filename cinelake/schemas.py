@@ -12,12 +12,12 @@ from pyspark.sql.types import (
 )
 
 
-def _struct(*fields: tuple[str, object]) -> StructType:
+def struct_of(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
 # Raw movie file: one row per line, line_no gives file order.
-MOVIE_ROWS = _struct(
+MOVIE_ROWS = struct_of(
     ("movieId", LongType()),
     ("title", StringType()),
     ("genres", StringType()),
@@ -25,7 +25,7 @@ MOVIE_ROWS = _struct(
 )
 
 # Raw rating file: one row per line, with the time the line arrived.
-RATING_ROWS = _struct(
+RATING_ROWS = struct_of(
     ("userId", LongType()),
     ("movieId", LongType()),
     ("rating", DoubleType()),
@@ -35,10 +35,10 @@ RATING_ROWS = _struct(
 )
 
 # Saved provider responses: one JSON payload per lookup key.
-RESPONSES = _struct(("lookup_key", StringType()), ("payload", StringType()))
+RESPONSES = struct_of(("lookup_key", StringType()), ("payload", StringType()))
 
 # The provider's title catalog, which answers lookups the saved responses lack.
-TITLE_CATALOG = _struct(
+TITLE_CATALOG = struct_of(
     ("imdb_id", StringType()),
     ("title", StringType()),
     ("year", IntegerType()),
@@ -47,7 +47,7 @@ TITLE_CATALOG = _struct(
     ("payload", StringType()),
 )
 
-MOVIES = _struct(
+MOVIES = struct_of(
     ("id", LongType()),
     ("title", StringType()),
     ("year", IntegerType()),
@@ -60,11 +60,11 @@ MOVIES = _struct(
     ("created_at", TimestampType()),
 )
 
-GENRES = _struct(("id", LongType()), ("name", StringType()))
+GENRES = struct_of(("id", LongType()), ("name", StringType()))
 
-MOVIE_GENRES = _struct(("movie_id", LongType()), ("genre_id", LongType()))
+MOVIE_GENRES = struct_of(("movie_id", LongType()), ("genre_id", LongType()))
 
-RATINGS = _struct(
+RATINGS = struct_of(
     ("user_id", LongType()),
     ("movie_id", LongType()),
     ("rating", DoubleType()),
