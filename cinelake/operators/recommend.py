@@ -129,34 +129,66 @@ def held_out(ratings: DataFrame) -> F.Column:
     return F.pmod(F.col("user_id") + F.col("movie_id"), F.lit(10)) == 0
 
 
-def fit_factors(train: DataFrame, rank: int = 12, max_iter: int = 12, reg: float = 0.08, seed: int = 7):
+def fit_factors(train: DataFrame, rank: int = 12, max_iter: int = 12, reg: float = 0.08, seed: int = 7,
+                target: str = "rating"):
     """Fit user and movie factors with alternating least squares."""
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
-        userCol="user_id", itemCol="movie_id", ratingCol="rating",
+        userCol="user_id", itemCol="movie_id", ratingCol=target,
         coldStartStrategy="nan", nonnegative=False,
     )
-    return als.fit(train.select(F.col("user_id").cast("int"), F.col("movie_id").cast("int"), "rating"))
+    return als.fit(train.select(F.col("user_id").cast("int"), F.col("movie_id").cast("int"), target))
+
+
+def _ids_as_int(df: DataFrame) -> DataFrame:
+    return df.withColumn("user_id", F.col("user_id").cast("int")).withColumn("movie_id", F.col("movie_id").cast("int"))
+
+
+def fit_biases(train: DataFrame, shrink_movie: float = 10.0, shrink_user: float = 10.0):
+    """Global mean plus shrunken movie and user offsets; returns (mean, movie, user) tables.
+
+    Offsets are sums of residuals over (count + shrink), so movies and users
+    with few ratings stay near the mean.
+    """
+    mean = train.agg(F.avg("rating").alias("m")).first()["m"]
+    movie = train.groupBy("movie_id").agg(
+        (F.sum(F.col("rating") - F.lit(mean)) / (F.count("*") + F.lit(shrink_movie))).alias("b_movie")
+    )
+    user = (
+        train.join(movie, "movie_id")
+        .groupBy("user_id")
+        .agg((F.sum(F.col("rating") - F.lit(mean) - F.col("b_movie")) / (F.count("*") + F.lit(shrink_user))).alias("b_user"))
+    )
+    return mean, movie, user
 
 
 def predict_ratings(ratings: DataFrame, low: float = 0.5, high: float = 5.0) -> DataFrame:
     """Train on all but the held-out rows and predict those, clipped to the star range.
 
-    A user or movie unseen in training gets the training mean.
+    The model is the training mean plus shrunken movie and user offsets plus
+    ALS factors learned on what the offsets leave unexplained. An unseen
+    user or movie contributes no offset or factor, so a pair of unseen ids
+    gets the training mean.
     """
     usable = ratings.filter(F.col("rating").isNotNull() & ~F.isnan("rating"))
     train = usable.filter(~held_out(usable))
     test = usable.filter(held_out(usable))
-    model = fit_factors(train)
-    mean = train.agg(F.avg("rating").alias("m")).first()["m"]
-    scored = model.transform(test.select(F.col("user_id").cast("int").alias("user_id"),
-                                         F.col("movie_id").cast("int").alias("movie_id"), "rating"))
-    pred = F.when(F.isnan("prediction") | F.col("prediction").isNull(), F.lit(mean)).otherwise(F.col("prediction"))
+    mean, movie, user = fit_biases(train)
+    resid = train.join(movie, "movie_id").join(user, "user_id").withColumn(
+        "resid", F.col("rating") - F.lit(mean) - F.col("b_movie") - F.col("b_user")
+    )
+    model = fit_factors(resid, rank=8, max_iter=15, reg=0.3, target="resid")
+    scored = model.transform(_ids_as_int(test.select("user_id", "movie_id", "rating")))
+    scored = (
+        scored.withColumn("user_id", F.col("user_id").cast("long"))
+        .withColumn("movie_id", F.col("movie_id").cast("long"))
+        .join(movie, "movie_id", "left")
+        .join(user, "user_id", "left")
+    )
+    factor = F.when(F.isnan("prediction") | F.col("prediction").isNull(), F.lit(0.0)).otherwise(F.col("prediction"))
+    pred = F.lit(mean) + F.coalesce(F.col("b_movie"), F.lit(0.0)) + F.coalesce(F.col("b_user"), F.lit(0.0)) + factor
     return scored.select(
-        F.col("user_id").cast("long").alias("user_id"),
-        F.col("movie_id").cast("long").alias("movie_id"),
-        "rating",
-        F.least(F.greatest(pred, F.lit(low)), F.lit(high)).alias("prediction"),
+        "user_id", "movie_id", "rating", F.least(F.greatest(pred, F.lit(low)), F.lit(high)).alias("prediction")
     )
 
 
