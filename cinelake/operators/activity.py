@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 def monthly_ratings(lines: DataFrame) -> DataFrame:
     """Per UTC calendar month of the rating time: lines, distinct users, mean rating."""
     timed = lines.filter(F.col("timestamp").isNotNull())
-    month = F.trunc(F.to_date(F.timestamp_seconds("timestamp")), "month")
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86400)).cast("int"))
+    month = F.trunc(day, "month")
     return timed.groupBy(month.alias("month")).agg(
         F.count("*").alias("lines"),
         F.countDistinct("user_id").alias("users"),

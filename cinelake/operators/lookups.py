@@ -253,3 +253,23 @@ def merge_responses(current: DataFrame, fresh: DataFrame) -> DataFrame:
         .otherwise(F.coalesce(F.col("new_payload"), F.col("cur_payload")))
         .alias("payload"),
     )
+
+
+COVERAGE_STATUSES = ["ok", "not_found", "skipped", "blocked", "error", "missing"]
+
+
+def lookup_coverage(keyed_lines: DataFrame, responses: DataFrame) -> DataFrame:
+    """How the saved responses cover the file: lines and distinct keys per status.
+
+    A key with no saved response counts as ``missing``. Every status appears.
+    """
+    status = with_status(responses).select("lookup_key", "status")
+    lines = keyed_lines.select("lookup_key").join(status, "lookup_key", "left").withColumn(
+        "status", F.coalesce("status", F.lit("missing"))
+    )
+    per = lines.groupBy("status").agg(F.count("*").alias("lines"), F.countDistinct("lookup_key").alias("keys"))
+    wanted = ", ".join(f"('{s}')" for s in COVERAGE_STATUSES)
+    all_statuses = per.sparkSession.sql(f"SELECT * FROM VALUES {wanted} AS t(status)")
+    return all_statuses.join(per, "status", "left").select(
+        "status", F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("keys", F.lit(0)).alias("keys")
+    )

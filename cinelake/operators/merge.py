@@ -134,9 +134,9 @@ def merge_genres(stored_genres: DataFrame, exploded: DataFrame) -> DataFrame:
         F.min(F.struct("line_no", "position")).alias("_first")
     )
     new_names = first_seen.join(stored_genres.select("name"), "name", "left_anti")
-    top = stored_genres.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    top = stored_genres.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = new_names.select(
-        (F.row_number().over(Window.orderBy("_first")) + F.lit(top)).cast("long").alias("id"), "name"
+        (F.row_number().over(Window.orderBy("_first")) + top).cast("long").alias("id"), "name"
     )
     return stored_genres.select("id", "name").unionByName(numbered)
 

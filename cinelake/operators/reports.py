@@ -200,3 +200,20 @@ def year_mismatch(movies: DataFrame) -> DataFrame:
     return movies.filter(F.col("year").isNotNull() & F.col("released").isNotNull() & (gap != 0)).select(
         "id", "title", "year", "released", gap.cast("int").alias("gap")
     )
+
+
+def genre_yearly_ratings(genres: DataFrame, movie_genres: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre and UTC year of rating time: ratings and their half-up mean.
+
+    Ratings are first reduced per movie and year, so only those rows meet the
+    genre links. Ratings without a timestamp form the null year.
+    """
+    year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86400)).cast("int")))
+    per_movie_year = ratings.groupBy("movie_id", year.alias("rating_year")).agg(
+        F.count("rating").alias("n"), micro_sum(F.col("rating")).alias("s"),
+        F.coalesce(F.max(F.isnan("rating")), F.lit(False)).alias("nan"),
+    )
+    links = movie_genres.select("movie_id", "genre_id").distinct()
+    named = links.join(genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre")), "genre_id")
+    per = _rollup(named.join(per_movie_year, "movie_id"), ["genre", "rating_year"])
+    return per.select("genre", "rating_year", F.col("n").alias("num_ratings"), _avg().alias("avg_rating"))

@@ -186,6 +186,12 @@ def stale_cache_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses.join(produced, "lookup_key", "left_anti")
 
 
+def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie lines and lookup keys per status of their saved response."""
+    keyed = ingest.movie_lines_with_keys(_movie_rows(spark, data_dir))
+    return lookups.lookup_coverage(keyed, _responses(spark, data_dir))
+
+
 # DuckDB SQL stating what the jobs above return (tables as views by name).
 
 INGEST_MOVIE_ROWS_SQL = """
@@ -350,3 +356,13 @@ STALE_CACHE_ENTRIES_SQL = with_ctes(MOVIE_LINES_CTE, RESPONSES_CTE) + """
 SELECT r.lookup_key, r.status FROM responses r
 WHERE NOT EXISTS (SELECT 1 FROM keyed_lines k WHERE k.lookup_key = r.lookup_key)
 """
+
+LOOKUP_COVERAGE_SQL = with_ctes(MOVIE_LINES_CTE, RESPONSES_CTE) + """
+SELECT s.status, count(l.lookup_key) AS lines, count(DISTINCT l.lookup_key) AS keys
+FROM (VALUES ('ok'), ('not_found'), ('skipped'), ('blocked'), ('error'), ('missing')) s(status)
+LEFT JOIN (
+  SELECT k.lookup_key, coalesce(r.status, 'missing') AS status
+  FROM keyed_lines k LEFT JOIN responses r ON r.lookup_key = k.lookup_key
+) l ON l.status = s.status
+GROUP BY s.status
+"""

@@ -84,6 +84,13 @@ def year_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.year_mismatch(_t(spark, data_dir, "movies_prev"))
 
 
+def genre_yearly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings and their mean per genre and year of rating time."""
+    return R.genre_yearly_ratings(
+        _t(spark, data_dir, "genres_prev"), _t(spark, data_dir, "movie_genres_prev"), _t(spark, data_dir, "ratings_prev")
+    )
+
+
 # DuckDB SQL stating what the reports return (tables as views by name).
 MOVIE_SUMS_CTE = f"""
 movie_sums AS (
@@ -207,3 +214,15 @@ YEAR_MISMATCH_SQL = """
 SELECT id, title, year, released, CAST(year(released) - year AS INTEGER) AS gap
 FROM movies_prev WHERE year IS NOT NULL AND released IS NOT NULL AND year(released) <> year
 """
+
+GENRE_YEARLY_RATINGS_SQL = f"""
+WITH per AS (
+  SELECT g.name AS genre, year(epoch_ms(r."timestamp" * 1000)) AS rating_year,
+         count(r.rating) AS n, {micro_sum_sql('r.rating')} AS s
+  FROM ratings_prev r
+  JOIN (SELECT DISTINCT movie_id, genre_id FROM movie_genres_prev) mg ON mg.movie_id = r.movie_id
+  JOIN genres_prev g ON g.id = mg.genre_id
+  GROUP BY 1, 2
+)
+SELECT genre, CAST(rating_year AS INTEGER) AS rating_year, n AS num_ratings, {half_up_sql('s', 'n')} AS avg_rating FROM per
+"""

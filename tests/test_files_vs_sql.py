@@ -35,6 +35,7 @@ CASES = [
     ("enrich_movies", files.enrich_movies, files.ENRICH_MOVIES_SQL),
     ("imdb_collisions", files.imdb_collisions, files.IMDB_COLLISIONS_SQL),
     ("stale_cache_entries", files.stale_cache_entries, files.STALE_CACHE_ENTRIES_SQL),
+    ("lookup_coverage", files.lookup_coverage, files.LOOKUP_COVERAGE_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     ("metadata_completeness", P.metadata_completeness, P.METADATA_COMPLETENESS_SQL),
     ("runtime_by_genre", P.runtime_by_genre, P.RUNTIME_BY_GENRE_SQL),
     ("year_mismatch", P.year_mismatch, P.YEAR_MISMATCH_SQL),
+    ("genre_yearly_ratings", P.genre_yearly_ratings, P.GENRE_YEARLY_RATINGS_SQL),
 ]
 
 
