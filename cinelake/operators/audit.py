@@ -47,3 +47,9 @@ def check_constraints(movies: DataFrame, genres: DataFrame, movie_genres: DataFr
         ("ratings_movie_fk", dangling(ratings, "movie_id", movies, "id")),
     ]
     return metric_rows(checks, "check_name", "violations")
+
+
+def stacked(df: DataFrame, columns: list[str], name_col: str = "metric", value_col: str = "value") -> DataFrame:
+    """One row per column of a one-row aggregate: (column name, value)."""
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in columns)
+    return df.selectExpr(f"stack({len(columns)}, {pairs}) AS ({name_col}, {value_col})")

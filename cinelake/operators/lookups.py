@@ -163,18 +163,15 @@ def search_titles(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     movies = catalog.filter(F.col("type") == "movie").withColumn("ltitle", F.lower("title"))
     req = requests.withColumn("tokens", _tokens(F.col("title")))
 
-    # Requests with no token: the best movie row of the year (or overall).
-    empty = req.filter(F.size("tokens") == 0)
-    best_year = _best(movies.filter(F.col("year").isNotNull()), ["year"])
-    best_all = _best(movies.withColumn("_all", F.lit(1)), ["_all"])
-    empty_hits = (
-        empty.filter(_year_is_set(F.col("year"))).join(best_year, ["year"]).select("lookup_key", "hit")
-    ).unionByName(
-        empty.filter(~_year_is_set(F.col("year")))
-        .withColumn("_all", F.lit(1))
-        .join(best_all, ["_all"])
-        .select("lookup_key", "hit")
+    # Requests with no token: the best movie row of the year, or overall when
+    # the request has no year (keyed by a year no catalog row can have).
+    no_year = F.lit(-(2**31)).cast("int")
+    empty = req.filter(F.size("tokens") == 0).withColumn(
+        "year_key", F.when(_year_is_set(F.col("year")), F.col("year")).otherwise(no_year)
     )
+    best_year = _best(movies.filter(F.col("year").isNotNull()).withColumn("year_key", F.col("year")), ["year_key"])
+    best_all = _best(movies.withColumn("year_key", no_year), ["year_key"])
+    empty_hits = empty.join(best_year.unionByName(best_all), ["year_key"]).select("lookup_key", "hit")
 
     # Grams of every catalog movie title, up to length three.
     gram_rows = None

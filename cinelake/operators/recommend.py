@@ -192,23 +192,73 @@ def predict_ratings(ratings: DataFrame, low: float = 0.5, high: float = 5.0) ->
     )
 
 
-def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+SCORE_SCHEMA = "user_id bigint, movie_id bigint, score double"
+
+
+def _score_blocks(k: int):
+    def score(batches):
+        """Score one user block against one movie block; keep each user's top ``k`` unrated."""
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                users = np.asarray(row.user_ids, dtype=np.int64)
+                items = np.asarray(row.item_ids, dtype=np.int64)
+                scores = np.vstack(row.user_vecs) @ np.vstack(row.item_vecs).T
+                if row.rated_users is not None and len(row.rated_users):
+                    u_order, i_order = np.argsort(users), np.argsort(items)
+                    ru = u_order[np.searchsorted(users, np.asarray(row.rated_users, dtype=np.int64), sorter=u_order)]
+                    ri = i_order[np.searchsorted(items, np.asarray(row.rated_items, dtype=np.int64), sorter=i_order)]
+                    scores[ru, ri] = -np.inf
+                take = min(k, len(items))
+                best = np.argpartition(-scores, take - 1, axis=1)[:, :take]
+                for r, user in enumerate(users):
+                    cols = best[r][np.isfinite(scores[r, best[r]])]
+                    out.append(pd.DataFrame({"user_id": user, "movie_id": items[cols], "score": scores[r, cols]}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return score
+
+
+def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = 10, block_size: int = 1024) -> DataFrame:
     """Per user, the ``k`` stored movies with the highest predicted rating among those unrated.
 
-    The model scores each user's top ``k`` plus as many as the most active
-    user has rated, so after removing rated movies at least ``k`` remain.
+    Factors come from ALS. Users and movies are hashed into blocks of about
+    ``block_size``; each pair of a user block and a movie block is one row
+    (an equi-join on the movie block id), scored as one dense product with
+    the user block's rated movies in that movie block masked out, keeping
+    each user's top ``k``. A final rank per user picks ``k`` of the blocks'
+    candidates. Columns: ``user_id, rank, movie_id, score``.
     """
+    ship_package(ratings.sparkSession)
     usable = ratings.filter(F.col("rating").isNotNull() & ~F.isnan("rating")).join(
         movies.select(F.col("id").alias("movie_id")), "movie_id", "left_semi"
     )
     model = fit_factors(usable)
-    rated = usable.select("user_id", "movie_id").distinct()
-    most = rated.groupBy("user_id").count().agg(F.max("count").alias("m")).first()["m"] or 0
-    recs = model.recommendForAllUsers(k + int(most))
-    flat = recs.select(F.col("user_id").cast("long").alias("user_id"), F.posexplode("recommendations").alias("pos", "rec"))
-    flat = flat.select("user_id", F.col("rec.movie_id").cast("long").alias("movie_id"), F.col("rec.rating").alias("score"))
-    unrated = flat.join(rated, ["user_id", "movie_id"], "left_anti")
+    users = model.userFactors.select(F.col("id").cast("long").alias("user_id"), "features")
+    items = model.itemFactors.select(F.col("id").cast("long").alias("movie_id"), "features")
+    n_users = users.count()
+    n_items = items.count()
+    ublocks = max(1, math.ceil(n_users / block_size))
+    iblocks = max(1, math.ceil(n_items / block_size))
+    ub = F.pmod(F.xxhash64("user_id"), F.lit(ublocks)).cast("int")
+    ib = F.pmod(F.xxhash64("movie_id"), F.lit(iblocks)).cast("int")
+    user_blocks = users.groupBy(ub.alias("ub")).agg(
+        F.collect_list("user_id").alias("user_ids"), F.collect_list("features").alias("user_vecs")
+    )
+    item_blocks = items.groupBy(ib.alias("ib")).agg(
+        F.collect_list("movie_id").alias("item_ids"), F.collect_list("features").alias("item_vecs")
+    )
+    rated = usable.select("user_id", "movie_id").distinct().groupBy(ub.alias("ub"), ib.alias("ib")).agg(
+        F.collect_list("user_id").alias("rated_users"), F.collect_list("movie_id").alias("rated_items")
+    )
+    pairs = (
+        user_blocks.withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(iblocks - 1))))
+        .join(item_blocks, "ib")
+        .join(rated, ["ub", "ib"], "left")
+    )
+    candidates = pairs.mapInPandas(_score_blocks(k), SCORE_SCHEMA)
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
-    return unrated.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+    return candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "score"
     )

@@ -11,6 +11,7 @@ on the tables it left.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -193,27 +194,48 @@ def restart_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of one full load: lines read, invalid, orphaned, attempted and inserted."""
+    """Counts of one full load: lines read, invalid, orphaned, attempted and inserted.
+
+    Each file is de-duplicated once and its counts come from one aggregate
+    over flagged lines; only the inserted count needs the keyed merge.
+    """
     stored = StoredTables.previous(spark, data_dir)
     movie_rows = ingest.distinct_lines(read_input(spark, data_dir, "movie_rows"))
     rating_rows = ingest.distinct_lines(read_input(spark, data_dir, "rating_rows"))
     lines = ingest.movie_lines_with_keys(movie_rows)
-    phase = rating_phase(rating_rows, known_ids(stored.movies, lines), stored.ratings)
+    known = known_ids(stored.movies, lines)
+    movie_counts = movie_rows.agg(
+        F.count("*").alias("movie_lines"),
+        F.count_if(ingest.movie_line_problem().isNotNull()).alias("movie_lines_invalid"),
+    )
     new_ids = lines.select(F.col("movie_id").alias("id")).distinct().join(stored.movies.select("id"), "id", "left_anti")
+    flagged = rating_rows.withColumn("_bad", ingest.rating_line_problem().isNotNull()).join(
+        known.select(F.col("id").alias("movieId"), F.lit(True).alias("_known")), "movieId", "left"
+    )
+    rating_counts = flagged.agg(
+        F.count("*").alias("rating_lines"),
+        F.count_if(F.col("_bad")).alias("rating_lines_invalid"),
+        F.count_if(~F.col("_bad") & F.col("_known").isNull()).alias("rating_lines_orphaned"),
+        F.count_if(~F.col("_bad") & F.col("_known").isNotNull()).alias("ratings_attempted"),
+    )
+    phase = rating_phase(rating_rows, known, stored.ratings)
     inserted = phase.added.agg(F.count("*").alias("n"))
     stored_n = stored.ratings.agg(F.count("*").alias("n"))
-    metrics = [
-        ("movie_lines", movie_rows.agg(F.count("*"))),
-        ("movie_lines_invalid", audit.count_where(movie_rows, ingest.movie_line_problem().isNotNull())),
-        ("movies_new", new_ids.agg(F.count("*"))),
-        ("rating_lines", rating_rows.agg(F.count("*"))),
-        ("rating_lines_invalid", audit.count_where(rating_rows, ingest.rating_line_problem().isNotNull())),
-        ("rating_lines_orphaned", phase.orphaned.agg(F.count("*"))),
-        ("ratings_attempted", phase.used.agg(F.count("*"))),
-        ("ratings_inserted", inserted),
-        ("ratings_stored_after", stored_n.unionByName(inserted).agg(F.sum("n"))),
+    totals = (
+        inserted.withColumn("_kind", F.lit("inserted"))
+        .unionByName(stored_n.withColumn("_kind", F.lit("stored")))
+        .agg(
+            F.sum(F.when(F.col("_kind") == "inserted", F.col("n"))).alias("ratings_inserted"),
+            F.sum("n").alias("ratings_stored_after"),
+        )
+    )
+    parts = [
+        audit.stacked(movie_counts, ["movie_lines", "movie_lines_invalid"]),
+        audit.metric_rows([("movies_new", new_ids.agg(F.count("*")))]),
+        audit.stacked(rating_counts, ["rating_lines", "rating_lines_invalid", "rating_lines_orphaned", "ratings_attempted"]),
+        audit.stacked(totals, ["ratings_inserted", "ratings_stored_after"]),
     ]
-    return audit.metric_rows(metrics)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
