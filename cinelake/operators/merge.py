@@ -168,18 +168,30 @@ def new_ratings(stored: DataFrame, batch: DataFrame, null_safe: bool = False) ->
     keyed = batch.filter(F.col("timestamp").isNotNull())
     first = keyed.groupBy(*key).agg(F.min_by("rating", "line_no").alias("rating"))
     stored_keys = stored.filter(F.col("timestamp").isNotNull()).select(*key)
-    added = first.join(stored_keys, key, "left_anti")
+    added = first.join(_colliding(stored_keys, first, key), key, "left_anti")
     nulls = batch.filter(F.col("timestamp").isNull())
     if null_safe:
         pair = ["user_id", "movie_id"]
         first_null = nulls.groupBy(*pair).agg(F.min_by("rating", "line_no").alias("rating"))
         stored_null = stored.filter(F.col("timestamp").isNull()).select(*pair)
-        added_null = first_null.join(stored_null, pair, "left_anti").withColumn("timestamp", F.lit(None).cast("long"))
+        added_null = first_null.join(_colliding(stored_null, first_null, pair), pair, "left_anti").withColumn(
+            "timestamp", F.lit(None).cast("long")
+        )
     else:
         added_null = nulls
     return added.select(*RATING_COLUMNS).unionByName(added_null.select(*RATING_COLUMNS))
 
 
+def _colliding(stored_keys: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Stored keys that also occur in the batch, found without shuffling the store.
+
+    The batch's keys are the build side of a semi-join (broadcast when the
+    batch is small), so the large stored table is only scanned; the anti-join
+    that follows meets just the few colliding keys.
+    """
+    return stored_keys.join(batch.select(*key).distinct(), key, "left_semi").distinct()
+
+
 def append_ratings(stored: DataFrame, batch: DataFrame, null_safe: bool = False) -> DataFrame:
     """Stored ratings plus the rows ``new_ratings`` adds, repeats kept."""
     return stored.select(*RATING_COLUMNS).unionByName(new_ratings(stored, batch, null_safe))
