@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC times (ratings carry epoch seconds),
 # adaptive execution so joins switch to broadcast only when the runtime size
-# of a side is below the threshold, and skew handling for hot movies.
+# of a side is below the threshold, skew handling for hot movies, and a
+# disk-backed state store for streams that remember every line number.
 JOB_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

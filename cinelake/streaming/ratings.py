@@ -145,8 +145,8 @@ def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 def distinct_valid_lines(lines: DataFrame) -> DataFrame:
     """Valid lines of the stream, each line number once however often it is re-sent.
 
-    The de-duplication state holds one entry per line number; use the RocksDB
-    state store for large streams.
+    The de-duplication state holds one entry per line number, kept on disk
+    by the RocksDB state store that ``build_session`` selects.
     """
     good, _ = ingest.ingest_rating_rows(lines)
     return good.dropDuplicates(["line_no"])
