@@ -45,9 +45,11 @@ def backfill_candidates(movies: DataFrame, ratings: DataFrame, batch: int | None
     )
 
 
-def candidate_answers(candidates: DataFrame, responses: DataFrame, catalog: DataFrame) -> DataFrame:
+def candidate_answers(candidates: DataFrame, responses: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """The payload each candidate's metadata comes from, and the fresh catalog answers.
 
+    Without a catalog only saved responses answer.
+
     Adds ``lookup_key``, ``payload`` (null when there is no answer) and
     ``from_catalog``.
     """
@@ -55,11 +57,14 @@ def candidate_answers(candidates: DataFrame, responses: DataFrame, catalog: Data
     saved = lookups.with_status(responses).filter(~F.col("status").isin(REASK_STATUSES)).select(
         "lookup_key", F.col("payload").alias("saved_payload")
     )
-    requests = keyed.select("lookup_key", "title", "year").distinct()
-    asked = requests.join(saved, "lookup_key", "left_anti")
-    hits = lookups.match_titles(asked, catalog, movie_only=True, zero_is_year=True).select(
-        "lookup_key", F.col("hit.payload").alias("catalog_payload")
-    )
+    if catalog is None:
+        hits = keyed.sparkSession.createDataFrame([], "lookup_key string, catalog_payload string")
+    else:
+        requests = keyed.select("lookup_key", "title", "year").distinct()
+        asked = requests.join(saved, "lookup_key", "left_anti")
+        hits = lookups.match_titles(asked, catalog, movie_only=True, zero_is_year=True).select(
+            "lookup_key", F.col("hit.payload").alias("catalog_payload")
+        )
     return (
         keyed.join(saved, "lookup_key", "left")
         .join(hits, "lookup_key", "left")
@@ -110,7 +115,7 @@ def backfill_audit(outcomes: DataFrame) -> DataFrame:
 
 
 def backfill(
-    movies: DataFrame, ratings: DataFrame, responses: DataFrame, catalog: DataFrame, batch: int | None = 500
+    movies: DataFrame, ratings: DataFrame, responses: DataFrame, catalog: DataFrame | None, batch: int | None = 500
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """One backfill round over the first ``batch`` candidates (None: all of them).
 

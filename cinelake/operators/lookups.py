@@ -84,21 +84,25 @@ def enrich_lines(lines: DataFrame, responses: DataFrame) -> DataFrame:
     return lines.join(extract_metadata(responses), "lookup_key", "left")
 
 
-def settled_keys(responses: DataFrame) -> DataFrame:
-    """Keys whose saved answer is final (found, or known to be missing)."""
-    return with_status(responses).filter(F.col("status").isin(P.SETTLED_STATUSES)).select("lookup_key")
+def settled_keys(responses: DataFrame, retry: tuple[str, ...] = tuple(P.RETRYABLE_STATUSES)) -> DataFrame:
+    """Keys whose saved answer is final: any status not in ``retry``."""
+    return with_status(responses).filter(~F.col("status").isin(list(retry))).select("lookup_key")
 
 
-def pending_lookups(keyed_lines: DataFrame, responses: DataFrame) -> DataFrame:
-    """Distinct lookups that still need the provider: no entry, or a retryable one.
+def pending_lookups(
+    keyed_lines: DataFrame, responses: DataFrame, retry: tuple[str, ...] = tuple(P.RETRYABLE_STATUSES)
+) -> DataFrame:
+    """Distinct lookups that still need the provider: no entry, or one whose status is in ``retry``.
 
-    Columns: ``lookup_key, title, year, first_line``.
+    By default skipped, blocked and failed lookups are asked again; with
+    ``retry=()`` every saved answer is final. Columns: ``lookup_key, title,
+    year, first_line``.
     """
     first = keyed_lines.groupBy("lookup_key").agg(
         F.min_by(F.struct("title", "year"), F.col("line_no")).alias("req"),
         F.min("line_no").alias("first_line"),
     )
-    return first.join(settled_keys(responses), "lookup_key", "left_anti").select(
+    return first.join(settled_keys(responses, retry), "lookup_key", "left_anti").select(
         "lookup_key", F.col("req.title").alias("title"), F.col("req.year").alias("year"), "first_line"
     )
 
@@ -234,13 +238,15 @@ def fresh_responses(matches: DataFrame) -> DataFrame:
     )
 
 
-def merge_responses(current: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Next response table: settled answers stay, fresh ones replace retryable ones.
+def merge_responses(
+    current: DataFrame, fresh: DataFrame, retry: tuple[str, ...] = tuple(P.RETRYABLE_STATUSES)
+) -> DataFrame:
+    """Next response table: settled answers stay, fresh ones replace those in ``retry``.
 
     One row per key of either side.
     """
     cur = with_status(current).select(
-        "lookup_key", F.col("payload").alias("cur_payload"), F.col("status").isin(P.SETTLED_STATUSES).alias("settled")
+        "lookup_key", F.col("payload").alias("cur_payload"), (~F.col("status").isin(list(retry))).alias("settled")
     )
     new = fresh.select("lookup_key", F.col("payload").alias("new_payload"))
     merged = cur.join(new, "lookup_key", "full_outer")

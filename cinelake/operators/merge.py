@@ -245,3 +245,20 @@ def delete_movies(
     keep_links = links.join(ids, "movie_id", "left_anti")
     keep_ratings = ratings.join(ids, "movie_id", "left_anti")
     return keep_movies, keep_links, keep_ratings
+
+
+def delete_genres(genres: DataFrame, links: DataFrame, genre_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Remove the given genres with their movie links; returns the remaining (genres, links)."""
+    ids = genre_ids.select(F.col("id").alias("genre_id")).distinct()
+    keep_genres = genres.join(ids.withColumnRenamed("genre_id", "id"), "id", "left_anti")
+    return keep_genres, links.join(ids, "genre_id", "left_anti")
+
+
+def filter_known_movies(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rating lines into those of known movies and the orphans.
+
+    ``known`` needs ``id``. The id list is the small side of a semi- and an
+    anti-join, so the rating lines are not shuffled for it when it is small.
+    """
+    ids = known.select(F.col("id").alias("movie_id")).distinct()
+    return lines.join(ids, "movie_id", "left_semi"), lines.join(ids, "movie_id", "left_anti")

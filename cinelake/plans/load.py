@@ -124,6 +124,50 @@ def write_movie_phase(spark: SparkSession, phase: MoviePhase, responses: DataFra
     return result
 
 
+def run_load(
+    spark: SparkSession,
+    stored: StoredTables,
+    movie_rows: DataFrame,
+    rating_rows: DataFrame,
+    responses: DataFrame,
+    catalog: DataFrame | None = None,
+    limit: int | None = None,
+    null_safe: bool = False,
+    loaded_at: datetime | None = None,
+) -> LoadResult:
+    """A full (or, with ``limit``, partial) load from raw lines into new table locations.
+
+    With a ``catalog``, lookups still pending are first answered from it and
+    merged into the responses, as a live run would; without one only the
+    saved responses are used. The movie phase is written before the rating
+    phase starts, so a stopped run can be resumed by calling this again on
+    the tables it wrote. Returns the written locations.
+    """
+    ingest.check_limit(limit)
+    if catalog is not None:
+        rows = ingest.first_n_movies(movie_rows, limit) if limit else movie_rows
+        pending = lookups.pending_lookups(ingest.movie_lines_with_keys(rows), responses)
+        fresh = lookups.fresh_responses(lookups.match_catalog(pending, catalog))
+        responses = write_and_reopen(lookups.merge_responses(responses, fresh), spark, "responses", schemas.RESPONSES)
+    phase = movie_phase(movie_rows, responses, stored, limit, loaded_at)
+    result = write_movie_phase(spark, phase, responses)
+    rp = rating_phase(rating_rows, known_ids(stored.movies, phase.lines), stored.ratings, null_safe)
+    write_new(rp.quarantine, spark, "quarantine-rating-lines")
+    result.ratings_added = write_new(rp.added, spark, "ratings-added")
+    return result
+
+
+def reopen(spark: SparkSession, result: LoadResult, previous_ratings: DataFrame) -> StoredTables:
+    """The stored tables a load left: its written tables, ratings with the added rows appended."""
+    added = spark.read.schema(schemas.RATINGS).parquet(result.ratings_added)
+    return StoredTables(
+        spark.read.schema(schemas.MOVIES).parquet(result.movies),
+        spark.read.schema(schemas.GENRES).parquet(result.genres),
+        spark.read.schema(schemas.MOVIE_GENRES).parquet(result.movie_genres),
+        previous_ratings.select(*schemas.RATING_COLUMNS).unionByName(added),
+    )
+
+
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole load of the movie file into the stored movies of ``data_dir``.
 

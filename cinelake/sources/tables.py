@@ -58,3 +58,21 @@ def write_and_reopen(df: DataFrame, spark: SparkSession, name: str, schema: Stru
     """Write ``df`` to a new location and read it back, which also cuts lineage."""
     path = write_new(df, spark, name)
     return spark.read.schema(schema).parquet(path)
+
+
+def write_tables(tables: dict[str, DataFrame], spark: SparkSession) -> dict[str, str]:
+    """Write stored tables (and ``responses``, if given) each to a new location.
+
+    Returns the location of each table, to hand to ``read_tables`` or to the
+    next run.
+    """
+    return {name: write_new(df, spark, name) for name, df in tables.items()}
+
+
+def read_tables(spark: SparkSession, locations: dict[str, str]) -> dict[str, DataFrame]:
+    """Reopen stored tables by location; a table not listed or not written starts empty."""
+    out = {}
+    for name, schema in {**schemas.STORED_TABLES, "responses": schemas.RESPONSES}.items():
+        path = locations.get(name)
+        out[name] = read_parquet(spark, path, schema, required=False) if path else spark.createDataFrame([], schema)
+    return out
