@@ -29,7 +29,7 @@ PARTIAL_SCHEMA = (
 PAIR_SCHEMA = "movie_id bigint, other_id bigint, similarity double"
 
 
-def _block_partial(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _block_partial(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     """Dot products between the two movie blocks of ``key`` over one user block."""
     lo, hi, _ = key
     left = pdf[pdf["mb"] == lo]
@@ -52,7 +52,7 @@ def _block_partial(key, pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _top_pairs(k: int):
-    def reduce_block(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def reduce_block(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         """Sum partial products of one block pair and keep each movie's top ``k`` partners."""
         lids = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in pdf["left_ids"]]))
         rids = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in pdf["right_ids"]]))
