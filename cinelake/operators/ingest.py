@@ -2,7 +2,9 @@
 
 Re-delivered chunks repeat whole rows, line number included, so a line
 number identifies a line: de-duplicating on it alone is the same as
-de-duplicating on every column, and hashes one column instead of all.
+de-duplicating on every column, and hashes one column instead of all. For
+the same reason a line's validity is decided before de-duplication, so
+valid and quarantined lines each shuffle only their own rows.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def movie_line_problem() -> F.Column:
 
 def valid_movie_lines(movie_rows: DataFrame) -> DataFrame:
     """Distinct movie lines that carry both an id and a title, raw columns kept."""
-    return distinct_lines(movie_rows).filter(F.col("movieId").isNotNull() & F.col("title").isNotNull())
+    return distinct_lines(movie_rows.filter(F.col("movieId").isNotNull() & F.col("title").isNotNull()))
 
 
 def ingest_movie_rows(movie_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -38,14 +40,14 @@ def ingest_movie_rows(movie_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(lines, quarantine)``: lines as ``movie_id, raw_title, genres,
     line_no``; quarantine as the raw line plus a ``reason``.
     """
-    lines = distinct_lines(movie_rows).withColumn("reason", movie_line_problem())
-    good = lines.filter(F.col("reason").isNull()).select(
+    flagged = movie_rows.withColumn("reason", movie_line_problem())
+    good = distinct_lines(flagged.filter(F.col("reason").isNull())).select(
         F.col("movieId").alias("movie_id"),
         F.col("title").alias("raw_title"),
         "genres",
         "line_no",
     )
-    bad = lines.filter(F.col("reason").isNotNull())
+    bad = distinct_lines(flagged.filter(F.col("reason").isNotNull()))
     return good, bad
 
 
@@ -85,8 +87,8 @@ def ingest_rating_rows(rating_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     timestamp, line_no, received_at``; quarantine as the raw line plus a
     ``reason``. Out-of-range ratings are kept; a null timestamp stays null.
     """
-    lines = distinct_lines(rating_rows).withColumn("reason", rating_line_problem())
-    good = lines.filter(F.col("reason").isNull()).select(
+    flagged = rating_rows.withColumn("reason", rating_line_problem())
+    good = distinct_lines(flagged.filter(F.col("reason").isNull())).select(
         F.col("userId").alias("user_id"),
         F.col("movieId").alias("movie_id"),
         "rating",
@@ -94,7 +96,7 @@ def ingest_rating_rows(rating_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         "line_no",
         "received_at",
     )
-    bad = lines.filter(F.col("reason").isNotNull())
+    bad = distinct_lines(flagged.filter(F.col("reason").isNotNull()))
     return good, bad
 
 

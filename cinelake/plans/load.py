@@ -244,8 +244,9 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     over flagged lines; only the inserted count needs the keyed merge.
     """
     stored = StoredTables.previous(spark, data_dir)
+    raw_ratings = read_input(spark, data_dir, "rating_rows")
     movie_rows = ingest.distinct_lines(read_input(spark, data_dir, "movie_rows"))
-    rating_rows = ingest.distinct_lines(read_input(spark, data_dir, "rating_rows"))
+    rating_rows = ingest.distinct_lines(raw_ratings)
     lines = ingest.movie_lines_with_keys(movie_rows)
     known = known_ids(stored.movies, lines)
     movie_counts = movie_rows.agg(
@@ -262,7 +263,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~F.col("_bad") & F.col("_known").isNull()).alias("rating_lines_orphaned"),
         F.count_if(~F.col("_bad") & F.col("_known").isNotNull()).alias("ratings_attempted"),
     )
-    phase = rating_phase(rating_rows, known, stored.ratings)
+    phase = rating_phase(raw_ratings, known, stored.ratings)
     inserted = phase.added.agg(F.count("*").alias("n"))
     stored_n = stored.ratings.agg(F.count("*").alias("n"))
     totals = (
