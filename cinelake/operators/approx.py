@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation for distinct raters.
-DISTINCT_RSD = 0.01
+# HyperLogLog++ relative standard deviation for distinct raters: 2.5 standard
+# deviations stay inside a 5% error, with a quarter of the registers of 1%.
+DISTINCT_RSD = 0.02
 # Quantile sketch accuracy: rank error at most 1/accuracy of the lines.
 QUANTILE_ACCURACY = 1000
 

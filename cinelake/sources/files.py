@@ -38,7 +38,7 @@ def number_lines(df: DataFrame) -> DataFrame:
     The rows are range-partitioned by their position and materialised with
     ``checkpoint()``; each partition's row count then gives its offset, and
     a row's number is its partition offset plus its place in the partition.
-    Only one row per partition meets the driver-side numbering step.
+    The numbering step itself sees only one row per partition.
     """
     position = F.struct(
         F.col("_metadata.file_path").alias("f"),
