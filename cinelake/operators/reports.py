@@ -217,3 +217,49 @@ def genre_yearly_ratings(genres: DataFrame, movie_genres: DataFrame, ratings: Da
     named = links.join(genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre")), "genre_id")
     per = _rollup(named.join(per_movie_year, "movie_id"), ["genre", "rating_year"])
     return per.select("genre", "rating_year", F.col("n").alias("num_ratings"), _avg().alias("avg_rating"))
+
+
+def user_genre_affinity(genres: DataFrame, movie_genres: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per user and genre: ratings, mean, and the mean's lead over the user's overall mean.
+
+    Means and the lead are exact fractions rounded half up to 3 decimals. A
+    rating counts once in every genre of its movie. Ratings are reduced per
+    user and movie first, then per user and genre, so no user's lines meet
+    the genre links one by one.
+    """
+    per_user_movie = ratings.groupBy("user_id", "movie_id").agg(
+        F.count("rating").alias("n"), micro_sum(F.col("rating")).alias("s")
+    )
+    overall = per_user_movie.groupBy("user_id").agg(F.sum("n").alias("n_u"), F.sum("s").alias("s_u"))
+    links = movie_genres.select("movie_id", "genre_id").distinct()
+    named = links.join(genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre")), "genre_id")
+    per_genre = (
+        per_user_movie.join(named, "movie_id")
+        .groupBy("user_id", "genre")
+        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    )
+    j = per_genre.join(overall, "user_id")
+    lead_num = F.col("s") * F.col("n_u") - F.col("s_u") * F.col("n")
+    lead_den = F.col("n") * F.col("n_u")
+    return j.filter(F.col("n") > 0).select(
+        "user_id", "genre", F.col("n").alias("ratings"),
+        half_up(F.col("s"), F.col("n")).alias("avg_rating"),
+        half_up(lead_num, lead_den).alias("affinity"),
+    )
+
+
+def _comparable_title(title: F.Column) -> F.Column:
+    """Title lower-cased with a leading or trailing article (the, a, an) removed."""
+    t = F.lower(F.trim(title))
+    t = F.regexp_replace(t, r",\s*(the|a|an)$", "")
+    t = F.regexp_replace(t, r"^(the|a|an)\s+", "")
+    return F.trim(F.regexp_replace(t, r"\s+", " "))
+
+
+def catalog_title_drift(movies: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Stored movies whose title differs from their catalog entry's, ignoring case and articles."""
+    m = movies.filter(F.col("imdb_id").isNotNull()).select("id", "title", "imdb_id")
+    c = catalog.select("imdb_id", F.col("title").alias("catalog_title"))
+    return m.join(c, "imdb_id").filter(_comparable_title(F.col("title")) != _comparable_title(F.col("catalog_title"))).select(
+        "id", "imdb_id", "title", "catalog_title"
+    )

@@ -91,6 +91,18 @@ def genre_yearly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and genre: ratings, mean and lead over the user's own mean."""
+    return R.user_genre_affinity(
+        _t(spark, data_dir, "genres_prev"), _t(spark, data_dir, "movie_genres_prev"), _t(spark, data_dir, "ratings_prev")
+    )
+
+
+def catalog_title_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored movies whose title no longer matches their catalog entry."""
+    return R.catalog_title_drift(_t(spark, data_dir, "movies_prev"), _t(spark, data_dir, "title_catalog"))
+
+
 # DuckDB SQL stating what the reports return (tables as views by name).
 MOVIE_SUMS_CTE = f"""
 movie_sums AS (
@@ -226,3 +238,36 @@ WITH per AS (
 )
 SELECT genre, CAST(rating_year AS INTEGER) AS rating_year, n AS num_ratings, {half_up_sql('s', 'n')} AS avg_rating FROM per
 """
+
+USER_GENRE_AFFINITY_SQL = f"""
+WITH um AS (
+  SELECT user_id, movie_id, count(rating) AS n, {micro_sum_sql('rating')} AS s FROM ratings_prev GROUP BY 1, 2
+),
+overall AS (SELECT user_id, sum(n) AS n_u, sum(s) AS s_u FROM um GROUP BY 1),
+per_genre AS (
+  SELECT um.user_id, g.name AS genre, sum(um.n) AS n, sum(um.s) AS s
+  FROM um
+  JOIN (SELECT DISTINCT movie_id, genre_id FROM movie_genres_prev) mg ON mg.movie_id = um.movie_id
+  JOIN genres_prev g ON g.id = mg.genre_id
+  GROUP BY 1, 2
+),
+j AS (SELECT p.*, o.n_u, o.s_u, p.s * o.n_u - o.s_u * p.n AS lead_num, p.n * o.n_u AS lead_den
+      FROM per_genre p JOIN overall o USING (user_id) WHERE p.n > 0)
+SELECT user_id, genre, n AS ratings, {half_up_sql('s', 'n')} AS avg_rating,
+       {half_up_sql('lead_num', 'lead_den')} AS affinity
+FROM j
+"""
+
+
+def _comparable_sql(col: str) -> str:
+    t = f"lower(trim({col}))"
+    t = f"regexp_replace({t}, ',\\s*(the|a|an)$', '')"
+    t = f"regexp_replace({t}, '^(the|a|an)\\s+', '')"
+    return f"trim(regexp_replace({t}, '\\s+', ' ', 'g'))"
+
+
+CATALOG_TITLE_DRIFT_SQL = f"""
+SELECT m.id, m.imdb_id, m.title, c.title AS catalog_title
+FROM movies_prev m JOIN title_catalog c ON c.imdb_id = m.imdb_id
+WHERE {_comparable_sql('m.title')} <> {_comparable_sql('c.title')}
+"""

@@ -23,6 +23,8 @@ CASES = [
     ("runtime_by_genre", P.runtime_by_genre, P.RUNTIME_BY_GENRE_SQL),
     ("year_mismatch", P.year_mismatch, P.YEAR_MISMATCH_SQL),
     ("genre_yearly_ratings", P.genre_yearly_ratings, P.GENRE_YEARLY_RATINGS_SQL),
+    ("user_genre_affinity", P.user_genre_affinity, P.USER_GENRE_AFFINITY_SQL),
+    ("catalog_title_drift", P.catalog_title_drift, P.CATALOG_TITLE_DRIFT_SQL),
 ]
 
 
