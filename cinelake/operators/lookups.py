@@ -155,14 +155,19 @@ def _grams(text: F.Column, size: int) -> F.Column:
     )
 
 
+# Longest character gram used to find search candidates.
+GRAM_MAX = 4
+
+
 def search_titles(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Tier-2 answers: movie rows whose title contains every request token.
 
-    Candidates come from an equi-join on one character gram of the request's
-    longest token (the rarest of its grams of length up to three), so only
-    titles that can contain that token are compared; containment of every
-    token is then checked exactly. A request without tokens matches every
-    movie row of its year.
+    Candidates come from an equi-join on one character gram: the rarest in
+    the catalog among all grams (up to ``GRAM_MAX`` characters) of the
+    request's tokens. Any title containing every token contains that gram,
+    so no answer is lost, and a rare gram keeps the candidate list short;
+    containment of every token is then checked exactly. A request without
+    tokens matches every movie row of its year.
     """
     movies = catalog.filter(F.col("type") == "movie").withColumn("ltitle", F.lower("title"))
     req = requests.withColumn("tokens", _tokens(F.col("title")))
@@ -177,27 +182,36 @@ def search_titles(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     best_all = _best(movies.withColumn("year_key", no_year), ["year_key"])
     empty_hits = empty.join(best_year.unionByName(best_all), ["year_key"]).select("lookup_key", "hit")
 
-    # Grams of every catalog movie title, up to length three.
+    # Grams of every catalog movie title, up to GRAM_MAX characters.
     gram_rows = None
-    for size in (1, 2, 3):
+    for size in range(1, GRAM_MAX + 1):
         g = movies.select(
             "imdb_id", F.lit(size).alias("gsize"), F.explode(F.array_distinct(_grams(F.col("ltitle"), size))).alias("gram")
         ).filter(F.length("gram") == size)
         gram_rows = g if gram_rows is None else gram_rows.unionByName(g)
     gram_freq = gram_rows.groupBy("gsize", "gram").agg(F.count("*").alias("freq"))
 
-    # Pick, per request, the rarest gram of its longest token.
-    keyed = req.filter(F.size("tokens") > 0).withColumn(
-        "longest", F.aggregate("tokens", F.lit(""), lambda acc, t: F.when(F.length(t) > F.length(acc), t).otherwise(acc))
-    ).withColumn("gsize", F.least(F.length("longest"), F.lit(3)))
-    req_grams = keyed.select(
-        "lookup_key", "gsize", F.explode(F.array_distinct(_grams(F.col("longest"), 3))).alias("gram")
+    # Pick, per request, the rarest gram among its tokens' grams; a token
+    # shorter than GRAM_MAX is a gram of its own length.
+    keyed = req.filter(F.size("tokens") > 0)
+    token_rows = keyed.select("lookup_key", F.explode("tokens").alias("token")).withColumn(
+        "gsize", F.least(F.length("token"), F.lit(GRAM_MAX))
     )
-    req_grams = req_grams.withColumn("gram", F.expr("substring(gram, 1, gsize)"))
+    req_grams = token_rows.select(
+        "lookup_key", "gsize",
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1), F.length("token") - F.col("gsize") + F.lit(1)),
+                lambda i: F.substring(F.col("token"), i, F.col("gsize")),
+            )
+        ).alias("gram"),
+    ).distinct()
     chosen = (
-        req_grams.join(gram_freq, ["gsize", "gram"])
-        .groupBy("lookup_key", "gsize")
-        .agg(F.min_by("gram", F.struct("freq", "gram")).alias("gram"))
+        req_grams.join(gram_freq, ["gsize", "gram"], "left")
+        .withColumn("freq", F.coalesce("freq", F.lit(0)))
+        .groupBy("lookup_key")
+        .agg(F.min_by(F.struct("gsize", "gram"), F.struct("freq", "gsize", "gram")).alias("pick"))
+        .select("lookup_key", F.col("pick.gsize").alias("gsize"), F.col("pick.gram").alias("gram"))
     )
     candidates = (
         chosen.join(gram_rows, ["gsize", "gram"])
