@@ -67,6 +67,15 @@ def run_until_caught_up(writer: DataStreamWriter) -> None:
         raise query.exception()
 
 
+def run_continuously(writer: DataStreamWriter, every: str = "1 minute"):
+    """Start a long-running stream that picks up new files every ``every``.
+
+    Returns the running query; stop it with ``query.stop()``. Its checkpoint
+    lets a restarted query continue where this one left off.
+    """
+    return writer.trigger(processingTime=every).start()
+
+
 def read_part(spark: SparkSession, run: StreamRun, part: str, schema) -> DataFrame:
     """All micro-batches written to ``part`` so far, with their ``batch_id``."""
     path = f"{run.output}/{part}"

@@ -128,3 +128,20 @@ def test_approx_quantiles_within_rank_bounds(spark, sf001):
             lo = (vals < v).sum()
             hi = (vals <= v).sum()
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_continuous_stream_picks_up_new_files(spark, sf0001):
+    source, files = _split_rating_file(spark, sf0001, 3, False)
+    run = S.StreamRun.fresh(spark, "test-stream-continuous")
+    _publish(files[:1], source)
+    query = S.run_continuously(S.movie_stats_stream(S.rating_stream(spark, source, 1), run), "1 second")
+    try:
+        query.processAllAvailable()
+        _publish(files[1:], source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.movie_id: r.lines for r in S.movie_stats(spark, run).collect()}
+    lines = ingest.conform_ratings(read_input(spark, sf0001, "rating_rows"))
+    want = {r.movie_id: r.n for r in lines.groupBy("movie_id").agg(F.count("*").alias("n")).collect()}
+    assert got == want
