@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake import schemas
+from cinelake.session import checkpoint_root
 
 
 def _read_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
@@ -40,6 +41,7 @@ def number_lines(df: DataFrame) -> DataFrame:
     a row's number is its partition offset plus its place in the partition.
     The numbering step itself sees only one row per partition.
     """
+    checkpoint_root(df.sparkSession)
     position = F.struct(
         F.col("_metadata.file_path").alias("f"),
         F.col("_metadata.file_block_start").alias("b"),
