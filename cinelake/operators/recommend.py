@@ -23,15 +23,18 @@ from pyspark.sql import functions as F
 from cinelake.session import ship_package
 
 PARTIAL_SCHEMA = (
-    "lo int, hi int, left_ids array<bigint>, right_ids array<bigint>, "
+    "lo int, hi int, ub int, left_ids array<bigint>, right_ids array<bigint>, "
     "left_sq array<double>, right_sq array<double>, dots array<double>"
 )
 PAIR_SCHEMA = "movie_id bigint, other_id bigint, similarity double"
 
+# Partial products summed per task at each level of the reduction tree.
+FAN_IN = 32
+
 
 def _block_partial(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     """Dot products between the two movie blocks of ``key`` over one user block."""
-    lo, hi, _ = key
+    lo, hi, ub = key
     left = pdf[pdf["mb"] == lo]
     right = pdf[pdf["mb"] == hi]
     users = np.unique(pdf["user_id"].to_numpy())
@@ -41,30 +44,44 @@ def _block_partial(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     b = np.zeros((len(users), len(rids)))
     a[np.searchsorted(users, left["user_id"]), np.searchsorted(lids, left["movie_id"])] = left["v"].to_numpy()
     b[np.searchsorted(users, right["user_id"]), np.searchsorted(rids, right["movie_id"])] = right["v"].to_numpy()
-    dots = a.T @ b
+    return _partial_row(lo, hi, ub, lids, rids, (a * a).sum(axis=0), (b * b).sum(axis=0), a.T @ b)
+
+
+def _partial_row(lo, hi, ub, lids, rids, lsq, rsq, dots) -> pd.DataFrame:
     return pd.DataFrame(
         {
-            "lo": [lo], "hi": [hi], "left_ids": [lids.tolist()], "right_ids": [rids.tolist()],
-            "left_sq": [(a * a).sum(axis=0).tolist()], "right_sq": [(b * b).sum(axis=0).tolist()],
-            "dots": [dots.ravel().tolist()],
+            "lo": [lo], "hi": [hi], "ub": [ub], "left_ids": [lids.tolist()], "right_ids": [rids.tolist()],
+            "left_sq": [lsq.tolist()], "right_sq": [rsq.tolist()], "dots": [dots.ravel().tolist()],
         }
     )
 
 
+def _sum_partials(pdf: pd.DataFrame):
+    """Align partial products by movie id and add them up."""
+    lids = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in pdf["left_ids"]]))
+    rids = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in pdf["right_ids"]]))
+    dots = np.zeros((len(lids), len(rids)))
+    lsq = np.zeros(len(lids))
+    rsq = np.zeros(len(rids))
+    for row in pdf.itertuples(index=False):
+        li = np.searchsorted(lids, np.asarray(row.left_ids, dtype=np.int64))
+        ri = np.searchsorted(rids, np.asarray(row.right_ids, dtype=np.int64))
+        dots[np.ix_(li, ri)] += np.asarray(row.dots).reshape(len(li), len(ri))
+        np.add.at(lsq, li, np.asarray(row.left_sq))
+        np.add.at(rsq, ri, np.asarray(row.right_sq))
+    return lids, rids, lsq, rsq, dots
+
+
+def _merge_partials(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    """One level of the reduction tree: up to FAN_IN partials become one."""
+    lo, hi, group = key
+    return _partial_row(lo, hi, group, *_sum_partials(pdf))
+
+
 def _top_pairs(k: int):
     def reduce_block(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        """Sum partial products of one block pair and keep each movie's top ``k`` partners."""
-        lids = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in pdf["left_ids"]]))
-        rids = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in pdf["right_ids"]]))
-        dots = np.zeros((len(lids), len(rids)))
-        lsq = np.zeros(len(lids))
-        rsq = np.zeros(len(rids))
-        for row in pdf.itertuples(index=False):
-            li = np.searchsorted(lids, np.asarray(row.left_ids, dtype=np.int64))
-            ri = np.searchsorted(rids, np.asarray(row.right_ids, dtype=np.int64))
-            dots[np.ix_(li, ri)] += np.asarray(row.dots).reshape(len(li), len(ri))
-            np.add.at(lsq, li, np.asarray(row.left_sq))
-            np.add.at(rsq, ri, np.asarray(row.right_sq))
+        """Sum the last partial products of one block pair; keep each movie's top ``k`` partners."""
+        lids, rids, lsq, rsq, dots = _sum_partials(pdf)
         denom = np.sqrt(lsq)[:, None] * np.sqrt(rsq)[None, :]
         sims = np.divide(dots, denom, out=np.zeros_like(dots), where=denom > 0)
         out = [_best(lids, rids, sims, k)]
@@ -91,7 +108,7 @@ def _best(ids: np.ndarray, others: np.ndarray, sims: np.ndarray, k: int) -> pd.D
 
 
 def similar_movies(
-    ratings: DataFrame, min_raters: int = 20, k: int = 10, block_size: int = 512, users_per_block: int = 20_000
+    ratings: DataFrame, min_raters: int = 20, k: int = 10, block_size: int = 512, users_per_block: int = 20_000,
 ) -> DataFrame:
     """For each movie with at least ``min_raters`` users, its ``k`` most similar movies.
 
@@ -99,7 +116,8 @@ def similar_movies(
     similarity is the cosine over all users (absent ratings count as 0).
     Columns: ``movie_id, rank, other_id, similarity``. Blocks hold at most
     about ``block_size`` movies and ``users_per_block`` users, which bounds
-    each task's dense slice.
+    each task's dense slice; partial products of a block pair are summed in
+    a tree of at most ``FAN_IN`` partials per task.
     """
     ship_package(ratings.sparkSession)
     vec = ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("v"))
@@ -118,6 +136,11 @@ def similar_movies(
         .select("lo", "hi", "ub", "mb", "user_id", "movie_id", "v")
     )
     partial = entries.groupBy("lo", "hi", "ub").applyInPandas(_block_partial, PARTIAL_SCHEMA)
+    groups = user_blocks
+    while groups > FAN_IN:
+        partial = partial.withColumn("ub", (F.col("ub") / F.lit(FAN_IN)).cast("int"))
+        partial = partial.groupBy("lo", "hi", "ub").applyInPandas(_merge_partials, PARTIAL_SCHEMA)
+        groups = math.ceil(groups / FAN_IN)
     pairs = partial.groupBy("lo", "hi").applyInPandas(_top_pairs(k), PAIR_SCHEMA)
     w = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), F.asc("other_id"))
     ranked = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

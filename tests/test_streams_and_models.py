@@ -145,3 +145,12 @@ def test_continuous_stream_picks_up_new_files(spark, sf0001):
     lines = ingest.conform_ratings(read_input(spark, sf0001, "rating_rows"))
     want = {r.movie_id: r.n for r in lines.groupBy("movie_id").agg(F.count("*").alias("n")).collect()}
     assert got == want
+
+
+def test_similarity_tree_reduction_matches_single_level(spark, sf001):
+    ratings = read_input(spark, sf001, "ratings_prev")
+    one = {(r.movie_id, r.rank): (r.other_id, round(r.similarity, 9)) for r in recommend.similar_movies(ratings).collect()}
+    # Tiny user blocks force several levels of partial sums.
+    many = recommend.similar_movies(ratings, users_per_block=4)
+    tree = {(r.movie_id, r.rank): (r.other_id, round(r.similarity, 9)) for r in many.collect()}
+    assert tree == one
