@@ -89,7 +89,9 @@ def backfill_outcomes(patches: DataFrame, stored_movies: DataFrame) -> DataFrame
     """Per candidate: enriched, skipped or collision_only (see ``backfill_audit``)."""
     p = patches.select("id", "order", *[F.when(merge.supplied(c), F.col(c)).alias(c) for c in METADATA_COLUMNS])
     claims = p.filter(F.col("imdb_id").isNotNull()).select(F.col("id").alias("movie_id"), "imdb_id", F.col("order").alias("_order"))
-    decided = merge.grant_claims(claims, stored_movies, "_order").select(F.col("movie_id").alias("id"), "granted")
+    decided = merge.grant_claims_in_order(claims, stored_movies, "_order").select(
+        F.col("movie_id").alias("id"), "granted"
+    )
     other = [c for c in METADATA_COLUMNS if c != "imdb_id"]
     has_other = F.lit(False)
     for c in other:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.schemas import METADATA_COLUMNS, MOVIE_COLUMNS, RATING_COLUMNS
+from cinelake.session import checkpoint_root
 
 
 def known_movie_ids(stored_movies: DataFrame, lines: DataFrame) -> DataFrame:
@@ -63,13 +64,84 @@ def grant_claims(claims: DataFrame, stored_movies: DataFrame, order: str) -> Dat
     )
 
 
-def resolve_unique_imdb(lines: DataFrame, stored_movies: DataFrame) -> DataFrame:
-    """Null the ``imdb_id`` of every line whose claim is refused (see ``grant_claims``).
+def _holding_segments(granted: DataFrame, stored_movies: DataFrame, order: str) -> DataFrame:
+    """When each movie holds each IMDb id, given its granted claims.
+
+    A stored id is held from the start (``start`` null); a granted claim of
+    another id ends the holding. Columns: ``imdb_id, holder, start, end``
+    (``end`` null while still held). The window runs per movie, over that
+    movie's few claims.
+    """
+    stored = stored_movies.filter(F.col("imdb_id").isNotNull()).select(
+        F.col("id").alias("movie_id"), "imdb_id", F.lit(None).cast(granted.schema[order].dataType).alias(order)
+    )
+    events = granted.select("movie_id", "imdb_id", order).unionByName(stored)
+    by_movie = Window.partitionBy("movie_id").orderBy(F.col(order).asc_nulls_first())
+    changes = events.withColumn("_prev", F.lag("imdb_id").over(by_movie)).filter(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("imdb_id"))
+    )
+    return changes.select(
+        "imdb_id",
+        F.col("movie_id").alias("holder"),
+        F.col(order).alias("start"),
+        F.lead(order).over(by_movie).alias("end"),
+    )
+
+
+def grant_claims_in_order(claims: DataFrame, stored_movies: DataFrame, order: str) -> DataFrame:
+    """Decide claims exactly as applying them one at a time in ``order``.
+
+    A claim succeeds unless another movie holds the id at that moment; a
+    movie that takes a new id gives up its old one, which later claims may
+    then take. Each claim's decision depends only on earlier claims, so
+    re-judging every claim against the holdings implied by the current
+    decisions reaches the one-at-a-time result after as many rounds as the
+    longest chain of give-ups (usually one or two). Each round is a window
+    over each movie's few claims and an equi-join on the id; decisions are
+    checkpointed between rounds. ``claims`` needs ``movie_id``, a non-null
+    ``imdb_id`` and a unique ``order``.
+    """
+    checkpoint_root(claims.sparkSession)
+    decided = grant_claims(claims, stored_movies, order)
+    while True:
+        segments = _holding_segments(decided.filter(F.col("granted")), stored_movies, order)
+        blocking = (
+            claims.select("movie_id", "imdb_id", order)
+            .join(segments, "imdb_id")
+            .filter(
+                (F.col("holder") != F.col("movie_id"))
+                & (F.col("start").isNull() | (F.col("start") < F.col(order)))
+                & (F.col("end").isNull() | (F.col(order) < F.col("end")))
+            )
+            .select(order)
+            .distinct()
+            .withColumn("_blocked", F.lit(True))
+        )
+        rejudged = claims.join(blocking, order, "left").withColumn("granted", F.col("_blocked").isNull()).drop("_blocked")
+        rejudged = rejudged.checkpoint()
+        changed = (
+            rejudged.select(order, F.col("granted").alias("_new"))
+            .join(decided.select(order, F.col("granted").alias("_old")), order)
+            .filter(F.col("_new") != F.col("_old"))
+            .limit(1)
+            .count()
+        )
+        decided = rejudged
+        if changed == 0:
+            return decided
+
+
+def resolve_unique_imdb(lines: DataFrame, stored_movies: DataFrame, in_order: bool = True) -> DataFrame:
+    """Null the ``imdb_id`` of every line whose claim is refused.
 
     ``lines`` needs ``line_no, movie_id, imdb_id``; other columns pass through.
+    With ``in_order`` claims are settled as lines applied one at a time
+    (``grant_claims_in_order``), else against the store before the batch
+    (``grant_claims``).
     """
     claims = lines.filter(F.col("imdb_id").isNotNull())
-    decided = grant_claims(claims.select("line_no", "movie_id", "imdb_id"), stored_movies, "line_no")
+    judge = grant_claims_in_order if in_order else grant_claims
+    decided = judge(claims.select("line_no", "movie_id", "imdb_id"), stored_movies, "line_no")
     refused = decided.filter(~F.col("granted")).select("line_no", F.lit(True).alias("_refused"))
     return (
         lines.join(refused, "line_no", "left")
@@ -205,19 +277,21 @@ def supplied(col: str) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
-def patch_movies(stored_movies: DataFrame, patches: DataFrame, order: str = "id") -> DataFrame:
+def patch_movies(stored_movies: DataFrame, patches: DataFrame, order: str = "id", in_order: bool = True) -> DataFrame:
     """Update-only patch: supplied fields overwrite, the others stay.
 
     ``patches`` needs ``id``, the ``order`` column and the metadata columns;
     at most one patch per id. A supplied ``imdb_id`` is written unless
-    another movie holds it; claims are settled by ``grant_claims`` in
-    ``order``. Title, year and created_at never change and no row is added.
+    another movie holds it, with patches applied one at a time in ``order``
+    (``grant_claims_in_order``), or judged against the store before the batch
+    (``grant_claims``) when ``in_order`` is false. Title, year and created_at
+    never change and no row is added.
     """
     p = patches.select(
         "id", F.col(order).alias("_order"), *[F.when(supplied(c), F.col(c)).alias(c) for c in METADATA_COLUMNS]
     )
     claims = p.filter(F.col("imdb_id").isNotNull()).select(F.col("id").alias("movie_id"), "imdb_id", "_order")
-    decided = grant_claims(claims, stored_movies, "_order")
+    decided = (grant_claims_in_order if in_order else grant_claims)(claims, stored_movies, "_order")
     refused = decided.filter(~F.col("granted")).select(F.col("movie_id").alias("id"), F.lit(True).alias("_refused"))
     p = (
         p.join(refused, "id", "left")

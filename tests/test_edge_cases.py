@@ -231,3 +231,42 @@ def test_match_catalog_tiers_and_misses(spark):
     )
     got = {r.lookup_key: (r.tier, r.imdb_id) for r in lookups.match_catalog(requests, catalog).collect()}
     assert got == {"k1": (1, "tt3"), "k2": (2, "tt2"), "k3": (0, None), "k4": (2, "tt4"), "k5": (2, "tt4")}
+
+
+def _replay_claims(stored: dict[int, str], claims: list[tuple[int, int, str]]) -> dict[int, bool]:
+    """Brute force: apply (order, movie, id) claims one at a time."""
+    held = dict(stored)
+    holder = {v: k for k, v in held.items()}
+    out = {}
+    for order, movie, imdb in sorted(claims):
+        ok = holder.get(imdb, movie) == movie
+        out[order] = ok
+        if ok:
+            old = held.get(movie)
+            if old is not None and old != imdb:
+                holder.pop(old, None)
+            held[movie] = imdb
+            holder[imdb] = movie
+    return out
+
+
+@pytest.mark.parametrize(
+    "stored,claims",
+    [
+        # Movie 1 moves to tt2, so movie 2 may take tt1, so movie 3 may take tt5.
+        ({1: "tt1", 2: "tt5"}, [(1, 1, "tt2"), (2, 2, "tt1"), (3, 3, "tt5")]),
+        # A claim made before the holder moves on is refused.
+        ({1: "tt1"}, [(1, 2, "tt1"), (2, 1, "tt2"), (3, 3, "tt1")]),
+        # A movie can take back an id nobody took in between.
+        ({1: "tt1"}, [(1, 1, "tt2"), (2, 1, "tt1"), (3, 2, "tt2")]),
+        # New ids go to the first claimant; repeated claims of the holder succeed.
+        ({}, [(1, 4, "tt9"), (2, 5, "tt9"), (3, 4, "tt9"), (4, 4, "tt8"), (5, 5, "tt9")]),
+    ],
+)
+def test_claims_in_order_match_one_at_a_time(spark, stored, claims):
+    movies = _stored_movies(spark, [{"id": m, "title": "T", "imdb_id": i} for m, i in stored.items()] +
+                            [{"id": m, "title": "T"} for _, m, _ in claims if m not in stored])
+    movies = movies.dropDuplicates(["id"])
+    df = spark.createDataFrame(claims, "line_no long, movie_id long, imdb_id string")
+    got = {r.line_no: r.granted for r in merge.grant_claims_in_order(df, movies, "line_no").collect()}
+    assert got == _replay_claims(stored, claims)
