@@ -88,25 +88,49 @@ def _holding_segments(granted: DataFrame, stored_movies: DataFrame, order: str)
     )
 
 
+def _movable_ids(claims: DataFrame, stored_movies: DataFrame) -> DataFrame:
+    """Ids some claiming movie may give up: all ids of movies seen with two ids.
+
+    A movie meeting only one id (stored or claimed) never gives it up, so
+    claims of any other id are settled by the store-before-the-batch rule.
+    """
+    stored = stored_movies.filter(F.col("imdb_id").isNotNull()).select(F.col("id").alias("movie_id"), "imdb_id")
+    seen = (
+        claims.select("movie_id", "imdb_id")
+        .unionByName(stored.join(claims.select("movie_id").distinct(), "movie_id", "left_semi"))
+        .distinct()
+    )
+    movers = seen.groupBy("movie_id").count().filter(F.col("count") > 1).select("movie_id")
+    return seen.join(movers, "movie_id", "left_semi").select("imdb_id").distinct()
+
+
 def grant_claims_in_order(claims: DataFrame, stored_movies: DataFrame, order: str) -> DataFrame:
     """Decide claims exactly as applying them one at a time in ``order``.
 
     A claim succeeds unless another movie holds the id at that moment; a
     movie that takes a new id gives up its old one, which later claims may
-    then take. Each claim's decision depends only on earlier claims, so
-    re-judging every claim against the holdings implied by the current
-    decisions reaches the one-at-a-time result after as many rounds as the
-    longest chain of give-ups (usually one or two). Each round is a window
-    over each movie's few claims and an equi-join on the id; decisions are
-    checkpointed between rounds. ``claims`` needs ``movie_id``, a non-null
-    ``imdb_id`` and a unique ``order``.
+    then take. Only ids of movies seen with two ids can change hands, so
+    claims of other ids are settled by ``grant_claims`` directly. For the
+    rest, each decision depends only on earlier claims: re-judging them
+    against the holdings the current decisions imply reaches the
+    one-at-a-time result after as many rounds as the longest chain of
+    give-ups (usually one or two). Each round is a window over each movie's
+    few claims and an equi-join on the id, checkpointed between rounds.
+    ``claims`` needs ``movie_id``, a non-null ``imdb_id`` and a unique
+    ``order``.
     """
     checkpoint_root(claims.sparkSession)
-    decided = grant_claims(claims, stored_movies, order)
+    claims = claims.checkpoint()
+    movable = _movable_ids(claims, stored_movies).checkpoint()
+    fixed = grant_claims(claims.join(movable, "imdb_id", "left_anti"), stored_movies, order)
+    if movable.limit(1).count() == 0:
+        return fixed
+    moving = claims.join(movable, "imdb_id", "left_semi").checkpoint()
+    decided = grant_claims(moving, stored_movies, order)
     while True:
         segments = _holding_segments(decided.filter(F.col("granted")), stored_movies, order)
         blocking = (
-            claims.select("movie_id", "imdb_id", order)
+            moving.select("movie_id", "imdb_id", order)
             .join(segments, "imdb_id")
             .filter(
                 (F.col("holder") != F.col("movie_id"))
@@ -117,8 +141,9 @@ def grant_claims_in_order(claims: DataFrame, stored_movies: DataFrame, order: st
             .distinct()
             .withColumn("_blocked", F.lit(True))
         )
-        rejudged = claims.join(blocking, order, "left").withColumn("granted", F.col("_blocked").isNull()).drop("_blocked")
-        rejudged = rejudged.checkpoint()
+        rejudged = (
+            moving.join(blocking, order, "left").withColumn("granted", F.col("_blocked").isNull()).drop("_blocked")
+        ).checkpoint()
         changed = (
             rejudged.select(order, F.col("granted").alias("_new"))
             .join(decided.select(order, F.col("granted").alias("_old")), order)
@@ -128,7 +153,7 @@ def grant_claims_in_order(claims: DataFrame, stored_movies: DataFrame, order: st
         )
         decided = rejudged
         if changed == 0:
-            return decided
+            return fixed.unionByName(decided.select(*fixed.columns))
 
 
 def resolve_unique_imdb(lines: DataFrame, stored_movies: DataFrame, in_order: bool = True) -> DataFrame:
