@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DoubleType, LongType, TimestampType
 
 from cinelake import schemas
 from cinelake.operators import ingest, merge
@@ -90,11 +91,11 @@ def read_part(spark: SparkSession, run: StreamRun, part: str, schema) -> DataFra
 # --- appending to the stored ratings ------------------------------------------------------
 
 LINE_SCHEMA = schemas.struct_of(
-    ("line_no", schemas.LongType()),
-    ("user_id", schemas.LongType()),
-    ("movie_id", schemas.LongType()),
-    ("rating", schemas.DoubleType()),
-    ("timestamp", schemas.LongType()),
+    ("line_no", LongType()),
+    ("user_id", LongType()),
+    ("movie_id", LongType()),
+    ("rating", DoubleType()),
+    ("timestamp", LongType()),
 )
 
 
@@ -162,10 +163,10 @@ def distinct_valid_lines(lines: DataFrame) -> DataFrame:
 
 
 MOVIE_STATS_SCHEMA = schemas.struct_of(
-    ("movie_id", schemas.LongType()),
-    ("lines", schemas.LongType()),
-    ("rating_sum", schemas.DoubleType()),
-    ("last_received", schemas.TimestampType()),
+    ("movie_id", LongType()),
+    ("lines", LongType()),
+    ("rating_sum", DoubleType()),
+    ("last_received", TimestampType()),
 )
 
 
@@ -196,9 +197,9 @@ def stream_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURLY_SCHEMA = schemas.struct_of(
-    ("window_start", schemas.TimestampType()),
-    ("lines", schemas.LongType()),
-    ("rating_sum", schemas.DoubleType()),
+    ("window_start", TimestampType()),
+    ("lines", LongType()),
+    ("rating_sum", DoubleType()),
 )
 
 
@@ -233,9 +234,9 @@ def stream_hourly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_SCHEMA = schemas.struct_of(
-    ("window_start", schemas.TimestampType()),
-    ("lines", schemas.LongType()),
-    ("late_lines", schemas.LongType()),
+    ("window_start", TimestampType()),
+    ("lines", LongType()),
+    ("late_lines", LongType()),
 )
 
 
