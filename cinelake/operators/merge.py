@@ -125,7 +125,7 @@ def grant_claims_in_order(claims: DataFrame, stored_movies: DataFrame, order: st
     fixed = grant_claims(claims.join(movable, "imdb_id", "left_anti"), stored_movies, order)
     if movable.limit(1).count() == 0:
         return fixed
-    moving = claims.join(movable, "imdb_id", "left_semi").checkpoint()
+    moving = claims.join(movable, "imdb_id", "left_semi")
     decided = grant_claims(moving, stored_movies, order)
     while True:
         segments = _holding_segments(decided.filter(F.col("granted")), stored_movies, order)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cinelake import schemas
 from cinelake.operators import audit, ingest, lookups, merge
 from cinelake.plans.sqlparts import CONFORMED_CTE, MOVIE_LINES_CTE, RESPONSES_CTE, with_ctes
+from cinelake.session import checkpoint_root
 from cinelake.sources.tables import read_input, write_and_reopen, write_new
 
 
@@ -65,7 +66,10 @@ def movie_phase(
     loaded (invalid ones among them are skipped, not replaced).
     """
     rows = ingest.first_n_movies(movie_rows, limit) if limit else movie_rows
-    lines = ingest.movie_lines_with_keys(rows)
+    # The keyed lines feed enrichment, claims, genres and links: materialise
+    # them once instead of repeating the de-duplication and title parsing.
+    checkpoint_root(movie_rows.sparkSession)
+    lines = ingest.movie_lines_with_keys(rows).checkpoint()
     quarantine = ingest.distinct_lines(rows).withColumn("reason", ingest.movie_line_problem()).filter(
         F.col("reason").isNotNull()
     )
