@@ -239,34 +239,58 @@ LATE_SCHEMA = schemas.struct_of(
     ("late_lines", LongType()),
 )
 
+LATE_LINE_SCHEMA = schemas.struct_of(
+    ("line_no", LongType()),
+    ("user_id", LongType()),
+    ("movie_id", LongType()),
+    ("rating", DoubleType()),
+    ("timestamp", LongType()),
+    ("received_at", TimestampType()),
+    ("window_start", TimestampType()),
+)
+
 
 def late_stream(lines: DataFrame, run: StreamRun, allowed_lateness_seconds: int = 3600) -> DataStreamWriter:
     """Hourly counts that admit a line only if it arrives within the lateness bound.
 
     A line is late when it arrives more than ``allowed_lateness_seconds``
-    after the end of its rating hour. Late lines are left out of ``lines``
-    and reported as ``late_lines`` of their hour. Lateness is
-    judged on each line's own arrival time, so the result does not depend
-    on how the stream is cut into batches.
+    after the end of its rating hour. Late lines are left out of ``lines``,
+    counted as ``late_lines`` of their hour and written whole to the ``late``
+    part. Lines are de-duplicated before the micro-batch, so each reaches
+    exactly one batch: every batch writes its own partial hourly counts, and
+    reading sums them. Lateness is judged on each line's own arrival time,
+    so the result does not depend on how the stream is cut into batches.
     """
     timed = distinct_valid_lines(lines).filter(F.col("timestamp").isNotNull())
-    start = _hour_start(F.col("timestamp"))
-    deadline = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(3600)) + F.lit(3600 + allowed_lateness_seconds)
-    flagged = timed.withColumn("window_start", start).withColumn(
-        "late", F.unix_micros("received_at") > deadline * F.lit(1_000_000)
-    )
-    hourly = flagged.groupBy("window_start").agg(
-        F.count_if(~F.col("late")).alias("lines"), F.count_if(F.col("late")).alias("late_lines")
-    )
-    return (
-        hourly.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(run.output, lambda b: {"hours": b}))
-        .option("checkpointLocation", run.checkpoint)
+
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        hour_end = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(3600)) + F.lit(3600)
+        deadline = (hour_end + F.lit(allowed_lateness_seconds)) * F.lit(1_000_000)
+        flagged = batch.withColumn("window_start", _hour_start(F.col("timestamp"))).withColumn(
+            "late", F.unix_micros("received_at") > deadline
+        )
+        counts = flagged.groupBy("window_start").agg(
+            F.count_if(~F.col("late")).alias("lines"), F.count_if(F.col("late")).alias("late_lines")
+        )
+        late_rows = flagged.filter(F.col("late")).select(*LATE_LINE_SCHEMA.fieldNames())
+        return {"hours": counts, "late": late_rows}
+
+    return timed.writeStream.foreachBatch(_batch_writer(run.output, split)).option(
+        "checkpointLocation", run.checkpoint
     )
 
 
 def late_ratings(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return _latest_per_key(read_part(spark, run, "hours", LATE_SCHEMA), ["window_start"])
+    """On-time and late lines per hour over every batch written so far."""
+    parts = read_part(spark, run, "hours", LATE_SCHEMA)
+    return parts.groupBy("window_start").agg(
+        F.sum("lines").cast("long").alias("lines"), F.sum("late_lines").cast("long").alias("late_lines")
+    )
+
+
+def late_lines(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The lines the lateness bound left out, with their rating hour."""
+    return read_part(spark, run, "late", LATE_LINE_SCHEMA).drop("batch_id")
 
 
 def stream_late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,3 +154,19 @@ def test_similarity_tree_reduction_matches_single_level(spark, sf001):
     many = recommend.similar_movies(ratings, users_per_block=4)
     tree = {(r.movie_id, r.rank): (r.other_id, round(r.similarity, 9)) for r in many.collect()}
     assert tree == one
+
+
+def test_late_lines_are_reported_whole_and_split_independent(spark, sf0001):
+    source, files = _split_rating_file(spark, sf0001, 4, True)
+    run = S.StreamRun.fresh(spark, "test-stream-late")
+    _publish(files[:2], source)
+    S.run_until_caught_up(S.late_stream(S.rating_stream(spark, source, 1), run))
+    _publish(files[2:], source)
+    S.run_until_caught_up(S.late_stream(S.rating_stream(spark, source, 1), run))
+    hours = S.late_ratings(spark, run)
+    late = S.late_lines(spark, run)
+    assert late.count() == hours.agg(F.sum("late_lines")).first()[0]
+    assert late.select("line_no").distinct().count() == late.count()
+    whole = S.StreamRun.fresh(spark, "test-stream-late-whole")
+    S.run_until_caught_up(S.late_stream(S.rating_stream(spark, source), whole))
+    assert _rows(S.late_ratings(spark, whole)) == _rows(hours)
