@@ -29,10 +29,13 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deletable_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Movies with no director and no rating: the clean-up list of stale entries."""
-    return movies.filter(F.col("director").isNull()).select("id").join(
-        ratings.select(F.col("movie_id").alias("id")), "id", "left_anti"
-    )
+    """Movies with no director and no rating: the clean-up list of stale entries.
+
+    Rated movie ids are made distinct first, which Spark combines map-side,
+    so the anti-join shuffles one row per movie rather than every rating.
+    """
+    rated = ratings.select(F.col("movie_id").alias("id")).distinct()
+    return movies.filter(F.col("director").isNull()).select("id").join(rated, "id", "left_anti")
 
 
 def delete_movies_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
