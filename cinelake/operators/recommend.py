@@ -243,23 +243,20 @@ def _score_blocks(k: int):
     return score
 
 
-def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = 10, block_size: int = 1024) -> DataFrame:
-    """Per user, the ``k`` stored movies with the highest predicted rating among those unrated.
-
-    Factors come from ALS. Users and movies are hashed into blocks of about
-    ``block_size``; each pair of a user block and a movie block is one row
-    (an equi-join on the movie block id), scored as one dense product with
-    the user block's rated movies in that movie block masked out, keeping
-    each user's top ``k``. A final rank per user picks ``k`` of the blocks'
-    candidates. Columns: ``user_id, rank, movie_id, score``.
+def top_unrated(
+    users: DataFrame, items: DataFrame, rated: DataFrame, k: int = 10, block_size: int = 1024
+) -> DataFrame:
+    """Per user, the ``k`` items with the highest factor score among those not rated.
+
+    ``users`` has ``user_id, features``, ``items`` has ``movie_id, features``
+    (float arrays of one length) and ``rated`` has ``user_id, movie_id``.
+    Users and items are hashed into blocks of about ``block_size``; each pair
+    of a user block and an item block is one row (an equi-join on the item
+    block id), scored as one dense product with the block's rated pairs
+    masked out, keeping each user's top ``k``. A final rank per user picks
+    ``k`` of the blocks' candidates. Columns: ``user_id, rank, movie_id, score``.
     """
-    ship_package(ratings.sparkSession)
-    usable = ratings.filter(F.col("rating").isNotNull() & ~F.isnan("rating")).join(
-        movies.select(F.col("id").alias("movie_id")), "movie_id", "left_semi"
-    )
-    model = fit_factors(usable)
-    users = model.userFactors.select(F.col("id").cast("long").alias("user_id"), "features")
-    items = model.itemFactors.select(F.col("id").cast("long").alias("movie_id"), "features")
+    ship_package(users.sparkSession)
     n_users = users.count()
     n_items = items.count()
     ublocks = max(1, math.ceil(n_users / block_size))
@@ -272,16 +269,31 @@ def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = 10, block_s
     item_blocks = items.groupBy(ib.alias("ib")).agg(
         F.collect_list("movie_id").alias("item_ids"), F.collect_list("features").alias("item_vecs")
     )
-    rated = usable.select("user_id", "movie_id").distinct().groupBy(ub.alias("ub"), ib.alias("ib")).agg(
+    rated_blocks = rated.select("user_id", "movie_id").distinct().groupBy(ub.alias("ub"), ib.alias("ib")).agg(
         F.collect_list("user_id").alias("rated_users"), F.collect_list("movie_id").alias("rated_items")
     )
     pairs = (
         user_blocks.withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(iblocks - 1))))
         .join(item_blocks, "ib")
-        .join(rated, ["ub", "ib"], "left")
+        .join(rated_blocks, ["ub", "ib"], "left")
     )
     candidates = pairs.mapInPandas(_score_blocks(k), SCORE_SCHEMA)
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
     return candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "score"
     )
+
+
+def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = 10, block_size: int = 1024) -> DataFrame:
+    """Per user, the ``k`` stored movies with the highest predicted rating among those unrated.
+
+    Factors come from ALS over the stored movies' ratings; scoring is
+    ``top_unrated``. Columns: ``user_id, rank, movie_id, score``.
+    """
+    usable = ratings.filter(F.col("rating").isNotNull() & ~F.isnan("rating")).join(
+        movies.select(F.col("id").alias("movie_id")), "movie_id", "left_semi"
+    )
+    model = fit_factors(usable)
+    users = model.userFactors.select(F.col("id").cast("long").alias("user_id"), "features")
+    items = model.itemFactors.select(F.col("id").cast("long").alias("movie_id"), "features")
+    return top_unrated(users, items, usable.select("user_id", "movie_id"), k, block_size)

@@ -170,3 +170,42 @@ def test_late_lines_are_reported_whole_and_split_independent(spark, sf0001):
     whole = S.StreamRun.fresh(spark, "test-stream-late-whole")
     S.run_until_caught_up(S.late_stream(S.rating_stream(spark, source), whole))
     assert _rows(S.late_ratings(spark, whole)) == _rows(hours)
+
+
+def test_top_unrated_matches_brute_force(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    # Made-up factors for the test.
+    uf = {u: rng.normal(size=3).astype("float32") for u in range(1, 40)}
+    itf = {m: rng.normal(size=3).astype("float32") for m in range(100, 160)}
+    rated = {(u, m) for u in uf for m in itf if rng.random() < 0.3}
+    rated |= {(1, m) for m in list(itf)[:55]}  # a user who rated almost everything
+    users = spark.createDataFrame([(u, v.tolist()) for u, v in uf.items()], "user_id long, features array<float>")
+    items = spark.createDataFrame([(m, v.tolist()) for m, v in itf.items()], "movie_id long, features array<float>")
+    rated_df = spark.createDataFrame(sorted(rated), "user_id long, movie_id long")
+    got = recommend.top_unrated(users, items, rated_df, k=10, block_size=7).toPandas()
+    for u, vec in uf.items():
+        scores = sorted(
+            ((float(np.dot(vec, itf[m])), m) for m in itf if (u, m) not in rated), key=lambda x: (-x[0], x[1])
+        )[:10]
+        mine = got[got.user_id == u].sort_values("rank")
+        assert list(mine["movie_id"]) == [m for _, m in scores]
+        assert np.allclose(mine["score"], [s for s, _ in scores], atol=1e-4)
+
+
+def test_run_reports_returns_the_four_reports(spark, sf0001):
+    import json
+
+    from cinelake.plans import reports, store
+
+    got = {}
+    for r in store.run_reports(spark, sf0001).collect():
+        got.setdefault(r.report, []).append(json.loads(r.row))
+    assert set(got) == {"top_rated_movie", "top_genres", "top_director", "ratings_by_year"}
+    top = reports.top_rated_movie(spark, sf0001).first()
+    assert got["top_rated_movie"] == [{"id": top.id, "title": top.title, "avg_rating": top.avg_rating,
+                                       "num_ratings": top.num_ratings}]
+    assert len(got["top_genres"]) == reports.top_genres(spark, sf0001).count()
+    assert len(got["ratings_by_year"]) == reports.ratings_by_year(spark, sf0001).count()
+    assert spark.sql("SELECT count(*) AS n FROM movies").first().n == read_input(spark, sf0001, "movies_prev").count()
