@@ -19,23 +19,25 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "cinelake", **conf: str) -> SparkSession:
-    """Return a session with the job settings; extra settings override them."""
+    """Return a session with the job settings; extra settings override them.
+
+    The settings apply when this call creates the session; a session that
+    already runs (one spark-submit made, say) keeps its own configuration.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
     for key, value in {**JOB_CONF, **conf}.items():
         builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    for key, value in JOB_CONF.items():
-        if key not in conf and not key.startswith("spark.sql.execution.arrow"):
-            spark.conf.set(key, value)
-    return spark
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
