@@ -46,15 +46,20 @@ def merge_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_until_stable(
-    spark: SparkSession, responses: DataFrame, keyed_lines: DataFrame, catalog: DataFrame, max_rounds: int = 10
+    spark: SparkSession, responses: DataFrame, keyed_lines: DataFrame, catalog: DataFrame
 ) -> tuple[DataFrame, int]:
     """Repeat lookup rounds until one changes no payload; returns (table, rounds).
 
-    Each round's table is written to a new location before the next round,
-    so lineage stays short and a lost executor only repeats one round.
+    A round only replaces answers that are still retryable, and a catalog
+    answers a key the same way every time, so the second round at the latest
+    changes nothing. Each round's table is written to a new location before
+    the next round, so lineage stays short and a lost executor only repeats
+    one round.
     """
     current = responses
-    for rounds in range(1, max_rounds + 1):
+    rounds = 0
+    while True:
+        rounds += 1
         nxt = write_and_reopen(next_responses(current, keyed_lines, catalog), spark, "responses", schemas.RESPONSES)
         changed = (
             nxt.alias("n")
@@ -66,7 +71,6 @@ def retry_until_stable(
         current = nxt
         if changed == 0:
             return current, rounds
-    return current, max_rounds
 
 
 def lookup_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
