@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import payload as P
 from cinelake.functions import text as T
+from cinelake.session import checkpoint_root
 
 
 def with_status(responses: DataFrame) -> DataFrame:
@@ -229,7 +230,11 @@ def match_catalog(requests: DataFrame, catalog: DataFrame, search: bool = True)
 
     ``requests`` needs ``lookup_key, title, year``. Returns one row per request:
     ``lookup_key, tier, imdb_id, payload`` with tier 1, 2 or 0 for a miss.
+    The requests (one row per pending key) are materialised once, since both
+    tiers and the final answer read them.
     """
+    checkpoint_root(requests.sparkSession)
+    requests = requests.select("lookup_key", "title", "year").checkpoint()
     tier1 = match_titles(requests, catalog).withColumn("tier", F.lit(1))
     hits = tier1
     if search:
