@@ -14,6 +14,7 @@ from cinelake.functions import payload as P
 from cinelake.functions import text as T
 from cinelake.operators import lookups, merge
 from cinelake.schemas import METADATA_COLUMNS
+from cinelake.session import checkpoint_root
 
 # Statuses of a saved answer the backfill asks again for.
 REASK_STATUSES = ["skipped", "blocked"]
@@ -128,7 +129,10 @@ def backfill(
         candidates = candidate_pool(movies, ratings)
     else:
         candidates = backfill_candidates(movies, ratings, batch)
-    answers = candidate_answers(candidates, responses, catalog)
+    # Candidates come from an aggregate over all ratings and feed the patch,
+    # the outcomes and the new responses: materialise their answers once.
+    checkpoint_root(movies.sparkSession)
+    answers = candidate_answers(candidates, responses, catalog).checkpoint()
     patches = candidate_patches(answers)
     movies_next = merge.patch_movies(movies, patches, order="order")
     fresh = answers.filter(F.col("from_catalog")).select("lookup_key", "payload").distinct()
