@@ -115,8 +115,8 @@ def grant_claims_in_order(claims: DataFrame, stored_movies: DataFrame, order: st
     against the holdings the current decisions imply reaches the
     one-at-a-time result after as many rounds as the longest chain of
     give-ups (usually one or two). Each round is a window over each movie's
-    few claims and an equi-join on the id, checkpointed between rounds.
-    ``claims`` needs ``movie_id``, a non-null ``imdb_id`` and a unique
+    few claims and an equi-join on the id; a round that changes decisions is
+    checkpointed before the next. ``claims`` needs ``movie_id``, a non-null ``imdb_id`` and a unique
     ``order``.
     """
     checkpoint_root(claims.sparkSession)
@@ -143,7 +143,7 @@ def grant_claims_in_order(claims: DataFrame, stored_movies: DataFrame, order: st
         )
         rejudged = (
             moving.join(blocking, order, "left").withColumn("granted", F.col("_blocked").isNull()).drop("_blocked")
-        ).checkpoint()
+        )
         changed = (
             rejudged.select(order, F.col("granted").alias("_new"))
             .join(decided.select(order, F.col("granted").alias("_old")), order)
@@ -151,9 +151,9 @@ def grant_claims_in_order(claims: DataFrame, stored_movies: DataFrame, order: st
             .limit(1)
             .count()
         )
-        decided = rejudged
         if changed == 0:
             return fixed.unionByName(decided.select(*fixed.columns))
+        decided = rejudged.checkpoint()
 
 
 def resolve_unique_imdb(lines: DataFrame, stored_movies: DataFrame, in_order: bool = True) -> DataFrame:
