@@ -116,8 +116,8 @@ def grant_claims_in_order(claims: DataFrame, stored_movies: DataFrame, order: st
     one-at-a-time result after as many rounds as the longest chain of
     give-ups (usually one or two). Each round is a window over each movie's
     few claims and an equi-join on the id; a round that changes decisions is
-    checkpointed before the next. ``claims`` needs ``movie_id``, a non-null ``imdb_id`` and a unique
-    ``order``.
+    checkpointed before the next. ``claims`` needs ``movie_id``, a non-null
+    ``imdb_id`` and a unique ``order``.
     """
     checkpoint_root(claims.sparkSession)
     claims = claims.checkpoint()
