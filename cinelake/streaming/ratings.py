@@ -3,9 +3,11 @@
 Every job reads the rating lines as a file stream, keeps its progress in a
 checkpoint and writes each micro-batch into its own ``batch_id=N`` folder.
 A batch that runs again after a failure overwrites only its own folder, so a
-restart neither loses nor repeats lines. Results that depend on the first
-line of a key are resolved when the sink is read, which makes them
-independent of how the file was cut into micro-batches.
+restart neither loses nor repeats lines. Lines are de-duplicated by line
+number before they reach a batch, so batches write partial sums that reading
+adds up, and results that depend on the first line of a key are resolved
+when the sink is read: either way the result does not depend on how the
+file was cut into micro-batches.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DoubleType, LongType, TimestampType
@@ -146,12 +148,6 @@ def stream_ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- running aggregates -------------------------------------------------------------------
 
 
-def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """For update-mode output: each key's row from the latest batch that wrote it."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch_id")
-
-
 def distinct_valid_lines(lines: DataFrame) -> DataFrame:
     """Valid lines of the stream, each line number once however often it is re-sent.
 
@@ -171,20 +167,33 @@ MOVIE_STATS_SCHEMA = schemas.struct_of(
 
 
 def movie_stats_stream(lines: DataFrame, run: StreamRun) -> DataStreamWriter:
-    """Running count, rating sum and latest arrival per movie, in update mode."""
-    stats = distinct_valid_lines(lines).groupBy("movie_id").agg(
-        F.count("*").alias("lines"), F.sum("rating").alias("rating_sum"), F.max("received_at").alias("last_received")
-    )
-    return (
-        stats.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(run.output, lambda b: {"stats": b}))
-        .option("checkpointLocation", run.checkpoint)
+    """Per-batch line count, rating sum and latest arrival per movie.
+
+    Lines are de-duplicated before the micro-batch, so each reaches exactly
+    one batch; each batch writes its partial sums and reading adds them up.
+    The only stream state is the de-duplication.
+    """
+
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        partial = batch.groupBy("movie_id").agg(
+            F.count("*").alias("lines"), F.sum("rating").alias("rating_sum"),
+            F.max("received_at").alias("last_received"),
+        )
+        return {"stats": partial}
+
+    return distinct_valid_lines(lines).writeStream.foreachBatch(_batch_writer(run.output, split)).option(
+        "checkpointLocation", run.checkpoint
     )
 
 
 def movie_stats(spark: SparkSession, run: StreamRun) -> DataFrame:
-    latest = _latest_per_key(read_part(spark, run, "stats", MOVIE_STATS_SCHEMA), ["movie_id"])
-    return latest.select(
+    """Lines, mean rating and latest arrival per movie over every batch written so far."""
+    parts = read_part(spark, run, "stats", MOVIE_STATS_SCHEMA)
+    total = parts.groupBy("movie_id").agg(
+        F.sum("lines").cast("long").alias("lines"), F.sum("rating_sum").alias("rating_sum"),
+        F.max("last_received").alias("last_received"),
+    )
+    return total.select(
         "movie_id", "lines", (F.col("rating_sum") / F.col("lines")).alias("avg_rating"), "last_received"
     )
 
@@ -209,21 +218,30 @@ def _hour_start(epoch_seconds: F.Column) -> F.Column:
 
 
 def hourly_stream(lines: DataFrame, run: StreamRun) -> DataStreamWriter:
-    """Lines and rating sum per UTC hour of rating time; late lines still count."""
+    """Per-batch lines and rating sum per UTC hour of rating time; late lines still count.
+
+    As in ``movie_stats_stream``, batches write partial sums that reading adds up.
+    """
     timed = distinct_valid_lines(lines).filter(F.col("timestamp").isNotNull())
-    hourly = timed.groupBy(_hour_start(F.col("timestamp")).alias("window_start")).agg(
-        F.count("*").alias("lines"), F.sum("rating").alias("rating_sum")
-    )
-    return (
-        hourly.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(run.output, lambda b: {"hours": b}))
-        .option("checkpointLocation", run.checkpoint)
+
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        partial = batch.groupBy(_hour_start(F.col("timestamp")).alias("window_start")).agg(
+            F.count("*").alias("lines"), F.sum("rating").alias("rating_sum")
+        )
+        return {"hours": partial}
+
+    return timed.writeStream.foreachBatch(_batch_writer(run.output, split)).option(
+        "checkpointLocation", run.checkpoint
     )
 
 
 def hourly_ratings(spark: SparkSession, run: StreamRun) -> DataFrame:
-    latest = _latest_per_key(read_part(spark, run, "hours", HOURLY_SCHEMA), ["window_start"])
-    return latest.select("window_start", "lines", (F.col("rating_sum") / F.col("lines")).alias("avg_rating"))
+    """Lines and mean rating per hour over every batch written so far."""
+    parts = read_part(spark, run, "hours", HOURLY_SCHEMA)
+    total = parts.groupBy("window_start").agg(
+        F.sum("lines").cast("long").alias("lines"), F.sum("rating_sum").alias("rating_sum")
+    )
+    return total.select("window_start", "lines", (F.col("rating_sum") / F.col("lines")).alias("avg_rating"))
 
 
 def stream_hourly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
