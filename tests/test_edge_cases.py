@@ -270,3 +270,16 @@ def test_claims_in_order_match_one_at_a_time(spark, stored, claims):
     df = spark.createDataFrame(claims, "line_no long, movie_id long, imdb_id string")
     got = {r.line_no: r.granted for r in merge.grant_claims_in_order(df, movies, "line_no").collect()}
     assert got == _replay_claims(stored, claims)
+
+
+def test_fingerprint_is_order_free_and_catches_changes(spark):
+    from cinelake.plans.store import fingerprint
+
+    rows = [(1, 1, 4.0, 10), (1, 1, 4.0, 10), (2, 3, 2.5, None)]
+    base = fingerprint(spark.createDataFrame(rows, schemas.RATINGS)).first()
+    shuffled = fingerprint(spark.createDataFrame(list(reversed(rows)), schemas.RATINGS).repartition(3)).first()
+    changed = fingerprint(spark.createDataFrame([rows[0], rows[1], (2, 3, 3.0, None)], schemas.RATINGS)).first()
+    deduped = fingerprint(spark.createDataFrame(rows[1:], schemas.RATINGS)).first()
+    assert tuple(base) == tuple(shuffled)
+    assert tuple(base) != tuple(changed)
+    assert tuple(base) != tuple(deduped)
