@@ -49,9 +49,9 @@ class WaveletMatrix:
         for k in reversed(range(int(ids.max(initial=0)).bit_length())):
             bits = (ids >> ids.dtype.type(k) & ids.dtype.type(1)).astype(bool)
             planes.append(np.packbits(bits, bitorder="little").tobytes())
-            low = ids[~bits]
+            low, high = np.flatnonzero(~bits), np.flatnonzero(bits)
             zeros.append(len(low))
-            ids = np.concatenate([low, ids[bits]])
+            ids = np.concatenate([ids.take(low), ids.take(high)])
         return cls(len(ids), zeros, planes)
 
     def bits(self, level: int) -> np.ndarray:
@@ -63,8 +63,8 @@ class WaveletMatrix:
         for level in reversed(range(len(self.planes))):
             bits, zeros = self.bits(level), self.zeros[level]
             upper = np.empty_like(ids)
-            upper[~bits] = ids[:zeros]
-            upper[bits] = ids[zeros:] | ids.dtype.type(1 << (len(self.planes) - 1 - level))
+            upper[np.flatnonzero(~bits)] = ids[:zeros]
+            upper[np.flatnonzero(bits)] = ids[zeros:] | ids.dtype.type(1 << (len(self.planes) - 1 - level))
             ids = upper
         return ids
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ import pyarrow as pa
 END_ID = 2
 CACHED_PIECES = 1_500_000
 #: A space between white space on both sides may belong to one token with either.
-_UNCLEAR = re.compile(r"\s \s")
+_UNCLEAR = re.compile(r" \s(?<=\s \s)")
+_CLEAR = re.compile(r"(?<=\S)(?= )|(?<=\s)(?= \S)")
 
 
 class _Pieces(dict):
@@ -40,39 +42,43 @@ class Encoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.pieces = _Pieces()
-        self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # A string stands for itself behind a space, a tuple for the string in it, None for a text's end.
+        self.pieces = _Pieces({None: 0})
+        self.ids, self.starts, self.sizes = np.array([END_ID], np.uint32), np.zeros(1, np.int32), np.ones(1, np.int32)
+
+    def _learn(self, pieces: list[str | tuple[str]]) -> None:
+        texts = [x[0] if isinstance(x, tuple) else " " + x for x in pieces]
+        new = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, new), np.int32, len(new))
+        self.starts = np.append(self.starts, (len(self.ids) + np.cumsum(sizes) - sizes).astype(np.int32))
+        self.sizes = np.append(self.sizes, sizes)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(new), np.uint32, sizes.sum()))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with END_ID behind each text's, and where each text's ids end. A null text counts as empty."""
-        if len(self.pieces) > CACHED_PIECES:
-            self._clear()
-        known, codes, counts = len(self.pieces), [], []
+        known, codes, ends, whole = len(self.pieces), [], [], False
+        number = self.pieces.__getitem__
         for text in texts.fill_null("").to_pylist():
-            if _UNCLEAR.search(text) or any(x in text for x in self.special):
-                found = [text]
+            if any(x in text for x in self.special):
+                codes.append(number((text,)))
+                whole = True
+            elif _UNCLEAR.search(text):
+                codes += [number((x,)) for x in _CLEAR.split(text)]
             else:
-                found = text.split(" ")
-                found[1:] = [" " + x for x in found[1:]]
-                if not found[0]:
-                    del found[0]
-            codes += map(self.pieces.__getitem__, found)
-            counts.append(len(found))
+                first, *rest = text.split(" ")
+                codes.append(number((first,)))
+                codes += map(number, rest)
+            codes.append(0)
+            ends.append(len(codes))
         if len(self.pieces) > known:
-            new = self._encode(list(self.pieces)[known:])
-            sizes = np.fromiter(map(len, new), np.int64, len(new))
-            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
-            self.sizes = np.append(self.sizes, sizes)
-            self.ids = np.append(self.ids, np.fromiter((i for x in new for i in x), np.uint32, sizes.sum()))
-        codes, ends = np.array(codes, np.int64), np.cumsum(counts, dtype=np.int64)
+            self._learn(list(islice(self.pieces, known, None)))
+        codes = np.array(codes, np.int32)
         sizes = self.sizes[codes]
-        before = np.cumsum(sizes) - sizes
-        ids = self.ids[np.repeat(self.starts[codes] - before, sizes) + np.arange(sizes.sum())]
-        to = np.append(0, np.cumsum(sizes))[ends]
-        return np.insert(ids, to, END_ID).astype(np.uint32), to + np.arange(1, len(to) + 1)
+        to = np.cumsum(sizes, dtype=np.int64)
+        ids = self.ids[np.repeat(self.starts[codes] - (to - sizes), sizes) + np.arange(to[-1] if len(to) else 0)]
+        if whole or len(self.pieces) > CACHED_PIECES:
+            self._clear()
+        return ids, to[np.array(ends, np.int64) - 1]
 
 
 @functools.cache
