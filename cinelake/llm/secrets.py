@@ -80,9 +80,10 @@ def labelled_tokens(docs: DataFrame, most: int = 20_000) -> DataFrame:
     return tokens.where("secret").orderBy(order).limit(most).union(tokens.where("not secret").orderBy(order).limit(most))
 
 
-def train(samples: DataFrame, smoothing: float = 0.5) -> list[float] | None:
+def train(samples: DataFrame, smoothing: float = 5.0) -> list[float] | None:
     """Log-likelihood ratio (random string to identifier) of each pair of characters; entry 128 * first + second.
 
+    Behind a character with few samples, a character counts as in any place.
     None if a sort has no samples. What is fetched from the cluster is a count
     for each pair of ASCII characters, however many samples there are.
     """
@@ -91,15 +92,18 @@ def train(samples: DataFrame, smoothing: float = 0.5) -> list[float] | None:
     pairs = pairs.select("secret", F.explode(F.zip_with(F.slice("codes", 1, F.size("codes") - 1), F.slice("codes", 2, F.size("codes") - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))).alias("x"))
     counts = Counter({(r["secret"], r["a"], r["b"]): r["count"] for r in pairs.where(f"x.a < {CODES} and x.b < {CODES}").groupBy("secret", "x.a", "x.b").count().collect()})
     totals = Counter()
-    for (secret, a, _), n in counts.items():
+    anywhere = Counter()
+    for (secret, a, b), n in counts.items():
         totals[secret, a] += n
         totals[secret] += n
+        anywhere[secret, b] += n
     if not totals[True] or not totals[False]:
         return None
     symbols = len({x for _, a, b in counts for x in (a, b)})
 
     def chance(secret: bool, a: int, b: int) -> float:
-        return (counts[secret, a, b] + smoothing) / (totals[secret, a] + smoothing * symbols)
+        share = (anywhere[secret, b] + 0.5) / (totals[secret] + 0.5 * symbols)
+        return (counts[secret, a, b] + smoothing * share) / (totals[secret, a] + smoothing)
 
     return [math.log(chance(True, a, b) / chance(False, a, b)) for a in range(CODES) for b in range(CODES)]
 
@@ -144,7 +148,8 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
 
     Rows are judged one by one: repeated ones get equal results. Other columns are ignored.
     """
-    counts = [F.size(F.filter("_base", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:3])]
+    kinds = F.transform("_base", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:3])]
     return with_secrets(docs.select("doc_id", "text"), samples).select(
         "doc_id", *counts, F.sha2(written("_base"), 256).alias("base_sha256"), written("_spans").alias("spans")
     )

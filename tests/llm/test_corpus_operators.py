@@ -166,7 +166,7 @@ def test_secrets_are_found_added_and_redacted(spark):
     got = {r["doc_id"]: r for r in secrets.find_secrets(table, samples).collect()}
     assert got[0]["spans"] == "assign:2:20,hex:22:54"
     assert [got[i]["n_assign"] for i in range(7)] == [1, 0, 0, 0, 0, 0, 0]
-    assert got[2]["spans"] == "access:0:20" and got[3]["spans"] == "random:2:34" and got[6]["n_hex"] == 1
+    assert got[2]["spans"] == "access:0:20" and got[3]["spans"] == "random:2:32" and got[6]["n_hex"] == 1
     clean = {r["doc_id"]: r for r in secrets.redact_secrets(table, samples).collect()}
     assert clean[0]["text"] == 'ü [SECRET]" [SECRET]' and clean[0]["n_chars"] == len(clean[0]["text"])
     assert clean[3]["text"] == "x [SECRET] y user_name_total_count_first"
