@@ -41,9 +41,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result as Parquet to this new location")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    parser.add_argument("--n", type=int, help="movie lines to take, for jobs that take the first n")
+    parser.add_argument("--batch", type=int, help="movies in a round, for backfill jobs")
     args = parser.parse_args(argv)
+    given = {k: v for k in ("n", "batch") if (v := getattr(args, k)) is not None}
+    unknown = given.keys() - inspect.signature(jobs[args.job]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
     spark = build_session(args.master, app_name=f"cinelake-{args.job}")
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **given)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -11,11 +11,22 @@ _MICRO = 1_000_000
 
 
 def micro_sum(rating: Column) -> Column:
-    """Aggregate: exact sum of ratings in millionths (decimal, no overflow)."""
+    """Aggregate: exact sum in millionths of the ratings that such a sum can hold (decimal, no overflow)."""
     micro = (rating.try_cast("decimal(20,6)") * F.lit(_MICRO)).cast("decimal(38,0)")
     return F.sum(micro)
 
 
+def rest_sum(rating: Column) -> Column:
+    """Aggregate: plain sum of the ratings ``micro_sum`` leaves out: NaN, infinite and huge ones; null if there is none."""
+    return F.sum(F.when(rating.try_cast("decimal(20,6)").isNull(), rating))
+
+
+def mean(total_micro: Column, rest: Column, count: Column, digits: int = 3) -> Column:
+    """Rounded mean of ``count`` ratings from both sums: exact and half up without a rest."""
+    plain = (rest + F.coalesce(total_micro.cast("double"), F.lit(0.0)) / F.lit(float(_MICRO))) / count
+    return F.when(rest.isNotNull(), F.round(plain, digits)).otherwise(half_up(total_micro, count, digits))
+
+
 def half_up(total_micro: Column, count: Column, digits: int = 3) -> Column:
     """Mean of ``count`` values summing to ``total_micro`` millionths, rounded half up.
 
@@ -33,6 +44,4 @@ def half_up(total_micro: Column, count: Column, digits: int = 3) -> Column:
 
 def avg_half_up(rating: Column, digits: int = 3) -> Column:
     """Aggregate: mean rating rounded half up to ``digits`` decimals; NaN if any rating is NaN."""
-    return F.when(
-        F.coalesce(F.max(F.isnan(rating)), F.lit(False)), F.lit(float("nan"))
-    ).otherwise(half_up(micro_sum(rating), F.count(rating), digits))
+    return mean(micro_sum(rating), rest_sum(rating), F.count(rating), digits)

@@ -15,10 +15,10 @@ WS = f"[{WHITESPACE_CHARS}]"
 NON_WS = f"[^{WHITESPACE_CHARS}]"
 
 # A title ending in whitespace and a four-digit year in parentheses. The
-# leading part is greedy, so only the last year comes off. (?d) keeps '.'
-# matching everything but a newline.
-TITLE_YEAR_PATTERN = rf"(?d)^(.*){WS}+\(([0-9]{{4}})\)$"
-OUTER_WS_PATTERN = rf"^{WS}+|{WS}+$"
+# leading part is greedy, so only the last year comes off. (?s) lets '.' match
+# line breaks too, and \z is the very end, behind a closing line break.
+TITLE_YEAR_PATTERN = rf"(?s)^(.*){WS}+\(([0-9]{{4}})\)\z"
+OUTER_WS_PATTERN = rf"^{WS}+|{WS}+\z"
 
 # Separator between title and year in a lookup key, and the year text used
 # when a title has no year.

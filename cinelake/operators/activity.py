@@ -116,3 +116,29 @@ def imdb_collisions(enriched_lines: DataFrame) -> DataFrame:
         F.min_by("movie_id", "line_no").alias("first_movie"),
     )
     return per.filter(F.col("claimants") >= 2)
+
+
+def rating_session_gaps(lines: DataFrame, gap: int = 86_400) -> DataFrame:
+    """Each user's sessions of activity, split where more than ``gap`` seconds pass between ratings.
+
+    Ratings are first reduced to one row per user and stretch of ``gap``
+    seconds, which no session boundary can cut, so the window meets few rows
+    even of a very active user.
+    """
+    timed = lines.filter(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
+    stretches = timed.groupBy("user_id", F.floor(F.col("timestamp") / F.lit(gap)).alias("stretch")).agg(
+        F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"), F.count("*").alias("ratings")
+    )
+    by_time = Window.partitionBy("user_id").orderBy("started")
+    since = F.col("started") - F.lag("ended").over(by_time)
+    new = stretches.withColumn("since", since).withColumn("is_new", (F.col("since").isNull() | (F.col("since") > gap)).cast("long"))
+    return (
+        new.withColumn("session", F.sum("is_new").over(by_time))
+        .groupBy("user_id", "session")
+        .agg(
+            F.min("started").alias("started"),
+            F.max("ended").alias("ended"),
+            F.sum("ratings").alias("ratings"),
+            F.min_by("since", "started").alias("gap_seconds"),
+        )
+    )

@@ -27,7 +27,7 @@ def rows_in_repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def dangling(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Rows of ``child`` whose non-null ``fk`` has no ``pk`` in ``parent``."""
-    keys = parent.select(F.col(pk).alias(fk)).filter(F.col(fk).isNotNull()).distinct()
+    keys = parent.select(F.col(pk).alias(fk)).filter(F.col(fk).isNotNull())
     return child.filter(F.col(fk).isNotNull()).join(keys, fk, "left_anti").agg(F.count("*").alias("n"))
 
 

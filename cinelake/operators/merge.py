@@ -8,13 +8,18 @@ caller's step (see ``cinelake.sources.tables.write_new``).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.schemas import METADATA_COLUMNS, MOVIE_COLUMNS, RATING_COLUMNS
-from cinelake.session import checkpoint_root
+from cinelake.session import checkpoint_root, ship_package
+
+#: The time of what was stored before a batch: before every claim.
+STORED = -(2**63)
 
 
 def known_movie_ids(stored_movies: DataFrame, lines: DataFrame) -> DataFrame:
@@ -64,28 +69,39 @@ def grant_claims(claims: DataFrame, stored_movies: DataFrame, order: str) -> Dat
     )
 
 
-def _holding_segments(granted: DataFrame, stored_movies: DataFrame, order: str) -> DataFrame:
-    """When each movie holds each IMDb id, given its granted claims.
+def _with_leave(events: DataFrame) -> DataFrame:
+    """Add ``leave``: when the movie, holding the event's id from then on, takes another one.
 
-    A stored id is held from the start (``start`` null); a granted claim of
-    another id ends the holding. Columns: ``imdb_id, holder, start, end``
-    (``end`` null while still held). The window runs per movie, over that
-    movie's few claims.
+    ``events`` needs ``movie_id, imdb_id, at`` and ``granted``. The windows run
+    per movie and only carry the latest row seen.
     """
-    stored = stored_movies.filter(F.col("imdb_id").isNotNull()).select(
-        F.col("id").alias("movie_id"), "imdb_id", F.lit(None).cast(granted.schema[order].dataType).alias(order)
-    )
-    events = granted.select("movie_id", "imdb_id", order).unionByName(stored)
-    by_movie = Window.partitionBy("movie_id").orderBy(F.col(order).asc_nulls_first())
-    changes = events.withColumn("_prev", F.lag("imdb_id").over(by_movie)).filter(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("imdb_id"))
-    )
-    return changes.select(
-        "imdb_id",
-        F.col("movie_id").alias("holder"),
-        F.col(order).alias("start"),
-        F.lead(order).over(by_movie).alias("end"),
-    )
+    later = Window.partitionBy("movie_id").orderBy("at")
+    sooner = Window.partitionBy("movie_id").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    past = later.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last(F.when(F.col("granted"), F.col("imdb_id")), ignorenulls=True).over(past)
+    moves = events.withColumn("_moves", F.col("granted") & ~F.col("imdb_id").eqNullSafe(before))
+    # The next move, and the one after it in case the next is to this very id.
+    after = F.last(F.when(F.col("_moves"), F.col("at")), ignorenulls=True).over(sooner)
+    moves = moves.withColumn("_after", after)
+    step = F.last(F.when(F.col("_moves"), F.struct("imdb_id", "at", "_after")), ignorenulls=True).over(sooner)
+    moves = moves.withColumn("_next", step)
+    leave = F.when(F.col("_next.imdb_id") == F.col("imdb_id"), F.col("_next._after")).otherwise(F.col("_next.at"))
+    return moves.withColumn("leave", leave).select("movie_id", "imdb_id", "at", "leave")
+
+
+def _settle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Grant claims sorted by id and time: each one that finds its id free or its own."""
+    current = holder = until = None
+    for frame in frames:
+        granted = []
+        for imdb_id, movie, at, leave in zip(frame["imdb_id"], frame["movie_id"], frame["at"], frame["leave"]):
+            if imdb_id != current:
+                current, holder, until = imdb_id, None, None
+            free = holder is None or holder == movie or (until is not None and until < at)
+            granted.append(free)
+            if free:
+                holder, until = movie, None if pd.isna(leave) else leave
+        yield pd.DataFrame({"at": frame["at"], "granted": granted})[frame["at"] > STORED]
 
 
 def _movable_ids(claims: DataFrame, stored_movies: DataFrame) -> DataFrame:
@@ -108,52 +124,37 @@ def grant_claims_in_order(claims: DataFrame, stored_movies: DataFrame, order: st
     """Decide claims exactly as applying them one at a time in ``order``.
 
     A claim succeeds unless another movie holds the id at that moment; a
-    movie that takes a new id gives up its old one, which later claims may
+    movie that takes a new id gives up its old one, which the next claim may
     then take. Only ids of movies seen with two ids can change hands, so
     claims of other ids are settled by ``grant_claims`` directly. For the
-    rest, each decision depends only on earlier claims: re-judging them
-    against the holdings the current decisions imply reaches the
-    one-at-a-time result after as many rounds as the longest chain of
-    give-ups (usually one or two). Each round is a window over each movie's
-    few claims and an equi-join on the id; a round that changes decisions is
-    checkpointed before the next. ``claims`` needs ``movie_id``, a non-null
-    ``imdb_id`` and a unique ``order``.
+    rest, one pass over each id's claims in order grants them, given when each
+    movie would leave the id by the current decisions; passes repeat until
+    decisions stay the same, at most once per link of the longest chain of
+    give-ups (usually one or two). A pass takes time in proportion to the
+    claims and holds one row at a time, however many share an id. ``claims``
+    needs ``movie_id``, a non-null ``imdb_id`` and a unique ``order``.
     """
-    checkpoint_root(claims.sparkSession)
+    spark = claims.sparkSession
+    checkpoint_root(spark)
+    ship_package(spark)
     claims = claims.checkpoint()
     movable = _movable_ids(claims, stored_movies).checkpoint()
     fixed = grant_claims(claims.join(movable, "imdb_id", "left_anti"), stored_movies, order)
-    if movable.limit(1).count() == 0:
+    if movable.isEmpty():
         return fixed
-    moving = claims.join(movable, "imdb_id", "left_semi")
-    decided = grant_claims(moving, stored_movies, order)
+    moving = claims.join(movable, "imdb_id", "left_semi").withColumn("at", F.col(order).cast("long"))
+    decided = grant_claims(moving, stored_movies, "at").checkpoint()
+    held = stored_movies.join(movable, "imdb_id", "left_semi").select(
+        F.col("id").alias("movie_id"), "imdb_id", F.lit(STORED).alias("at"), F.lit(True).alias("granted")
+    )
     while True:
-        segments = _holding_segments(decided.filter(F.col("granted")), stored_movies, order)
-        blocking = (
-            moving.select("movie_id", "imdb_id", order)
-            .join(segments, "imdb_id")
-            .filter(
-                (F.col("holder") != F.col("movie_id"))
-                & (F.col("start").isNull() | (F.col("start") < F.col(order)))
-                & (F.col("end").isNull() | (F.col(order) < F.col("end")))
-            )
-            .select(order)
-            .distinct()
-            .withColumn("_blocked", F.lit(True))
-        )
-        rejudged = (
-            moving.join(blocking, order, "left").withColumn("granted", F.col("_blocked").isNull()).drop("_blocked")
-        )
-        changed = (
-            rejudged.select(order, F.col("granted").alias("_new"))
-            .join(decided.select(order, F.col("granted").alias("_old")), order)
-            .filter(F.col("_new") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        if changed == 0:
+        events = _with_leave(decided.select("movie_id", "imdb_id", "at", "granted").unionByName(held))
+        sorted_events = events.repartition("imdb_id").sortWithinPartitions("imdb_id", "at")
+        passed = sorted_events.mapInPandas(_settle, "at long, granted boolean")
+        judged = decided.withColumnRenamed("granted", "_old").join(passed, "at").checkpoint()
+        decided = judged.drop("_old")
+        if judged.where("granted != _old").isEmpty():
             return fixed.unionByName(decided.select(*fixed.columns))
-        decided = rejudged.checkpoint()
 
 
 def resolve_unique_imdb(lines: DataFrame, stored_movies: DataFrame, in_order: bool = True) -> DataFrame:
@@ -339,7 +340,7 @@ def delete_movies(
     ``movie_ids`` needs ``id``. Returns the remaining (movies, links, ratings);
     rows of other movies are untouched, repeats kept.
     """
-    ids = movie_ids.select(F.col("id").alias("movie_id")).distinct()
+    ids = movie_ids.select(F.col("id").alias("movie_id"))
     keep_movies = movies.join(ids.withColumnRenamed("movie_id", "id"), "id", "left_anti")
     keep_links = links.join(ids, "movie_id", "left_anti")
     keep_ratings = ratings.join(ids, "movie_id", "left_anti")
@@ -348,16 +349,6 @@ def delete_movies(
 
 def delete_genres(genres: DataFrame, links: DataFrame, genre_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove the given genres with their movie links; returns the remaining (genres, links)."""
-    ids = genre_ids.select(F.col("id").alias("genre_id")).distinct()
+    ids = genre_ids.select(F.col("id").alias("genre_id"))
     keep_genres = genres.join(ids.withColumnRenamed("genre_id", "id"), "id", "left_anti")
     return keep_genres, links.join(ids, "genre_id", "left_anti")
-
-
-def filter_known_movies(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rating lines into those of known movies and the orphans.
-
-    ``known`` needs ``id``. The id list is the small side of a semi- and an
-    anti-join, so the rating lines are not shuffled for it when it is small.
-    """
-    ids = known.select(F.col("id").alias("movie_id")).distinct()
-    return lines.join(ids, "movie_id", "left_semi"), lines.join(ids, "movie_id", "left_anti")

@@ -20,7 +20,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.session import ship_package
+from cinelake.session import checkpoint_root, ship_package
 
 PARTIAL_SCHEMA = (
     "lo int, hi int, ub int, left_ids array<bigint>, right_ids array<bigint>, "
@@ -152,19 +152,38 @@ def held_out(ratings: DataFrame) -> F.Column:
     return F.pmod(F.col("user_id") + F.col("movie_id"), F.lit(10)) == 0
 
 
+def dense_ids(ids: DataFrame) -> DataFrame:
+    """Number the distinct ids of a one-column table from 0, as ``n``.
+
+    Each partition numbers its own rows, above the rows of the partitions
+    before it; only one row per partition meets in a task.
+    """
+    checkpoint_root(ids.sparkSession)
+    (name,) = ids.columns
+    rows = ids.distinct().checkpoint().withColumn("part", F.spark_partition_id())
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    first = rows.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(name)) - 1
+    return rows.withColumn("place", place).join(first, "part").select(name, (F.col("first") + F.col("place")).cast("int").alias("n"))
+
+
 def fit_factors(train: DataFrame, rank: int = 12, max_iter: int = 12, reg: float = 0.08, seed: int = 7,
-                target: str = "rating"):
-    """Fit user and movie factors with alternating least squares."""
+                target: str = "rating") -> tuple[DataFrame, DataFrame]:
+    """User and movie factors by alternating least squares: ``user_id, features`` and ``movie_id, features``.
+
+    The solver takes only 32-bit ids, so it works on numbers that stand for them.
+    """
+    users = dense_ids(train.select("user_id")).withColumnRenamed("n", "user").checkpoint()
+    movies = dense_ids(train.select("movie_id")).withColumnRenamed("n", "movie").checkpoint()
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
-        userCol="user_id", itemCol="movie_id", ratingCol=target,
-        coldStartStrategy="nan", nonnegative=False,
+        userCol="user", itemCol="movie", ratingCol=target, nonnegative=False,
+    )
+    model = als.fit(train.join(users, "user_id").join(movies, "movie_id").select("user", "movie", target))
+    return (
+        model.userFactors.join(users, F.col("id") == F.col("user")).select("user_id", "features"),
+        model.itemFactors.join(movies, F.col("id") == F.col("movie")).select("movie_id", "features"),
     )
-    return als.fit(train.select(F.col("user_id").cast("int"), F.col("movie_id").cast("int"), target))
-
-
-def _ids_as_int(df: DataFrame) -> DataFrame:
-    return df.withColumn("user_id", F.col("user_id").cast("int")).withColumn("movie_id", F.col("movie_id").cast("int"))
 
 
 def fit_biases(train: DataFrame, shrink_movie: float = 10.0, shrink_user: float = 10.0):
@@ -189,9 +208,8 @@ def predict_ratings(ratings: DataFrame, low: float = 0.5, high: float = 5.0) ->
     """Train on all but the held-out rows and predict those, clipped to the star range.
 
     The model is the training mean plus shrunken movie and user offsets plus
-    ALS factors learned on what the offsets leave unexplained. An unseen
-    user or movie contributes no offset or factor, so a pair of unseen ids
-    gets the training mean.
+    ALS factors learned on what the offsets leave unexplained. Where the user
+    or the movie was not seen in training, it is the training mean.
     """
     usable = ratings.filter(F.col("rating").isNotNull() & ~F.isnan("rating"))
     train = usable.filter(~held_out(usable))
@@ -200,16 +218,15 @@ def predict_ratings(ratings: DataFrame, low: float = 0.5, high: float = 5.0) ->
     resid = train.join(movie, "movie_id").join(user, "user_id").withColumn(
         "resid", F.col("rating") - F.lit(mean) - F.col("b_movie") - F.col("b_user")
     )
-    model = fit_factors(resid, rank=8, max_iter=15, reg=0.3, target="resid")
-    scored = model.transform(_ids_as_int(test.select("user_id", "movie_id", "rating")))
+    user_factors, movie_factors = fit_factors(resid, rank=8, max_iter=15, reg=0.3, target="resid")
     scored = (
-        scored.withColumn("user_id", F.col("user_id").cast("long"))
-        .withColumn("movie_id", F.col("movie_id").cast("long"))
-        .join(movie, "movie_id", "left")
+        test.join(movie, "movie_id", "left")
         .join(user, "user_id", "left")
+        .join(user_factors.withColumnRenamed("features", "u"), "user_id", "left")
+        .join(movie_factors.withColumnRenamed("features", "m"), "movie_id", "left")
     )
-    factor = F.when(F.isnan("prediction") | F.col("prediction").isNull(), F.lit(0.0)).otherwise(F.col("prediction"))
-    pred = F.lit(mean) + F.coalesce(F.col("b_movie"), F.lit(0.0)) + F.coalesce(F.col("b_user"), F.lit(0.0)) + factor
+    factor = F.aggregate(F.zip_with("u", "m", lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x)
+    pred = F.coalesce(F.lit(mean) + F.col("b_movie") + F.col("b_user") + factor, F.lit(mean))
     return scored.select(
         "user_id", "movie_id", "rating", F.least(F.greatest(pred, F.lit(low)), F.lit(high)).alias("prediction")
     )
@@ -293,7 +310,5 @@ def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = 10, block_s
     usable = ratings.filter(F.col("rating").isNotNull() & ~F.isnan("rating")).join(
         movies.select(F.col("id").alias("movie_id")), "movie_id", "left_semi"
     )
-    model = fit_factors(usable)
-    users = model.userFactors.select(F.col("id").cast("long").alias("user_id"), "features")
-    items = model.itemFactors.select(F.col("id").cast("long").alias("movie_id"), "features")
+    users, items = fit_factors(usable)
     return top_unrated(users, items, usable.select("user_id", "movie_id"), k, block_size)

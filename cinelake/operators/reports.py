@@ -11,26 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions.stats import half_up, micro_sum
+from cinelake.functions.stats import half_up, mean, micro_sum, rest_sum
 
 
 def movie_rating_sums(ratings: DataFrame) -> DataFrame:
-    """Per movie: ``n`` ratings, exact ``s`` (millionths) and ``nan`` (any NaN)."""
+    """Per movie: ``n`` ratings, exact ``s`` (millionths) and ``rest`` (what ``s`` cannot hold)."""
     return ratings.groupBy("movie_id").agg(
         F.count("rating").alias("n"),
         micro_sum(F.col("rating")).alias("s"),
-        F.coalesce(F.max(F.isnan("rating")), F.lit(False)).alias("nan"),
+        rest_sum(F.col("rating")).alias("rest"),
     )
 
 
-def _avg(n: str = "n", s: str = "s", nan: str = "nan") -> F.Column:
-    return F.when(F.col(nan), F.lit(float("nan"))).otherwise(half_up(F.col(s), F.col(n)))
+def _avg() -> F.Column:
+    return mean(F.col("s"), F.col("rest"), F.col("n"))
 
 
 def _rollup(df: DataFrame, keys: list) -> DataFrame:
     """Combine per-movie sums into per-group sums."""
     return df.groupBy(*keys).agg(
-        F.sum("n").alias("n"), F.sum("s").alias("s"), F.max("nan").alias("nan"),
+        F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("rest").alias("rest"),
         F.count("movie_id").alias("rated_movies"),
     )
 
@@ -211,7 +211,7 @@ def genre_yearly_ratings(genres: DataFrame, movie_genres: DataFrame, ratings: Da
     year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86400)).cast("int")))
     per_movie_year = ratings.groupBy("movie_id", year.alias("rating_year")).agg(
         F.count("rating").alias("n"), micro_sum(F.col("rating")).alias("s"),
-        F.coalesce(F.max(F.isnan("rating")), F.lit(False)).alias("nan"),
+        rest_sum(F.col("rating")).alias("rest"),
     )
     links = movie_genres.select("movie_id", "genre_id").distinct()
     named = links.join(genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre")), "genre_id")
@@ -228,23 +228,27 @@ def user_genre_affinity(genres: DataFrame, movie_genres: DataFrame, ratings: Dat
     the genre links one by one.
     """
     per_user_movie = ratings.groupBy("user_id", "movie_id").agg(
-        F.count("rating").alias("n"), micro_sum(F.col("rating")).alias("s")
+        F.count("rating").alias("n"), micro_sum(F.col("rating")).alias("s"), rest_sum(F.col("rating")).alias("rest")
+    )
+    overall = per_user_movie.groupBy("user_id").agg(
+        F.sum("n").alias("n_u"), F.sum("s").alias("s_u"), F.sum("rest").alias("rest_u")
     )
-    overall = per_user_movie.groupBy("user_id").agg(F.sum("n").alias("n_u"), F.sum("s").alias("s_u"))
     links = movie_genres.select("movie_id", "genre_id").distinct()
     named = links.join(genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre")), "genre_id")
     per_genre = (
         per_user_movie.join(named, "movie_id")
         .groupBy("user_id", "genre")
-        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("rest").alias("rest"))
     )
     j = per_genre.join(overall, "user_id")
     lead_num = F.col("s") * F.col("n_u") - F.col("s_u") * F.col("n")
     lead_den = F.col("n") * F.col("n_u")
     return j.filter(F.col("n") > 0).select(
         "user_id", "genre", F.col("n").alias("ratings"),
-        half_up(F.col("s"), F.col("n")).alias("avg_rating"),
-        half_up(lead_num, lead_den).alias("affinity"),
+        _avg().alias("avg_rating"),
+        F.when(F.col("rest_u").isNotNull(), _avg() - mean(F.col("s_u"), F.col("rest_u"), F.col("n_u")))
+        .otherwise(half_up(lead_num, lead_den))
+        .alias("affinity"),
     )
 
 

@@ -137,6 +137,11 @@ def user_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_rating_profile(conform_ratings(spark, data_dir))
 
 
+def rating_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sessions of rating activity, with the pause before each."""
+    return activity.rating_session_gaps(conform_ratings(spark, data_dir))
+
+
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating lines per rating value, off-scale values flagged."""
     return activity.rating_histogram(conform_ratings(spark, data_dir))
@@ -366,3 +371,18 @@ LEFT JOIN (
 ) l ON l.status = s.status
 GROUP BY s.status
 """
+
+RATING_SESSION_GAPS_SQL = with_ctes(CONFORMED_CTE) + """
+SELECT user_id, session, min("timestamp") AS started, max("timestamp") AS ended, count(*) AS ratings,
+       CAST(arg_min(since, ("timestamp", -coalesce(since, 0))) AS BIGINT) AS gap_seconds
+FROM (
+  SELECT *, CAST(sum(CASE WHEN since IS NULL OR since > 86400 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY user_id ORDER BY "timestamp", rn ROWS UNBOUNDED PRECEDING) AS BIGINT) AS session
+  FROM (
+    SELECT *, "timestamp" - lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp", rn) AS since
+    FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY "timestamp") AS rn
+          FROM conformed WHERE "timestamp" IS NOT NULL)
+  )
+)
+GROUP BY user_id, session
+"""

@@ -83,8 +83,12 @@ def movie_phase(
 
 
 def known_ids(stored_movies: DataFrame, lines: DataFrame) -> DataFrame:
-    """Ids ratings may refer to: stored movies plus the lines just loaded."""
-    return stored_movies.select("id").unionByName(lines.select(F.col("movie_id").alias("id"))).distinct()
+    """Ids ratings may refer to: stored movies plus the lines just loaded. Ids may repeat.
+
+    They serve semi- and anti-joins, where repeats do no harm and a grouping
+    would keep Spark from splitting a heavily rated movie.
+    """
+    return stored_movies.select("id").unionByName(lines.select(F.col("movie_id").alias("id")))
 
 
 @dataclass
@@ -124,10 +128,17 @@ def write_movie_phase(spark: SparkSession, phase: MoviePhase, responses: DataFra
         ratings_added=None,
         responses=write_new(responses, spark, "responses"),
     )
-    write_new(phase.quarantine, spark, "quarantine-movie-lines")
+    skipped = write_and_reopen(phase.quarantine, spark, "quarantine-movie-lines", phase.quarantine.schema)
+    write_new(skipped.groupBy("reason").count(), spark, "skipped-movie-lines")
     return result
 
 
+def write_rejected(spark: SparkSession, phase: RatingPhase) -> None:
+    """Write the unusable rating lines, and how many lines an unknown movie cost."""
+    write_new(phase.quarantine, spark, "quarantine-rating-lines")
+    write_new(phase.orphaned.agg(F.count("*").alias("dropped_rating_lines")), spark, "dropped-rating-lines")
+
+
 def run_load(
     spark: SparkSession,
     stored: StoredTables,
@@ -156,7 +167,7 @@ def run_load(
     phase = movie_phase(movie_rows, responses, stored, limit, loaded_at)
     result = write_movie_phase(spark, phase, responses)
     rp = rating_phase(rating_rows, known_ids(stored.movies, phase.lines), stored.ratings, null_safe)
-    write_new(rp.quarantine, spark, "quarantine-rating-lines")
+    write_rejected(spark, rp)
     result.ratings_added = write_new(rp.added, spark, "ratings-added")
     return result
 
@@ -187,7 +198,7 @@ def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _append_added(spark: SparkSession, stored: DataFrame, phase: RatingPhase) -> DataFrame:
     """Write only the added rows and return the stored table with them appended."""
-    write_new(phase.quarantine, spark, "quarantine-rating-lines")
+    write_rejected(spark, phase)
     added = write_and_reopen(phase.added, spark, "ratings-added", schemas.RATINGS)
     return stored.select(*schemas.RATING_COLUMNS).unionByName(added)
 
@@ -213,7 +224,7 @@ def load_first_movies(spark: SparkSession, data_dir: str, n: int | None = 1000)
     phase = movie_phase(read_input(spark, data_dir, "movie_rows"), responses, stored, limit=n)
     write_movie_phase(spark, phase, responses)
     rp = rating_phase(read_input(spark, data_dir, "rating_rows"), known_ids(stored.movies, phase.lines), stored.ratings)
-    write_new(rp.orphaned.agg(F.count("*").alias("dropped_rating_lines")), spark, "load-first-movies-dropped")
+    write_rejected(spark, rp)
     return rp.used.select("line_no", "user_id", "movie_id", "rating", "timestamp")
 
 
@@ -221,24 +232,16 @@ def restart_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun a load that stopped between its movie and rating phases.
 
     The interrupted state is the movie phase written over the previous
-    movies with the previous ratings untouched. The rerun resumes from that
-    written state; its result equals one uninterrupted load.
+    movies with the previous ratings untouched. All its tables are there, so
+    that phase is finished and the rerun goes on with the ratings; applying the
+    movie lines again could grant IMDb ids that were still held the first time.
     """
     stored = StoredTables.previous(spark, data_dir)
-    movie_rows = read_input(spark, data_dir, "movie_rows")
     responses = read_input(spark, data_dir, "lookup_cache")
-    first = write_movie_phase(spark, movie_phase(movie_rows, responses, stored), responses)
-    resumed = StoredTables(
-        spark.read.schema(schemas.MOVIES).parquet(first.movies),
-        spark.read.schema(schemas.GENRES).parquet(first.genres),
-        spark.read.schema(schemas.MOVIE_GENRES).parquet(first.movie_genres),
-        stored.ratings,
-    )
-    again = movie_phase(movie_rows, responses, resumed)
-    second = write_movie_phase(spark, again, responses)
-    movies_now = spark.read.schema(schemas.MOVIES).parquet(second.movies)
-    phase = rating_phase(read_input(spark, data_dir, "rating_rows"), known_ids(movies_now, again.lines), resumed.ratings)
-    return _append_added(spark, resumed.ratings, phase)
+    first = write_movie_phase(spark, movie_phase(read_input(spark, data_dir, "movie_rows"), responses, stored), responses)
+    movies = spark.read.schema(schemas.MOVIES).parquet(first.movies)
+    phase = rating_phase(read_input(spark, data_dir, "rating_rows"), movies.select("id"), stored.ratings)
+    return _append_added(spark, stored.ratings, phase)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +255,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     movie_rows = ingest.distinct_lines(read_input(spark, data_dir, "movie_rows"))
     rating_rows = ingest.distinct_lines(raw_ratings)
     lines = ingest.movie_lines_with_keys(movie_rows)
-    known = known_ids(stored.movies, lines)
+    # Unique for the left join below, and written, so that the join is between plain tables.
+    known = write_and_reopen(known_ids(stored.movies, lines).distinct(), spark, "known-movies", stored.movies.select("id").schema)
     movie_counts = movie_rows.agg(
         F.count("*").alias("movie_lines"),
         F.count_if(ingest.movie_line_problem().isNotNull()).alias("movie_lines_invalid"),

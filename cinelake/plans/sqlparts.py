@@ -11,8 +11,8 @@ from cinelake.functions import payload as P
 from cinelake.functions.text import NON_WS, WS
 
 # Title split: the same pattern the jobs use, in RE2 syntax.
-TITLE_RE = rf"^(.*){WS}+\(([0-9]{{4}})\)$"
-OUTER_WS_RE = rf"^{WS}+|{WS}+$"
+TITLE_RE = rf"(?s)^(.*){WS}+\(([0-9]{{4}})\)\z"
+OUTER_WS_RE = rf"^{WS}+|{WS}+\z"
 
 
 def title_sql(col: str) -> str:

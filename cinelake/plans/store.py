@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake import schemas
+from cinelake.functions.text import strip_ws
 from cinelake.operators import audit, merge
 from cinelake.operators import reports as R
-from cinelake.sources.tables import read_input, read_stored, write_new
+from cinelake.plans.sqlparts import OUTER_WS_RE
+from cinelake.sources.tables import read_input, read_stored, write_and_reopen, write_new
 
 STORED = [
     ("movies", "movies_prev"),
@@ -66,13 +68,33 @@ def delete_movies_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unify_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join stored genres whose names differ only in case or outer white space.
+
+    The lowest id stays and gets the links of the others, which are deleted
+    with theirs. Writes both tables to new locations and returns the links of
+    stored genres with the genre's name.
+    """
+    genres = read_input(spark, data_dir, "genres_prev")
+    links = read_input(spark, data_dir, "movie_genres_prev")
+    groups = genres.groupBy(F.lower(strip_ws(F.col("name"))).alias("same")).agg(F.min("id").alias("kept_id"))
+    spare = genres.join(groups, F.lower(strip_ws(F.col("name"))) == F.col("same")).where("id != kept_id").select("id", "kept_id")
+    moved = links.join(spare, F.col("genre_id") == F.col("id")).select("movie_id", F.col("kept_id").alias("genre_id"))
+    genres, links = merge.delete_genres(genres, merge.merge_movie_genres(links, moved), spare)
+    genres = write_and_reopen(genres, spark, "genres", schemas.GENRES)
+    links = write_and_reopen(links, spark, "movie_genres", schemas.MOVIE_GENRES)
+    return links.join(genres, links["genre_id"] == genres["id"]).select("movie_id", "genre_id", F.col("name").alias("genre"))
+
+
 def fingerprint(df: DataFrame) -> DataFrame:
     """Row count and an order-free multiset fingerprint (two 64-bit hashes summed).
 
     Computed in one aggregate without a shuffle, so comparing two copies of a
     large table costs one scan of each.
     """
+    # Spark's hashes skip nulls, so where the nulls are goes in as well.
     cols = [F.col(c) for c in df.columns]
+    cols.append(F.concat(*(F.when(c.isNull(), "0").otherwise("1") for c in cols)))
     return df.agg(
         F.count("*").alias("rows"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
@@ -195,3 +217,11 @@ SNAPSHOT_TABLES_SQL = "\nUNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows_written, count(*) AS rows_read, true AS equal FROM {src}"
     for name, src in STORED
 )
+
+UNIFY_GENRES_SQL = f"""
+WITH same AS (
+  SELECT id, min(id) OVER (PARTITION BY lower(regexp_replace(name, '{OUTER_WS_RE}', '', 'g'))) AS kept_id FROM genres_prev
+)
+SELECT DISTINCT l.movie_id, g.id AS genre_id, g.name AS genre
+FROM movie_genres_prev l JOIN same s ON s.id = l.genre_id JOIN genres_prev g ON g.id = s.kept_id
+"""

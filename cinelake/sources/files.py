@@ -9,6 +9,8 @@ several lines of an id or key wins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,14 +18,21 @@ from cinelake import schemas
 from cinelake.session import checkpoint_root
 
 
-def _read_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+def _read_csv(spark: SparkSession, path: str, multi_line: bool) -> list[DataFrame]:
+    """One table for each layout: files whose headers are alike are read together.
+
+    Spark takes the columns' order from one file, so files that order them
+    differently must not share a read. Only each file's first line is fetched.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value"
     )
+    first = lines.where("block = 0").groupBy("file").agg(F.first("value").alias("header"))
+    layouts: dict[str, list[str]] = {}
+    for row in first.collect():
+        layouts.setdefault(row["header"], []).append(row["file"])
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line).option("mode", "PERMISSIVE")
+    return [reader.csv(files) for files in layouts.values()] or [reader.csv(path)]
 
 
 def _column(df: DataFrame, name: str, dtype: str) -> Column:
@@ -43,8 +52,8 @@ def number_lines(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     position = F.struct(
-        F.col("_metadata.file_path").alias("f"),
-        F.col("_metadata.file_block_start").alias("b"),
+        F.col("_file.file_path").alias("f"),
+        F.col("_file.file_block_start").alias("b"),
         F.monotonically_increasing_id().alias("m"),
     )
     ordered = (
@@ -70,13 +79,12 @@ def scan_movies_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     ``genres`` may be absent. A missing file raises. Returns the movie line
     schema: ``movieId, title, genres, line_no``.
     """
-    raw = _read_csv(spark, path, multi_line)
-    typed = raw.select(
+    typed = reduce(DataFrame.unionByName, (raw.select(
         _column(raw, "movieId", "bigint").alias("movieId"),
         _column(raw, "title", "string").alias("title"),
         _column(raw, "genres", "string").alias("genres"),
-        "_metadata",
-    )
+        F.col("_metadata").alias("_file"),
+    ) for raw in _read_csv(spark, path, multi_line)))
     return number_lines(typed).select(*schemas.MOVIE_ROWS.fieldNames())
 
 
@@ -86,15 +94,14 @@ def scan_ratings_csv(spark: SparkSession, path: str, multi_line: bool = False) -
     ``timestamp`` may be absent. ``received_at`` is the file's modification
     time, when the lines arrived.
     """
-    raw = _read_csv(spark, path, multi_line)
-    typed = raw.select(
+    typed = reduce(DataFrame.unionByName, (raw.select(
         _column(raw, "userId", "bigint").alias("userId"),
         _column(raw, "movieId", "bigint").alias("movieId"),
         _column(raw, "rating", "double").alias("rating"),
         _column(raw, "timestamp", "bigint").alias("timestamp"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        "_metadata",
-    )
+        F.col("_metadata").alias("_file"),
+    ) for raw in _read_csv(spark, path, multi_line)))
     return number_lines(typed).select(*schemas.RATING_ROWS.fieldNames())
 
 

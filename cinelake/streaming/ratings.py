@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DoubleType, LongType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
 
 from cinelake import schemas
 from cinelake.operators import ingest, merge
@@ -56,8 +56,10 @@ class StreamRun:
 
 def _batch_writer(output: str, split: Callable[[DataFrame], dict[str, DataFrame]]):
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # each part reads it
         for part, df in split(batch).items():
             df.write.mode("overwrite").parquet(f"{output}/{part}/batch_id={batch_id}")
+        batch.unpersist()
 
     return write
 
@@ -87,7 +89,7 @@ def read_part(spark: SparkSession, run: StreamRun, part: str, schema) -> DataFra
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], schema.add("batch_id", "long"))
+        return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType())]))
 
 
 # --- appending to the stored ratings ------------------------------------------------------
