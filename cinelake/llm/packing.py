@@ -24,6 +24,8 @@ from cinelake.llm.tokens import encoder
 from cinelake.llm.words import slices
 from cinelake.session import ship_package
 
+#: Text encoded at once.
+TEXT_BYTES = 4 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -99,7 +101,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in batches:
-            for a, b in slices(batch["text"]):
+            for a, b in slices(batch["text"], TEXT_BYTES):
                 ids, ends = encode(batch["text"].slice(a, b - a))
                 sizes = np.diff(ends, prepend=0)
                 n = -(-sizes // capacity)

@@ -25,7 +25,7 @@ from cinelake.llm.tables import LAST_ID, saved, text_key
 from cinelake.llm.words import find_words, runs_hash, slices, split_words
 from cinelake.session import ship_package
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 SHORT = 4
 _FIRST, _SECOND = 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
 PLACES = "doc_id long, key long, start int, n int"
