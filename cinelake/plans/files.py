@@ -374,7 +374,7 @@ GROUP BY s.status
 
 RATING_SESSION_GAPS_SQL = with_ctes(CONFORMED_CTE) + """
 SELECT user_id, session, min("timestamp") AS started, max("timestamp") AS ended, count(*) AS ratings,
-       CAST(arg_min(since, ("timestamp", -coalesce(since, 0))) AS BIGINT) AS gap_seconds
+       CASE WHEN session > 1 THEN max(since) END AS gap_seconds
 FROM (
   SELECT *, CAST(sum(CASE WHEN since IS NULL OR since > 86400 THEN 1 ELSE 0 END)
                  OVER (PARTITION BY user_id ORDER BY "timestamp", rn ROWS UNBOUNDED PRECEDING) AS BIGINT) AS session

@@ -19,6 +19,7 @@ CASES = [
     ("check_constraints", S.check_constraints, S.CHECK_CONSTRAINTS_SQL),
     ("delete_movies_cascade", S.delete_movies_cascade, S.DELETE_MOVIES_CASCADE_SQL),
     ("snapshot_tables", S.snapshot_tables, S.SNAPSHOT_TABLES_SQL),
+    ("unify_genres", S.unify_genres, S.UNIFY_GENRES_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ CASES = [
     ("classify_responses", files.classify_responses, files.CLASSIFY_RESPONSES_SQL),
     ("known_movie_ids", files.known_movie_ids, files.KNOWN_MOVIE_IDS_SQL),
     ("orphan_ratings", files.orphan_ratings, files.ORPHAN_RATINGS_SQL),
+    ("rating_session_gaps", files.rating_session_gaps, files.RATING_SESSION_GAPS_SQL),
     ("monthly_ratings", files.monthly_ratings, files.MONTHLY_RATINGS_SQL),
     ("most_active_users", files.most_active_users, files.MOST_ACTIVE_USERS_SQL),
     ("user_rating_profile", files.user_rating_profile, files.USER_RATING_PROFILE_SQL),
