@@ -277,6 +277,38 @@ def merge_responses(
     )
 
 
+def plain_title(title: F.Column) -> F.Column:
+    """A title in lower case without what follows a parenthesis, with single spaces and its article in front."""
+    plain = F.regexp_replace(F.lower(title), r"(?s)^(.[^(]*)\(.*\z", "$1")
+    plain = F.regexp_replace(T.strip_ws(plain), f"{T.WS}+", " ")
+    return F.regexp_replace(plain, r"(?s)^(.*), (the|a|an)\z", "$2 $1")
+
+
+def match_plain_titles(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The best catalog movie of each request by plain title, with a year that is off by one at most.
+
+    ``requests`` needs ``lookup_key, title, year``; one without a year matches
+    any. The nearest year wins, then the lowest search_rank and imdb_id. The
+    catalog is reduced to its best row per title and year first, and a request
+    asks for three years, so a common title never fans out. Columns:
+    ``lookup_key, imdb_id, matched_title, matched_year, payload``, null
+    without a match.
+    """
+    order = F.struct("search_rank", "imdb_id")
+    hit = F.struct("imdb_id", F.col("title").alias("matched_title"), F.col("year").alias("matched_year"), "payload")
+    movies = catalog.where("type = 'movie'").select(plain_title(F.col("title")).alias("plain"), "year", order.alias("order"), hit.alias("hit"))
+    best = [F.min_by("hit", "order").alias("hit"), F.min("order").alias("order")]
+    asked = requests.select("lookup_key", plain_title(F.col("title")).alias("plain"), F.col("year").alias("wanted"))
+    gaps = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))
+    dated = asked.where("wanted is not null").select("lookup_key", "plain", "wanted", gaps.alias("gap"))
+    dated = dated.withColumn("year", F.col("wanted") + F.col("gap"))
+    near = dated.join(movies.where("year is not null").groupBy("plain", "year").agg(*best), ["plain", "year"])
+    near = near.groupBy("lookup_key").agg(F.min_by("hit", F.struct(F.abs("gap"), "order")).alias("hit"))
+    undated = asked.where("wanted is null").join(movies.groupBy("plain").agg(*best), "plain")
+    hits = near.union(undated.select("lookup_key", "hit"))
+    return requests.select("lookup_key").join(hits, "lookup_key", "left").select("lookup_key", "hit.*")
+
+
 COVERAGE_STATUSES = ["ok", "not_found", "skipped", "blocked", "error", "missing"]
 
 

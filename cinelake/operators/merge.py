@@ -332,6 +332,37 @@ def patch_movies(stored_movies: DataFrame, patches: DataFrame, order: str = "id"
     )
 
 
+def duplicate_movies(movies: DataFrame) -> DataFrame:
+    """Movies with equal title and year (null years are equal) as one, under their lowest id.
+
+    A field that the row with that id lacks takes the first value among the
+    others, by id. Adds ``merged_ids``, the other ids ascending.
+    """
+    first = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("id"))).alias(c) for c in METADATA_COLUMNS]
+    films = movies.groupBy("title", "year").agg(
+        F.min("id").alias("id"), *first, F.min_by("created_at", "id").alias("created_at"), F.collect_set("id").alias("_ids")
+    )
+    return films.select(*MOVIE_COLUMNS, F.array_sort(F.array_remove("_ids", F.col("id"))).alias("merged_ids"))
+
+
+def move_to_kept(links: DataFrame, ratings: DataFrame, films: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Genre links and ratings with each id in ``merged_ids`` replaced by the id that stays.
+
+    Each link is kept once. Of ratings that are then equal in user, movie and
+    timestamp, that of the lowest former movie id stays, then the lowest;
+    ratings without a timestamp all stay.
+    """
+    moves = films.select(F.explode("merged_ids").alias("movie_id"), F.col("id").alias("_kept"))
+    kept = F.coalesce("_kept", "movie_id")
+    links = links.join(moves, "movie_id", "left").select(kept.alias("movie_id"), "genre_id").distinct()
+    moved = ratings.join(moves, "movie_id", "left").select(
+        "user_id", kept.alias("movie_id"), "rating", "timestamp", F.col("movie_id").alias("_former")
+    )
+    keyed = moved.where("timestamp is not null").groupBy("user_id", "movie_id", "timestamp")
+    keyed = keyed.agg(F.min(F.struct("_former", "rating"))["rating"].alias("rating"))
+    return links, keyed.select(*RATING_COLUMNS).union(moved.where("timestamp is null").select(*RATING_COLUMNS))
+
+
 def delete_movies(
     movies: DataFrame, links: DataFrame, ratings: DataFrame, movie_ids: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

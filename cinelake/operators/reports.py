@@ -23,6 +23,13 @@ def movie_rating_sums(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_means(ratings: DataFrame) -> DataFrame:
+    """Per rated movie ``id``: ``num_ratings`` and the unrounded ``avg_rating``."""
+    return ratings.groupBy(F.col("movie_id").alias("id")).agg(
+        F.count("*").alias("num_ratings"), F.avg("rating").alias("avg_rating")
+    )
+
+
 def _avg() -> F.Column:
     return mean(F.col("s"), F.col("rest"), F.col("n"))
 

@@ -33,6 +33,11 @@ class StoredTables:
     movie_genres: DataFrame
     ratings: DataFrame
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> "StoredTables":
+        """The tables before a first load."""
+        return cls(*(spark.createDataFrame([], schema) for schema in schemas.STORED_TABLES.values()))
+
     @classmethod
     def previous(cls, spark: SparkSession, data_dir: str) -> "StoredTables":
         """The tables an earlier load left in ``data_dir``."""
@@ -245,14 +250,21 @@ def restart_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of one full load: lines read, invalid, orphaned, attempted and inserted.
+    """Counts of one full load: lines read, invalid, orphaned, attempted and inserted."""
+    stored = StoredTables.previous(spark, data_dir)
+    return load_counts(spark, stored, read_input(spark, data_dir, "movie_rows"), read_input(spark, data_dir, "rating_rows"))
+
+
+def load_counts(
+    spark: SparkSession, stored: StoredTables, raw_movies: DataFrame, raw_ratings: DataFrame, added: DataFrame | None = None
+) -> DataFrame:
+    """The counts of a load of these lines into ``stored``.
 
     Each file is de-duplicated once and its counts come from one aggregate
-    over flagged lines; only the inserted count needs the keyed merge.
+    over flagged lines; only the inserted count needs the keyed merge, unless
+    the ratings that a load ``added`` are given.
     """
-    stored = StoredTables.previous(spark, data_dir)
-    raw_ratings = read_input(spark, data_dir, "rating_rows")
-    movie_rows = ingest.distinct_lines(read_input(spark, data_dir, "movie_rows"))
+    movie_rows = ingest.distinct_lines(raw_movies)
     rating_rows = ingest.distinct_lines(raw_ratings)
     lines = ingest.movie_lines_with_keys(movie_rows)
     # Unique for the left join below, and written, so that the join is between plain tables.
@@ -271,8 +283,9 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~F.col("_bad") & F.col("_known").isNull()).alias("rating_lines_orphaned"),
         F.count_if(~F.col("_bad") & F.col("_known").isNotNull()).alias("ratings_attempted"),
     )
-    phase = rating_phase(raw_ratings, known, stored.ratings)
-    inserted = phase.added.agg(F.count("*").alias("n"))
+    if added is None:
+        added = rating_phase(raw_ratings, known, stored.ratings).added
+    inserted = added.agg(F.count("*").alias("n"))
     stored_n = stored.ratings.agg(F.count("*").alias("n"))
     totals = (
         inserted.withColumn("_kind", F.lit("inserted"))

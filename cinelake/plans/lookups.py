@@ -11,8 +11,8 @@ from cinelake import schemas
 from cinelake.functions import payload as PL
 from cinelake.functions.text import WS
 from cinelake.operators import ingest, lookups
-from cinelake.plans.sqlparts import MOVIE_LINES_CTE, RESPONSES_CTE, with_ctes
-from cinelake.sources.tables import read_input, write_and_reopen
+from cinelake.plans.sqlparts import MOVIE_LINES_CTE, OUTER_WS_RE, RESPONSES_CTE, status_sql, with_ctes
+from cinelake.sources.tables import read_input, write_and_reopen, write_new
 
 
 def _keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +84,25 @@ def lookup_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return final
 
 
+def rescue_missed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog entries for lookups that still fail after a round, by plain title and a year off by one at most.
+
+    The response table with the answers found is written to a new location.
+    """
+    lines = _keyed_lines(spark, data_dir)
+    catalog = read_input(spark, data_dir, "title_catalog")
+    merged = next_responses(read_input(spark, data_dir, "lookup_cache"), lines, catalog)
+    merged = write_and_reopen(merged, spark, "responses", schemas.RESPONSES)
+    failed = lookups.with_status(merged).where("status != 'ok'").select("lookup_key")
+    requests = lines.select("lookup_key", "title", "year").distinct().join(failed, "lookup_key", "left_semi")
+    found = lookups.match_plain_titles(requests, catalog)
+    found = write_and_reopen(found, spark, "rescued-lookups", found.schema)
+    answers = found.where("payload is not null").select("lookup_key", "payload")
+    retry = tuple(s for s in PL.STATUSES if s != "ok")
+    write_new(lookups.merge_responses(merged, answers, retry), spark, "responses")
+    return found
+
+
 # DuckDB SQL stating what the lookup jobs return (tables as views by name).
 PENDING_CTE = """
 pending AS (
@@ -134,7 +153,7 @@ SELECT lookup_key, CAST(tier AS INTEGER) AS tier, imdb_id, payload FROM matches
 
 NOT_FOUND_SQL = PL.NOT_FOUND_PAYLOAD.replace("'", "''")
 
-MERGE_RESPONSES_SQL = with_ctes(MOVIE_LINES_CTE, RESPONSES_CTE, PENDING_CTE, MATCH_CTE) + f"""
+MERGED_SELECT = f"""
 SELECT coalesce(c.lookup_key, f.lookup_key) AS lookup_key,
        CASE WHEN c.status IN ('ok', 'not_found') THEN c.payload ELSE coalesce(f.payload, c.payload) END AS payload
 FROM responses c FULL OUTER JOIN (
@@ -142,5 +161,32 @@ FROM responses c FULL OUTER JOIN (
 ) f ON f.lookup_key = c.lookup_key
 """
 
+MERGE_RESPONSES_SQL = with_ctes(MOVIE_LINES_CTE, RESPONSES_CTE, PENDING_CTE, MATCH_CTE) + MERGED_SELECT
+
+
+def _plain_sql(title: str) -> str:
+    cut = f"regexp_replace(lower({title}), '(?s)^(.[^(]*)\\(.*$', '\\1')"
+    spaced = f"regexp_replace(regexp_replace({cut}, '{OUTER_WS_RE}', '', 'g'), '{WS}+', ' ', 'g')"
+    return f"regexp_replace({spaced}, '(?s)^(.*), (the|a|an)$', '\\2 \\1')"
+
+
+RESCUE_MISSED_LOOKUPS_SQL = with_ctes(MOVIE_LINES_CTE, RESPONSES_CTE, PENDING_CTE, MATCH_CTE) + f""",
+merged AS ({MERGED_SELECT}),
+failed AS (
+  SELECT DISTINCT k.lookup_key, {_plain_sql('k.title')} AS plain, k.year
+  FROM keyed_lines k JOIN merged m ON m.lookup_key = k.lookup_key WHERE {status_sql('m.payload')} <> 'ok'
+),
+films AS (SELECT *, {_plain_sql('title')} AS plain FROM title_catalog WHERE type = 'movie'),
+best AS (
+  SELECT f.lookup_key, c.imdb_id, c.title, c.year, c.payload
+  FROM failed f JOIN films c ON c.plain = f.plain AND (f.year IS NULL OR abs(c.year - f.year) <= 1)
+  QUALIFY row_number() OVER (
+    PARTITION BY f.lookup_key ORDER BY CASE WHEN f.year IS NULL THEN 0 ELSE abs(c.year - f.year) END, c.search_rank, c.imdb_id
+  ) = 1
+)
+SELECT f.lookup_key, b.imdb_id, b.title AS matched_title, b.year AS matched_year, b.payload
+FROM failed f LEFT JOIN best b ON b.lookup_key = f.lookup_key
+"""
+
 # A static catalog answers the same way every round, so the fixed point is one merge.
 LOOKUP_RETRY_ROUNDS_SQL = MERGE_RESPONSES_SQL

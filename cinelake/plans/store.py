@@ -68,6 +68,27 @@ def delete_movies_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge stored movies that are one film under several ids; see ``merge.duplicate_movies``.
+
+    Writes movies, links and ratings to new locations and returns each movie
+    with the ids merged into it, its number of genres, and the number and mean
+    of its ratings.
+    """
+    films = merge.duplicate_movies(read_input(spark, data_dir, "movies_prev"))
+    films = write_and_reopen(films, spark, "merged-movies", films.schema)
+    write_new(films.drop("merged_ids"), spark, "movies")
+    links, ratings = merge.move_to_kept(
+        read_input(spark, data_dir, "movie_genres_prev"), read_input(spark, data_dir, "ratings_prev"), films
+    )
+    links = write_and_reopen(links, spark, "movie_genres", schemas.MOVIE_GENRES)
+    ratings = write_and_reopen(ratings, spark, "ratings", schemas.RATINGS)
+    genres = links.groupBy(F.col("movie_id").alias("id")).agg(F.count("*").alias("genres"))
+    result = films.join(genres, "id", "left").join(R.rating_means(ratings), "id", "left")
+    zero = {c: F.coalesce(c, F.lit(0)) for c in ("genres", "num_ratings")}
+    return result.withColumns(zero).select(*films.columns, "genres", "num_ratings", "avg_rating")
+
+
 def unify_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join stored genres whose names differ only in case or outer white space.
 
@@ -218,6 +239,29 @@ SNAPSHOT_TABLES_SQL = "\nUNION ALL ".join(
     for name, src in STORED
 )
 
+MERGE_DUPLICATE_MOVIES_SQL = """
+WITH same AS (SELECT *, min(id) OVER (PARTITION BY title, year) AS kept FROM movies_prev),
+films AS (
+  SELECT kept, any_value(title) AS title, any_value(year) AS year, """ + ", ".join(
+    f"arg_min({c}, id) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in schemas.METADATA_COLUMNS
+) + """, arg_min(created_at, id) AS created_at,
+         coalesce(list(id ORDER BY id) FILTER (WHERE id <> kept), []) AS merged_ids
+  FROM same GROUP BY kept
+),
+links AS (
+  SELECT s.kept, count(DISTINCT l.genre_id) AS n FROM movie_genres_prev l JOIN same s ON s.id = l.movie_id GROUP BY s.kept
+),
+moved AS (
+  SELECT s.kept, r.rating,
+         row_number() OVER (PARTITION BY r.user_id, s.kept, r."timestamp" ORDER BY r.movie_id, r.rating) AS nth, r."timestamp"
+  FROM ratings_prev r JOIN same s ON s.id = r.movie_id
+),
+means AS (SELECT kept, count(*) AS n, avg(rating) AS mean FROM moved WHERE nth = 1 OR "timestamp" IS NULL GROUP BY kept)
+SELECT f.kept AS id, f.title, f.year, """ + ", ".join(f"f.{c}" for c in schemas.METADATA_COLUMNS) + """, f.created_at, f.merged_ids,
+       coalesce(l.n, 0) AS genres, coalesce(m.n, 0) AS num_ratings, m.mean AS avg_rating
+FROM films f LEFT JOIN links l ON l.kept = f.kept LEFT JOIN means m ON m.kept = f.kept
+"""
+
 UNIFY_GENRES_SQL = f"""
 WITH same AS (
   SELECT id, min(id) OVER (PARTITION BY lower(regexp_replace(name, '{OUTER_WS_RE}', '', 'g'))) AS kept_id FROM genres_prev

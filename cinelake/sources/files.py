@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,32 +46,23 @@ def _column(df: DataFrame, name: str, dtype: str) -> Column:
 def number_lines(df: DataFrame) -> DataFrame:
     """Add ``line_no``: 1, 2, ... in file order (by file path, then position).
 
-    The rows are range-partitioned by their position and materialised with
-    ``checkpoint()``; each partition's row count then gives its offset, and
-    a row's number is its partition offset plus its place in the partition.
-    The numbering step itself sees only one row per partition.
+    A task reads a file's split from its start to its end, so a line's place in
+    the split is its distance from the split's first line, and only the splits
+    have to be put in order. The lines are written once, not sorted or dealt
+    anew, and keep their ids from then on.
     """
     checkpoint_root(df.sparkSession)
-    position = F.struct(
-        F.col("_file.file_path").alias("f"),
-        F.col("_file.file_block_start").alias("b"),
-        F.monotonically_increasing_id().alias("m"),
-    )
-    ordered = (
-        df.withColumn("_pos", position)
-        .orderBy("_pos")
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .drop("_pos")
-        .checkpoint()
-    )
-    per_part = ordered.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_mid").alias("_base"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = ordered.join(F.broadcast(offsets.select("_part", "_base", "_offset")), "_part")
-    return numbered.withColumn("line_no", F.col("_offset") + F.col("_mid") - F.col("_base") + 1).drop(
-        "_part", "_mid", "_base", "_offset"
-    )
+    lines = df.select(
+        "*",
+        F.col("_file.file_path").alias("_path"),
+        F.col("_file.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    ).checkpoint()
+    splits = lines.groupBy("_path", "_block").agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
+    before = Window.orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1
+    numbered = lines.join(splits.select("_path", "_block", shift.alias("_shift")), ["_path", "_block"])
+    return numbered.withColumn("line_no", F.col("_id") + F.col("_shift")).drop("_path", "_block", "_id", "_shift")
 
 
 def scan_movies_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -126,6 +118,17 @@ def scan_responses_json(spark: SparkSession, path: str, one_object: bool = False
         return spark.createDataFrame([], schemas.RESPONSES)
 
 
+def scan_response_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read saved responses kept as lines of ``{lookup key: response}``. Missing files give an empty table."""
+    try:
+        lines = spark.read.text(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schemas.RESPONSES)
+    return lines.select(F.explode(F.from_json("value", "map<string,string>")).alias("lookup_key", "payload"))
+
+
 def write_responses_json(responses: DataFrame, path: str) -> None:
     """Write responses as JSON Lines to a new location."""
     responses.select("lookup_key", "payload").write.mode("errorifexists").json(path)

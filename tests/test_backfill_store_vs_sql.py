@@ -7,6 +7,7 @@ import os
 import pytest
 
 from cinelake.plans import backfill as B
+from cinelake.plans import lookups as L
 from cinelake.plans import store as S
 from compare import assert_same
 
@@ -19,6 +20,8 @@ CASES = [
     ("check_constraints", S.check_constraints, S.CHECK_CONSTRAINTS_SQL),
     ("delete_movies_cascade", S.delete_movies_cascade, S.DELETE_MOVIES_CASCADE_SQL),
     ("snapshot_tables", S.snapshot_tables, S.SNAPSHOT_TABLES_SQL),
+    ("merge_duplicate_movies", S.merge_duplicate_movies, S.MERGE_DUPLICATE_MOVIES_SQL),
+    ("rescue_missed_lookups", L.rescue_missed_lookups, L.RESCUE_MISSED_LOOKUPS_SQL),
     ("unify_genres", S.unify_genres, S.UNIFY_GENRES_SQL),
 ]
 
