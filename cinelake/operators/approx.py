@@ -1,19 +1,16 @@
 """Approximate statistics over the rating lines, for dashboards over data too
-large to count exactly at every refresh. Each uses a mergeable sketch that
-Spark combines map-side, so memory per task stays fixed however skewed the
-movies are.
+large to count exactly at every refresh. Each uses counts or a mergeable
+sketch that Spark combines map-side, however skewed the movies are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # HyperLogLog++ relative standard deviation for distinct raters: 2.5 standard
 # deviations stay inside a 5% error, with a quarter of the registers of 1%.
 DISTINCT_RSD = 0.02
-# Quantile sketch accuracy: rank error at most 1/accuracy of the lines.
-QUANTILE_ACCURACY = 1000
 
 
 def approx_distinct_raters(lines: DataFrame) -> DataFrame:
@@ -25,17 +22,20 @@ def approx_distinct_raters(lines: DataFrame) -> DataFrame:
 
 
 def approx_rating_quantiles(ratings: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
-    """Per genre: lines and approximate median and 90th percentile rating.
+    """Per genre: lines, and the median and 90th percentile rating.
 
-    Each rating counts once in every genre linked to its movie.
+    Each rating counts once in every genre linked to its movie. Ratings are
+    counted per movie and value first. Only these counts meet the genres, and
+    running sums over them give the percentiles without an error.
     """
     links = movie_genres.select("movie_id", "genre_id").distinct()
     named = links.join(genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre")), "genre_id")
-    rows = ratings.select("movie_id", "rating").join(named, "movie_id")
-    q = F.percentile_approx("rating", [0.5, 0.9], QUANTILE_ACCURACY)
-    return rows.groupBy("genre").agg(F.count("*").alias("lines"), q.alias("q")).select(
-        "genre", "lines", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
-    )
+    counts = ratings.groupBy("movie_id", "rating").agg(F.count("*").alias("n"))
+    values = counts.join(named, "movie_id").groupBy("genre", "rating").agg(F.sum("n").alias("n"))
+    genre = Window.partitionBy("genre")
+    values = values.withColumns({"upto": F.sum("n").over(genre.orderBy("rating")), "total": F.sum("n").over(genre)})
+    quantile = lambda share: F.min(F.when(F.col("upto") >= F.col("total") * share, F.col("rating")))
+    return values.groupBy("genre").agg(F.sum("n").alias("lines"), quantile(0.5).alias("p50"), quantile(0.9).alias("p90"))
 
 
 def approx_top_movies(lines: DataFrame, k: int = 20) -> DataFrame:

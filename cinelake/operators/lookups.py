@@ -163,66 +163,46 @@ GRAM_MAX = 4
 def search_titles(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Tier-2 answers: movie rows whose title contains every request token.
 
-    Candidates come from an equi-join on one character gram: the rarest in
-    the catalog among all grams (up to ``GRAM_MAX`` characters) of the
-    request's tokens. Any title containing every token contains that gram,
-    so no answer is lost, and a rare gram keeps the candidate list short;
-    containment of every token is then checked exactly. A request without
-    tokens matches every movie row of its year.
+    Candidates come from an equi-join on one character gram (up to
+    ``GRAM_MAX`` characters) and, where the request has a year, that year: the
+    gram of the request's tokens that is rarest among those titles. Any title
+    containing every token contains that gram, so no answer is lost;
+    containment of every token is then checked exactly. A request that is one
+    gram itself takes that gram's best row and needs no candidates. A request
+    without tokens matches every movie row of its year. Payloads are fetched
+    for the winners only.
     """
+    rank = F.struct("search_rank", "imdb_id").alias("rank")
     movies = catalog.filter(F.col("type") == "movie").withColumn("ltitle", F.lower("title"))
-    req = requests.withColumn("tokens", _tokens(F.col("title")))
-
-    # Requests with no token: the best movie row of the year, or overall when
-    # the request has no year (keyed by a year no catalog row can have).
-    no_year = F.lit(-(2**31)).cast("int")
-    empty = req.filter(F.size("tokens") == 0).withColumn(
-        "year_key", F.when(_year_is_set(F.col("year")), F.col("year")).otherwise(no_year)
-    )
-    best_year = _best(movies.filter(F.col("year").isNotNull()).withColumn("year_key", F.col("year")), ["year_key"])
-    best_all = _best(movies.withColumn("year_key", no_year), ["year_key"])
-    empty_hits = empty.join(best_year.unionByName(best_all), ["year_key"]).select("lookup_key", "hit")
-
-    # Grams of every catalog movie title, up to GRAM_MAX characters.
-    gram_rows = None
-    for size in range(1, GRAM_MAX + 1):
-        g = movies.select(
-            "imdb_id", F.lit(size).alias("gsize"), F.explode(F.array_distinct(_grams(F.col("ltitle"), size))).alias("gram")
-        ).filter(F.length("gram") == size)
-        gram_rows = g if gram_rows is None else gram_rows.unionByName(g)
-    gram_freq = gram_rows.groupBy("gsize", "gram").agg(F.count("*").alias("freq"))
-
-    # Pick, per request, the rarest gram among its tokens' grams; a token
-    # shorter than GRAM_MAX is a gram of its own length.
-    keyed = req.filter(F.size("tokens") > 0)
-    token_rows = keyed.select("lookup_key", F.explode("tokens").alias("token")).withColumn(
-        "gsize", F.least(F.length("token"), F.lit(GRAM_MAX))
-    )
-    req_grams = token_rows.select(
-        "lookup_key", "gsize",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.length("token") - F.col("gsize") + F.lit(1)),
-                lambda i: F.substring(F.col("token"), i, F.col("gsize")),
-            )
-        ).alias("gram"),
-    ).distinct()
-    chosen = (
-        req_grams.join(gram_freq, ["gsize", "gram"], "left")
-        .withColumn("freq", F.coalesce("freq", F.lit(0)))
-        .groupBy("lookup_key")
-        .agg(F.min_by(F.struct("gsize", "gram"), F.struct("freq", "gsize", "gram")).alias("pick"))
-        .select("lookup_key", F.col("pick.gsize").alias("gsize"), F.col("pick.gram").alias("gram"))
+    req = requests.withColumn("tokens", _tokens(F.col("title"))).withColumn("dated", F.coalesce(_year_is_set(F.col("year")), F.lit(False)))
+    grams = F.array_distinct(F.concat(*(_grams(F.col("ltitle"), size) for size in range(1, GRAM_MAX + 1))))
+    # The gram "" is in every title.
+    gram_rows = movies.select("imdb_id", "year", rank, F.explode(F.array_union(F.array(F.lit("")), grams)).alias("gram"))
+
+    wanted = F.flatten(F.transform("tokens", lambda t: _grams(t, GRAM_MAX)))
+    asked = req.select(
+        "lookup_key", "year", "dated", F.explode(F.when(F.size("tokens") > 0, F.array_distinct(wanted)).otherwise(F.array(F.lit("")))).alias("gram"),
+        (F.size("tokens") == 0).alias("empty"), ((F.size("tokens") == 1) & (F.length(F.get("tokens", F.lit(0))) <= GRAM_MAX)).alias("single"),
     )
-    candidates = (
-        chosen.join(gram_rows, ["gsize", "gram"])
-        .join(keyed.select("lookup_key", "tokens", F.col("year").alias("req_year")), "lookup_key")
-        .join(movies.select("imdb_id", "ltitle", "year", "search_rank", "payload"), "imdb_id")
-        .filter(~_year_is_set(F.col("req_year")) | (F.col("year") == F.col("req_year")))
-        .filter(F.forall("tokens", lambda t: F.col("ltitle").contains(t)))
-    )
-    token_hits = _best(candidates, ["lookup_key"]).select("lookup_key", "hit")
-    return token_hits.unionByName(empty_hits)
+
+    def winners(dated: bool) -> DataFrame:
+        keys = ["gram", "year"] if dated else ["gram"]
+        own = asked.filter(F.col("dated") == dated)
+        known = gram_rows.groupBy(*keys).agg(F.count("*").alias("freq"), F.min("rank").alias("best"))
+        pick = F.min_by(F.struct(*keys, "best", (F.col("empty") | F.col("single")).alias("whole")), F.struct(F.coalesce("freq", F.lit(0)), "gram"))
+        chosen = own.join(known, keys, "left").groupBy("lookup_key").agg(pick.alias("pick")).select("lookup_key", "pick.*")
+        at_once = chosen.filter(F.col("whole") & F.col("best").isNotNull()).select("lookup_key", F.col("best").alias("rank"))
+        candidates = (
+            chosen.filter(~F.col("whole")).select("lookup_key", *keys)
+            .join(gram_rows.select("imdb_id", *keys), keys)
+            .join(req.select("lookup_key", "tokens"), "lookup_key")
+            .join(movies.select("imdb_id", "ltitle", rank), "imdb_id")
+            .filter(F.forall("tokens", lambda t: F.col("ltitle").contains(t)))
+        )
+        return at_once.unionByName(candidates.groupBy("lookup_key").agg(F.min("rank").alias("rank")))
+
+    found = winners(True).unionByName(winners(False)).select("lookup_key", F.col("rank.imdb_id").alias("imdb_id"))
+    return found.join(movies.select("imdb_id", "payload"), "imdb_id").select("lookup_key", F.struct("imdb_id", "payload").alias("hit"))
 
 
 def match_catalog(requests: DataFrame, catalog: DataFrame, search: bool = True) -> DataFrame:

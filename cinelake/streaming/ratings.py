@@ -12,18 +12,21 @@ file was cut into micro-batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
 
 from cinelake import schemas
 from cinelake.operators import ingest, merge
 from cinelake.plans.sqlparts import CONFORMED_CTE, with_ctes
-from cinelake.session import new_location
+from cinelake.session import new_location, ship_package
 
 
 def rating_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -150,14 +153,42 @@ def stream_ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- running aggregates -------------------------------------------------------------------
 
 
+#: Line numbers that share one entry of state, at a bit each.
+LINES_EACH = 1 << 13
+NO_TIME = -(2**63)
+UNSEEN_COLUMNS = ["line_no", "user_id", "movie_id", "rating", "timestamp", "received_at"]
+
+
+def _unseen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Lines of one range of numbers that did not come before."""
+    seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)).astype(bool) if state.exists else np.zeros(LINES_EACH, bool)
+    for frame in frames:
+        place = frame["line_no"].to_numpy() % LINES_EACH
+        new = ~seen[place] & ~frame["line_no"].duplicated().to_numpy()
+        seen[place] = True
+        yield frame.loc[new, UNSEEN_COLUMNS]
+    state.update((np.packbits(seen).tobytes(),))
+
+
 def distinct_valid_lines(lines: DataFrame) -> DataFrame:
-    """Valid lines of the stream, each line number once however often it is re-sent.
+    """Valid lines of the stream, each line number once however often and late it is re-sent.
 
-    The de-duplication state holds one entry per line number, kept on disk
-    by the RocksDB state store that ``build_session`` selects.
+    The state is one bit for each line number, kept by ranges of numbers.
     """
-    good, _ = ingest.ingest_rating_rows(lines)
-    return good.dropDuplicates(["line_no"])
+    ship_package(lines.sparkSession)
+    # Times travel as whole numbers, which pandas keeps exact.
+    rows = lines.where(ingest.rating_line_problem().isNull()).select(
+        "line_no", F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), "rating",
+        F.coalesce("timestamp", F.lit(NO_TIME)).alias("timestamp"),
+        F.coalesce(F.unix_micros("received_at"), F.lit(NO_TIME)).alias("received_at"),
+        F.floor(F.col("line_no") / LINES_EACH).alias("lines"),
+    )
+    unseen = rows.groupBy("lines").applyInPandasWithState(
+        _unseen, "line_no long, user_id long, movie_id long, rating double, timestamp long, received_at long",
+        "seen binary", "append", GroupStateTimeout.NoTimeout,
+    )
+    known = {c: F.when(F.col(c) != NO_TIME, F.col(c)) for c in ("timestamp", "received_at")}
+    return unseen.withColumns(known).withColumn("received_at", F.timestamp_micros("received_at"))
 
 
 MOVIE_STATS_SCHEMA = schemas.struct_of(
