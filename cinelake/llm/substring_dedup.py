@@ -9,6 +9,10 @@ where all windows with equal words must arrive. Sorting a bucket's windows by
 128 bits of hash tells which are equal. Windows that repeat within a task's
 slice of documents are settled there and don't travel, so a passage that very
 many documents share reaches its bucket once for each slice.
+
+A first pass counts windows by minimiser. It tells how many buckets keep each
+one small, and which minimisers are so common that a window had better use
+another one.
 """
 
 from __future__ import annotations
@@ -27,6 +31,9 @@ from cinelake.session import ship_package
 
 SLICE_BYTES = 8 << 20
 SHORT = 4
+#: Minimisers are counted by the last bits of their hash.
+BINS = 1 << 16
+COMMON = 4
 _FIRST, _SECOND = 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
 PLACES = "doc_id long, key long, start int, n int"
 
@@ -44,24 +51,21 @@ def _whole(row: np.ndarray, window: int) -> np.ndarray:
     return row[: len(row) - window + 1] == row[window - 1 :]
 
 
-def _repeated(words: np.ndarray, at: np.ndarray, doc: np.ndarray, key: np.ndarray, start: np.ndarray, window: int) -> np.ndarray:
-    """Which of the windows that begin at words ``at`` also begin earlier, by doc and start, among them."""
-    again = np.zeros(len(at), bool)
-    if not len(at):
-        return again
-    first = runs_hash(words, window, _FIRST)[at]
+def _repeated(first: np.ndarray, second: np.ndarray, doc: np.ndarray, key: np.ndarray, row: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which windows also begin earlier, by doc and start. first and second: their hashes; row: their places in doc and key."""
+    again = np.zeros(len(first), bool)
     order = np.argsort(first)
     same = first[order][1:] == first[order][:-1]
     if not same.any():
         return again
     # Only hashes that occur more than once need the second hash and the places.
     chosen = order[np.append(same, False) | np.append(False, same)]
-    second = runs_hash(words, window, _SECOND)[at[chosen]]
-    chosen = chosen[np.lexsort((key[chosen], start[chosen], doc[chosen], second, first[chosen]))]
-    second = runs_hash(words, window, _SECOND)[at[chosen]]
-    new = np.append(True, (first[chosen][1:] != first[chosen][:-1]) | (second[1:] != second[:-1]))
-    head = chosen[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    again[chosen] = (doc[chosen] != doc[head]) | (start[chosen] != start[head])
+    docs, starts = doc[row[chosen]], start[chosen]
+    order = np.lexsort((key[row[chosen]], starts, docs, second[chosen], first[chosen]))
+    chosen, docs, starts = chosen[order], docs[order], starts[order]
+    new = np.append(True, (first[chosen][1:] != first[chosen][:-1]) | (second[chosen][1:] != second[chosen][:-1]))
+    head = np.flatnonzero(new)[np.cumsum(new) - 1]
+    again[chosen] = (docs != docs[head]) | (starts != starts[head])
     return again
 
 
@@ -76,6 +80,34 @@ def _runs(doc: np.ndarray, key: np.ndarray, start: np.ndarray) -> pa.RecordBatch
     return pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(key[at]), pa.array(start[at].astype(np.int32)), pa.array(n.astype(np.int32))], ["doc_id", "key", "start", "n"])
 
 
+def _minimisers(words: np.ndarray, window: int, common: np.ndarray) -> np.ndarray:
+    """The least hash of the short sequences in each window, where those in ``common`` bins come last."""
+    short = runs_hash(words, min(SHORT, window), _FIRST) & np.uint64((1 << 63) - 1)
+    short |= common[short % np.uint64(BINS)].astype(np.uint64) << np.uint64(63)
+    return _slide_min(short, window - min(SHORT, window) + 1)
+
+
+def count_minimisers(docs: DataFrame, window: int) -> np.ndarray:
+    """How many windows of all documents have their minimiser in each bin."""
+    ship_package(docs.sparkSession)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, none = np.zeros(BINS, np.int64), np.zeros(BINS, bool)
+        for batch in batches:
+            for a, b in slices(batch["text"]):
+                words = find_words(batch["text"].slice(a, b - a))
+                if len(words.start) >= window:
+                    least = _minimisers(words.hash, window, none)[_whole(words.row, window)]
+                    counts += np.bincount((least % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+        bins = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(bins), pa.array(counts[bins])], ["bin", "n"])
+
+    found = docs.select("text").mapInArrow(scan, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()  # BINS rows at most
+    counts = np.zeros(BINS, np.int64)
+    counts[found["bin"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
 def _pack(arrays: list[np.ndarray]) -> bytes:
     return zstandard.compress(b"".join(np.int64(x.nbytes).tobytes() + x.tobytes() for x in arrays), 1)
 
@@ -89,9 +121,11 @@ def _unpack(packed: bytes, types: list[str]) -> list[np.ndarray]:
     return out
 
 
-def repeated_windows(docs: DataFrame, window: int, buckets: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, window: int, bucket_windows: int) -> DataFrame:
     """doc_id, key, start and n: the n windows from word ``start`` on occur earlier too. docs: doc_id, key, text."""
-    ship_package(docs.sparkSession)
+    counts = count_minimisers(docs, window)
+    buckets = int(counts.sum()) // bucket_windows + 1
+    common = counts > COMMON * counts.mean()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,11 +137,11 @@ def repeated_windows(docs: DataFrame, window: int, buckets: int) -> DataFrame:
                 at = np.flatnonzero(_whole(words.row, window))
                 row = words.row[at]
                 start = at - np.searchsorted(words.row, row)
-                again = _repeated(words.hash, at, doc[row], key[row], start, window)
+                again = _repeated(*_hashes(words.hash, at), doc, key, row, start)
                 if again.any():
                     runs = _runs(doc[row[again]], key[row[again]], start[again])
-                    yield _row(-1 - a % buckets, _pack([c.to_numpy() for c in runs.columns]))
-                least = _slide_min(runs_hash(words.hash, SHORT, _FIRST), window - SHORT + 1)
+                    yield _row(-1 - int(doc[0]) % buckets, _pack([c.to_numpy() for c in runs.columns]))
+                least = _minimisers(words.hash, window, common)
                 at, row, start = at[~again], row[~again], start[~again]
                 if not len(at):
                     continue
@@ -126,6 +160,9 @@ def repeated_windows(docs: DataFrame, window: int, buckets: int) -> DataFrame:
                     text = words.text[np.repeat(opens[i:j] - np.cumsum(size) + size, size) + np.arange(size.sum())]
                     yield _row(bucket[i], _pack([doc[row[head[i:j]]], key[row[head[i:j]]], start[head[i:j]].astype(np.int32), size.astype(np.int32), text]))
 
+    def _hashes(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return runs_hash(words, window, _FIRST)[at], runs_hash(words, window, _SECOND)[at]
+
     def _row(bucket: int, packed: bytes) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([int(bucket)], pa.int32()), pa.array([packed], pa.binary())], ["bucket", "packed"])
 
@@ -133,21 +170,27 @@ def repeated_windows(docs: DataFrame, window: int, buckets: int) -> DataFrame:
         if group["bucket"][0].as_py() < 0:  # settled already
             parts = [_unpack(x.as_buffer(), ["<i8", "<i8", "<i4", "<i4"]) for x in group["packed"]]
             return pa.table([np.concatenate(x) for x in zip(*parts)], ["doc_id", "key", "start", "n"])
-        parts = [_unpack(x.as_buffer(), ["<i8", "<i8", "<i4", "<i4", "u1"]) for x in group["packed"]]
-        doc, key, first, size, text = (np.concatenate(x) for x in zip(*parts))
-        del parts
-        words = split_words(text, np.append(0, np.cumsum(size, dtype=np.int64)))
-        at = np.flatnonzero(_whole(words.row, window))
-        row = words.row[at]
-        start = at - np.searchsorted(words.row, row) + first[row]
-        again = _repeated(words.hash, at, doc[row], key[row], start, window)
+        packed, texts, windows, n = group["packed"].combine_chunks(), [], [], 0
+        for a, b in slices(packed):
+            parts = [_unpack(x.as_buffer(), ["<i8", "<i8", "<i4", "<i4", "u1"]) for x in packed.slice(a, b - a)]
+            doc, key, first, size, text = (np.concatenate(x) for x in zip(*parts))
+            words = split_words(text, np.append(0, np.cumsum(size, dtype=np.int64)))
+            at = np.flatnonzero(_whole(words.row, window))
+            row = words.row[at]
+            start = at - np.searchsorted(words.row, row) + first[row]
+            texts.append((doc, key))
+            windows.append((*_hashes(words.hash, at), (row + n).astype(np.int32), start.astype(np.int32)))
+            n += len(doc)
+        doc, key = (np.concatenate(x) for x in zip(*texts))
+        first, second, row, start = (np.concatenate(x) for x in zip(*windows))
+        again = _repeated(first, second, doc, key, row, start)
         return pa.Table.from_batches([_runs(doc[row[again]], key[row[again]], start[again])])
 
     packed = docs.mapInArrow(scan, "bucket int, packed binary")
     return packed.groupBy("bucket").applyInArrow(count, PLACES)
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 20, buckets: int | None = None) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, window: int = 20, bucket_windows: int = 1_000_000) -> DataFrame:
     """Each document without the words that an earlier window of equal words covers.
 
     Words are what ASCII white space parts. Windows are judged on the texts as
@@ -157,13 +200,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, buckets: int | Non
     count as starting alike, so that none of them loses words to another's
     window at the same place. Other columns are ignored.
 
-    buckets: parts that the windows are compared in, one at a time in a task;
-    by default four for each shuffle partition.
+    bucket_windows: how many windows are compared at once, on average; a task
+    takes about 60 bytes for each.
     """
-    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long"), text_key().alias("key"), F.col("text").cast("string"))
     ordered = rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)))
-    places = repeated_windows(ordered, window, buckets).groupBy("doc_id", "key")
+    places = repeated_windows(ordered, window, bucket_windows).groupBy("doc_id", "key")
     places = saved(places.agg(F.collect_list(F.struct("start", "n")).alias("places")), "repeated-windows")
     marks = places.select(F.col("doc_id").alias("marked_id"), F.col("key").alias("marked_key"), "places")
     same = (F.coalesce(rows["doc_id"], F.lit(LAST_ID)) == marks["marked_id"]) & (rows["key"] == marks["marked_key"])

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+#: Words hashed at once, which bounds the memory that long texts take.
+WORDS_AT_ONCE = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 
 BYTES = np.arange(256)
@@ -90,9 +92,14 @@ def split_words(text: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACE
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     if not len(start):
         return Words(text, start, end, start, start.astype(np.uint64))
-    terms = (text.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(text))
-    terms[~inside] = 0
-    sums = np.add.reduceat(terms, start) * powers(inverse(_BASE), len(text))[start]
+    sums = np.empty(len(start), np.uint64)
+    for i in range(0, len(start), WORDS_AT_ONCE):
+        part = slice(i, i + WORDS_AT_ONCE)
+        low, high = start[part][0], end[part][-1]
+        at = start[part] - low
+        terms = (text[low:high].astype(np.uint64) + np.uint64(1)) * powers(_BASE, high - low)
+        terms[~inside[low:high]] = 0
+        sums[part] = np.add.reduceat(terms, at) * powers(inverse(_BASE), high - low)[at]
     return Words(text, start, end, np.searchsorted(bounds, start, "right") - 1, mixed(sums))
 
 

@@ -132,7 +132,7 @@ def test_repeated_passages_equal_brute_force(docs, rows):
             if first[tuple(found[k : k + 20])] < (order(i), k):
                 gone.update(range(k, k + 20))
         want[i, len(found), len(gone), b" ".join(w for k, w in enumerate(found) if k not in gone).decode()] += 1
-    got = substring_dedup.drop_repeated_passages(docs, buckets=7).collect()
+    got = substring_dedup.drop_repeated_passages(docs, bucket_windows=500).collect()
     assert Counter(map(tuple, got)) == want and sum(r["n_removed"] for r in got) > 1000
 
 
