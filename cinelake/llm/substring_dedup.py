@@ -109,7 +109,7 @@ def count_minimisers(docs: DataFrame, window: int) -> np.ndarray:
 
 
 def _pack(arrays: list[np.ndarray]) -> bytes:
-    return zstandard.compress(b"".join(np.int64(x.nbytes).tobytes() + x.tobytes() for x in arrays), 1)
+    return zstandard.compress(b"".join(np.int64(x.nbytes).tobytes() + x.tobytes() for x in arrays), 3)
 
 
 def _unpack(packed: bytes, types: list[str]) -> list[np.ndarray]:
