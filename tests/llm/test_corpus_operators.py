@@ -271,12 +271,38 @@ def test_target_like_documents_score_higher(spark):
     rng = random.Random(9)
     table = corpus(spark, [(i, " ".join(rng.choices([f"{'ab'[i % 2]}{k}" for k in range(60)] + ["the", "of"], k=40)), "s") for i in range(400)] + [(900, None, "s"), (901, "", "s")])
     wanted = spark.createDataFrame([(i,) for i in range(0, 200, 2)], "doc_id long")
-    got = lm_scoring.cross_entropy_difference(table, wanted, slots=1 << 14).toPandas().set_index("doc_id")["score"]
+    got = lm_scoring.cross_entropy_difference(table, wanted).toPandas().set_index("doc_id")["score"]
     fresh = got[(got.index >= 200) & (got.index < 400)]
     assert fresh[fresh.index % 2 == 0].min() > fresh[fresh.index % 2 == 1].max()
     assert got[900] == got[901] == 0
 
 
+def test_scores_follow_from_exact_counts_of_words_and_pairs(spark, docs, rows):
+    good = {i for i, _, _ in rows if i is not None and i % 3 == 0}
+    found = [(i, re.findall(r"[a-z0-9\x80-\U0010ffff]+", "".join(c.lower() if c < "\x80" else c for c in t or ""))) for i, t, _ in rows]
+    models = [(Counter(), Counter()), (Counter(), Counter())]
+    for i, text in found:
+        models[i in good][0].update(text)
+        models[i in good][1].update(zip(text, text[1:]))
+    vocabulary = len(models[0][0] | models[1][0])
+
+    def loss(i, text, m):
+        own = (Counter(text), Counter(zip(text, text[1:]))) if (i in good) == m else (Counter(), Counter())
+        size, total = models[m][0].total() - own[0].total(), 0
+        for before, word in zip([None, *text], text):
+            chance = (models[m][0][word] - own[0][word] + 1) / (size + vocabulary)
+            n = models[m][0][before] - own[0][before]
+            if n:
+                chance = 0.6 * min(1, (models[m][1][before, word] - own[1][before, word]) / n) + 0.4 * chance
+            total -= np.log(chance)
+        return total / max(1, len(text))
+
+    want = Counter((i, len(text), round(loss(i, text, 1), 6), round(loss(i, text, 0), 6)) for i, text in found)
+    wanted = spark.createDataFrame([(i,) for i in [*good, 0, None, 7777]], "doc_id long")
+    got = lm_scoring.cross_entropy_difference(docs, wanted, bucket_bytes=20_000).collect()
+    assert Counter((r["doc_id"], r["n_words"], round(r["target_loss"], 6), round(r["background_loss"], 6)) for r in got) == want
+
+
 def test_fingerprints_and_search_within_a_radius(spark, docs):
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     prints = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprints(texts, ["doc_id"]).collect()}
@@ -306,7 +332,7 @@ def test_empty_tables(spark, tokenizer):
         packing.pack(none, tokenizer),
         token_files.read_token_files(spark, path),
         toxicity.classify(none, toxicity.fit(none, labels)),
-        lm_scoring.cross_entropy_difference(none, labels, slots=1 << 14),
+        lm_scoring.cross_entropy_difference(none, labels),
         fingerprints.fingerprints(none, ["doc_id"]),
     ]
     assert [x.count() for x in results] == [0] * len(results)
