@@ -9,6 +9,8 @@ too. All work on texts is done by column expressions.
 from __future__ import annotations
 
 import math
+import random
+import string
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +24,29 @@ BASE = (
     (r"[0-9a-f]{24,}", 0, 24),
 )
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
-#: Words, also joined ones: letters in lower case behind at most one capital.
-ORDINARY = r"^([A-Z]?[a-z]+[-_/=+]*)+$"
+#: Words of letters that stand alone, in lower case behind at most one capital.
+WORD = r"(?<![A-Za-z0-9+/_=-])[A-Z]?[a-z]++(?![A-Za-z0-9+/_=-])"
+#: What random keys are written in: base62, base64 and its form for URLs, base32, hex, and small letters or capitals with digits.
+ALPHABETS = (
+    string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits + "+/",
+    string.ascii_letters + string.digits + "-_",
+    string.ascii_uppercase + "234567",
+    string.digits + "abcdef",
+    string.digits + "ABCDEF",
+    string.ascii_lowercase + string.digits,
+    string.ascii_uppercase + string.digits,
+)
+#: Parts of common identifiers, for texts that have few words in these letters.
+NAMES = """access account action address array base batch buffer build cache call check class client close code column config
+connection content context control count create current data date default delete description device document domain
+element enable entry error event example field file filter first format function global group handler header height
+host image index info input instance internal item key language last length level library line link list local
+location login manager max member message method min mode model module name network next node number object option
+order output package page parameter parent password path pattern permission position previous process project
+property public query range read record reference register request resource response result return root row sample
+schema script search section select server service session set size source start state status string style system
+table target task template test text time title token total type update url user value version view width window write""".split()
 CODES = 128
 FOUND = "array<struct<start:int,kind:int,end:int,value:string>>"
 
@@ -62,22 +85,37 @@ def _scanned(docs: DataFrame) -> DataFrame:
     return rows.withColumn("_tokens", apart)
 
 
-def labelled_tokens(docs: DataFrame, most: int = 20_000) -> DataFrame:
+def random_strings(each: int = 400, length: int = 40, seed: int = 1) -> list[str]:
+    """As many strings in each alphabet."""
+    rng = random.Random(seed)
+    return ["".join(rng.choices(alphabet, k=length)) for alphabet in ALPHABETS for _ in range(each)]
+
+
+def ordinary_strings(seed: int = 1) -> list[str]:
+    """Numbers, dates, versions and ruled lines, which are long tokens too."""
+    rng = random.Random(seed)
+    dates = [f"{rng.randint(1900, 2099)}{sep}{rng.randint(1, 12):02}{sep}{rng.randint(1, 28):02}" for sep in "-/_" for _ in range(300)]
+    numbers = [str(rng.randrange(10 ** rng.randint(2, 20))) for _ in range(600)]
+    named = [f"{rng.choice(NAMES)}{sep}{rng.randrange(1000)}{sep}{rng.choice(NAMES)}" for sep in ("", "-", "_", "/") for _ in range(300)]
+    return [*dates, *numbers, *named, *(c * 400 for c in "-_=+/"), *(c * 40 for c in string.ascii_letters + string.digits)]
+
+
+def labelled_tokens(docs: DataFrame) -> DataFrame:
     """Samples to train on: token, and secret (true or false).
 
-    Values of the known kinds are secrets; long tokens made of words are not.
-    At most ``most`` different tokens of each sort are taken, in the order of a hash.
+    Secrets are random strings in each alphabet that keys are written in.
+    Ordinary are all different words of the texts and common names, joined in
+    the ways of identifiers, and numbers, dates and ruled lines.
     """
-    tokens = _scanned(docs.select("text")).select(
-        F.explode(
-            F.concat(
-                F.transform("_base", lambda x: F.struct(x["value"].alias("token"), F.lit(True).alias("secret"))),
-                F.transform(F.filter("_tokens", lambda x: x["value"].rlike(ORDINARY)), lambda x: F.struct(x["value"].alias("token"), F.lit(False).alias("secret"))),
-            )
-        ).alias("x")
-    ).select("x.*").distinct()
-    order = F.xxhash64("token")
-    return tokens.where("secret").orderBy(order).limit(most).union(tokens.where("not secret").orderBy(order).limit(most))
+    def made(tokens: list[str]) -> DataFrame:
+        return docs.sparkSession.range(1).select(F.explode(F.split(F.lit(" ".join(tokens)), " ")).alias("token"))
+
+    words = docs.select(F.explode(F.regexp_extract_all(F.col("text").cast("string"), F.lit(WORD), F.lit(0))).alias("token"))
+    word = F.lower("token")
+    joined = [F.concat_ws(sep, word, word) for sep in "_-/"] + [F.concat(F.initcap(word), F.initcap(word)), F.concat_ws("_", F.upper(word), F.upper(word))]
+    identifiers = words.union(made(NAMES)).select(word.alias("token")).distinct().select(F.explode(F.array(*joined)).alias("token"))
+    ordinary = identifiers.union(made(ordinary_strings()))
+    return made(random_strings()).withColumn("secret", F.lit(True)).union(ordinary.withColumn("secret", F.lit(False)))
 
 
 def train(samples: DataFrame, smoothing: float = 5.0) -> list[float] | None:
@@ -125,7 +163,7 @@ def with_secrets(docs: DataFrame, samples: DataFrame | None = None, least_ratio:
 
     Spans are structs with start, kind (a number, see KINDS), end (exclusive) and value, counted in
     code points and sorted by start, then kind. A null text counts as empty.
-    samples: labelled tokens to train on; by default they come from ``docs``.
+    samples: labelled tokens to train on; by default those of labelled_tokens.
     """
     model = train(labelled_tokens(docs) if samples is None else samples)
     rows = _scanned(docs)
@@ -133,8 +171,8 @@ def with_secrets(docs: DataFrame, samples: DataFrame | None = None, least_ratio:
         return rows.withColumn("_spans", F.col("_base")).drop("_tokens")
     # One constant; an array of 16,384 expressions would burden the planner.
     table = F.split(F.lit(" ".join(f"{x:.4f}" for x in model)), " ").cast("array<double>")
-    random = F.filter("_tokens", lambda t: _ratio(t["value"], table) >= least_ratio)
-    return rows.withColumn("_spans", F.array_sort(F.concat("_base", random))).drop("_tokens")
+    found = F.filter("_tokens", lambda t: _ratio(t["value"], table) >= least_ratio)
+    return rows.withColumn("_spans", F.array_sort(F.concat("_base", found))).drop("_tokens")
 
 
 def written(spans: str) -> Column:

@@ -173,6 +173,20 @@ def test_secrets_are_found_added_and_redacted(spark):
     assert clean[4]["text"] is None and clean[1]["text"] == texts[1] and clean[0]["_text"] == "own"
 
 
+def test_random_keys_of_each_alphabet_are_found_without_samples(spark):
+    # All keys below are made up for this test.
+    rng = random.Random(11)
+    small, capitals, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = [small + capitals + digits, small + capitals + digits + "+/", small + capitals + digits + "-_", small + digits, capitals + digits, digits + "ABCDEF"]
+    keys = [(i, f"use {''.join(rng.choices(a, k=40))} here", str(n)) for i, (n, a) in enumerate((n, a) for n, a in enumerate(alphabets) for _ in range(100))]
+    ordinary = ["user_name_total_count_first", "InternalConnectionManagerFactory", "-" * 60, "=" * 30, "articles/2024/05/17/weather-report", "MAX_CONNECTION_POOL_SIZE", "12345678901234567890123", "2024-01-02_2024-02-03"]
+    table = corpus(spark, keys + [(1000 + i, f"see {x} there", "s") for i, x in enumerate(ordinary)])
+    got = {r["doc_id"]: r["spans"] for r in secrets.find_secrets(table).collect()}
+    found = Counter(source for i, _, source in keys if got[i] == "random:4:44")
+    assert min(found[str(n)] for n in range(len(alphabets))) >= 97
+    assert [got[1000 + i] for i in range(len(ordinary))] == [""] * len(ordinary)
+
+
 def test_mix_follows_weights_and_repeats_exactly(spark):
     rng = random.Random(1)
     table = corpus(spark, [(i, words(rng, 20), "big" if i % 4 else "small") for i in range(4000)] + [(9000, "x", None)])
