@@ -9,7 +9,7 @@ score is too high is calibrated for each language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,6 +28,8 @@ FILTERS = 8
 PREFIX_BYTES = 5
 PAD = max(WIDTHS) - 1
 DEFAULT_THRESHOLD = 0.7
+#: Thresholds to choose from.
+STEPS = np.round(np.arange(0.3, 0.96, 0.05), 2)
 
 
 @dataclass
@@ -142,24 +144,36 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, steps_at_least: int = 1500
     return model
 
 
-def calibrate(scores: np.ndarray, toxic: np.ndarray, langs: np.ndarray) -> dict[str, float]:
-    """For each language the threshold that judges fewest documents wrongly, where leaving the default by 0.25 must save one."""
-    steps = np.round(np.arange(0.3, 0.96, 0.05), 2)
-    found = {}
-    for lang in set(langs):
-        own = langs == lang
-        wrong = [((scores[own] >= t) != toxic[own]).sum() for t in steps]
-        found[lang] = float(steps[np.argmin(np.array(wrong) + 4 * np.abs(steps - DEFAULT_THRESHOLD))])
-    return found
+def calibrate(counts: Iterable[tuple[str, int, bool, int, int]]) -> dict[str, float]:
+    """For each language the threshold that judges fewest documents wrongly, where leaving the default by 0.25 must save one.
+
+    counts: language, label, whether the model was fitted to these documents,
+    how many of STEPS their score reaches, and their number. Fitted ones only
+    tell how common a label is: the others are weighted to be as common.
+    """
+    every, fresh = np.zeros(2), np.zeros(2)
+    found: dict[str, np.ndarray] = {}
+    for lang, label, fitted, reached, n in counts:
+        every[label] += n
+        if not fitted:
+            fresh[label] += n
+            found.setdefault(lang, np.zeros((2, len(STEPS) + 1)))[label, reached] += n
+    weights = every / np.maximum(fresh, 1) * fresh.sum() / max(1, every.sum())
+    thresholds = {}
+    for lang, (clean, toxic) in found.items():
+        wrong = weights[0] * (clean.sum() - np.cumsum(clean)[:-1]) + weights[1] * np.cumsum(toxic)[:-1]
+        thresholds[lang] = float(STEPS[np.argmin(wrong + 4 * np.abs(STEPS - DEFAULT_THRESHOLD))])
+    return thresholds
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> Model:
     """Train on labelled documents and calibrate a threshold for each language.
 
     labels: doc_id and toxic (0 or 1; null rows are skipped). At most
-    ``max_rows`` of them are used, chosen by a hash of doc_id, half of them
-    toxic where there are enough; a fifth of these calibrates. Without labels
-    of both kinds every text gets the same score.
+    ``max_rows`` of them are sampled, chosen by a hash of doc_id, half of them
+    toxic where there are enough, and the model is fitted to four fifths of
+    these. All other labelled documents calibrate. Without labels of both kinds
+    every text gets the same score.
     """
     ship_package(docs.sparkSession)
     known = labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").cast("long").alias("labelled_id"), F.col("toxic").cast("int").alias("label"))
@@ -172,17 +186,23 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> Model:
                 part = batch.slice(a, b - a)
                 ids, begins = slots(part["text"])
                 packed = pa.array([x.tobytes() for x in np.split(ids, begins[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["label"], part["lang"], packed], ["doc_id", "label", "lang", "ids"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["label"], packed], ["doc_id", "label", "ids"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
-    rows = rows.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "label", "lang", "text")
-    table = rows.mapInArrow(scan, "doc_id long, label int, lang string, ids binary").toArrow().sort_by("doc_id")
+    documents = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
+    rows = documents.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "label", "text")
+    table = rows.mapInArrow(scan, "doc_id long, label int, ids binary").toArrow().sort_by("doc_id")
     texts = [np.frombuffer(x.as_buffer(), np.int32).reshape(-1, 2) for x in table["ids"]]
-    toxic, langs = table["label"].to_numpy().astype(int), np.array(table["lang"].to_pylist(), object)
+    toxic = table["label"].to_numpy().astype(int)
     held = np.arange(len(texts)) % 5 == 4
     model = train([x for x, h in zip(texts, held) if not h], toxic[~held])
-    scores = np.array([score(model, texts[i], np.zeros(1, int))[0] for i in np.flatnonzero(held)])
-    model.thresholds = calibrate(scores, toxic[held], langs[held])
+    fitted = docs.sparkSession.createDataFrame([(x,) for x in set(table["doc_id"].filter(pa.array(~held)).to_pylist())], "fitted_id long")
+    # Scores are joined, not texts, which would have to be shuffled.
+    scored = classify(documents, model, drop=("text",))
+    reached = sum((F.col("score") >= float(t)).cast("int") for t in STEPS)
+    scored = scored.select("doc_id", "lang", reached.alias("reached")).join(known, F.col("doc_id") == F.col("labelled_id"))
+    scored = scored.join(F.broadcast(fitted), F.col("doc_id") == F.col("fitted_id"), "left")
+    counts = scored.groupBy("lang", "label", F.col("fitted_id").isNotNull().alias("fitted"), "reached").count()
+    model.thresholds = calibrate(map(tuple, counts.collect()))
     return model
 
 

@@ -281,6 +281,15 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity.classify(table, model, keep_toxic=False).count() == (~got["toxic"]).sum()
 
 
+def test_toxicity_threshold_follows_all_labels_not_the_balanced_sample(spark):
+    # The texts are made up for this test: all toxic ones have the word, but most that have it are clean.
+    data = [(i, f"some {'grumble' if i % 20 == 0 or i % 5 == 1 else 'plain'} words", "s") for i in range(4000)]
+    table = corpus(spark, data)
+    labels = spark.createDataFrame([(i, int(i % 20 == 0)) for i in range(4000)], "doc_id long, toxic int")
+    got = toxicity.classify(table, toxicity.fit(table, labels, max_rows=400)).toPandas()
+    assert (got["toxic"] != (got["doc_id"] % 20 == 0)).mean() < 0.1
+
+
 def test_target_like_documents_score_higher(spark):
     rng = random.Random(9)
     table = corpus(spark, [(i, " ".join(rng.choices([f"{'ab'[i % 2]}{k}" for k in range(60)] + ["the", "of"], k=40)), "s") for i in range(400)] + [(900, None, "s"), (901, "", "s")])
