@@ -25,8 +25,8 @@ _LANES = (1 << 32) + 1
 
 
 def word_weight(word: Column) -> Column:
-    """0 to 15, by the word's length."""
-    return F.least(F.greatest(F.length(word) - 2, F.lit(0)), F.lit(15)).cast("long")
+    """1 to 15, by the word's length; 0 for an empty one."""
+    return F.when(F.length(word) > 0, F.least(F.greatest(F.length(word) - 2, F.lit(1)), F.lit(15))).otherwise(0).cast("long")
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:

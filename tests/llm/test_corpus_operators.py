@@ -339,6 +339,12 @@ def test_fingerprints_and_search_within_a_radius(spark, docs):
     assert got == Counter((x, y) for x in signed for y in signed if ((x ^ y) & (1 << 64) - 1).bit_count() <= 3)
 
 
+def test_texts_of_short_words_have_fingerprints_of_their_own(spark):
+    table = spark.createDataFrame([(0, "1 2 3 10"), (1, "a b c d"), (2, " ")], "doc_id long, text string")
+    got = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprints(table, ["doc_id"]).collect()}
+    assert got[2] == 0 and len(set(got.values())) == 3
+
+
 def test_empty_tables(spark, tokenizer):
     none = corpus(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
