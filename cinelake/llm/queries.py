@@ -1,7 +1,7 @@
 """The corpus operators over the tables of a data folder.
 
 Each function takes a session and the folder that holds ``documents.parquet``,
-``labels.parquet`` and ``embeddings.parquet``, and covers the whole table.
+the other tables that the function names, and covers them whole.
 """
 
 from __future__ import annotations
@@ -12,16 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm import (
+    alignment,
     embedding_dedup,
     lm_scoring,
     mixing,
     packing,
+    ranked_search,
     secrets,
     simhash_dedup,
     substring_dedup,
     token_files,
     toxicity,
+    url_rules,
 )
+from cinelake.llm.tables import saved
 from cinelake.session import new_location
 
 
@@ -29,9 +33,9 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names, by default the byte-level one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out() -> Column:
@@ -94,3 +98,31 @@ def documents_like_good_ones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's cross-entropy difference between documents labelled as good and all others."""
     good = read(spark, data_dir, "labels").where("quality = 1")
     return lm_scoring.cross_entropy_difference(read(spark, data_dir, "documents"), good)
+
+
+#: Sections of sites by language that are wanted or not, and a top-level domain that is wanted but for these.
+URL_RULES = """SELECT * FROM VALUES
+    ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+    ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+    AS rules(host, path, verdict)"""
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's words best, to find passages that leaked into the corpus."""
+    path = new_location(spark, "search-index")
+    ranked_search.write_index(read(spark, data_dir, "documents"), path)
+    # Rows that share an item_id, or lack one, are items of their own.
+    items = saved(read(spark, data_dir, "benchmark").select(F.monotonically_increasing_id().alias("query"), "item_id", "text"), "items")
+    hits = ranked_search.search(spark, path, items.select("query", "text"), k=20)
+    return hits.join(items.select("query", "item_id"), "query").select("item_id", "rank", "doc_id", "score")
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed by the rules for sites and their sections."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, spark.sql(URL_RULES)).drop("url")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document."""
+    return alignment.align_tokens(read(spark, data_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
