@@ -5,6 +5,7 @@
 
 Without ``--output`` the first rows are printed; with it the result is
 written as Parquet to that new location (an existing location is an error).
+Jobs that follow each other on one store run by ``python -m cinelake.plans.runs``.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import backfill, files, load, lookups, models, refresh, reports, store
+from cinelake.plans import backfill, files, load, lookups, models, refresh, reports, runs, script, store
 from cinelake.session import build_session
 from cinelake.streaming import ratings as streams
 
@@ -23,7 +24,7 @@ from cinelake.streaming import ratings as streams
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that takes a session and a data folder, by name."""
     jobs: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (files, lookups, load, backfill, refresh, store, reports, models, streams):
+    for module in (files, lookups, load, backfill, refresh, runs, script, store, reports, models, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

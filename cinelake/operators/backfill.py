@@ -7,7 +7,9 @@ skipped or blocked, else the catalog's title match, else nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions import payload as P
@@ -86,25 +88,11 @@ def candidate_patches(answers: DataFrame) -> DataFrame:
     )
 
 
-def backfill_outcomes(patches: DataFrame, stored_movies: DataFrame) -> DataFrame:
-    """Per candidate: enriched, skipped or collision_only (see ``backfill_audit``)."""
-    p = patches.select("id", "order", *[F.when(merge.supplied(c), F.col(c)).alias(c) for c in METADATA_COLUMNS])
-    claims = p.filter(F.col("imdb_id").isNotNull()).select(F.col("id").alias("movie_id"), "imdb_id", F.col("order").alias("_order"))
-    decided = merge.grant_claims_in_order(claims, stored_movies, "_order").select(
-        F.col("movie_id").alias("id"), "granted"
-    )
-    other = [c for c in METADATA_COLUMNS if c != "imdb_id"]
-    has_other = F.lit(False)
-    for c in other:
-        has_other = has_other | F.col(c).isNotNull()
-    j = p.join(decided, "id", "left")
-    imdb_ok = F.col("imdb_id").isNotNull() & F.coalesce(F.col("granted"), F.lit(False))
-    outcome = (
-        F.when(has_other | imdb_ok, F.lit("enriched"))
-        .when(F.col("imdb_id").isNotNull(), F.lit("collision_only"))
-        .otherwise(F.lit("skipped"))
-    )
-    return j.select("id", outcome.alias("outcome"))
+def backfill_outcomes(settled: DataFrame) -> DataFrame:
+    """Per settled patch (``merge.settle_patches``): enriched, skipped or collision_only (see ``backfill_audit``)."""
+    writes = reduce(Column.__or__, (F.col(c).isNotNull() for c in METADATA_COLUMNS))
+    outcome = F.when(writes, F.lit("enriched")).when(F.col("refused"), F.lit("collision_only")).otherwise(F.lit("skipped"))
+    return settled.select("id", outcome.alias("outcome"))
 
 
 def backfill_audit(outcomes: DataFrame) -> DataFrame:
@@ -133,8 +121,8 @@ def backfill(
     # the outcomes and the new responses: materialise their answers once.
     checkpoint_root(movies.sparkSession)
     answers = candidate_answers(candidates, responses, catalog).checkpoint()
-    patches = candidate_patches(answers)
-    movies_next = merge.patch_movies(movies, patches, order="order")
+    settled = merge.settle_patches(movies, candidate_patches(answers), order="order").checkpoint()
+    movies_next = merge.apply_patches(movies, settled)
     fresh = answers.filter(F.col("from_catalog")).select("lookup_key", "payload").distinct()
     responses_next = lookups.merge_responses(responses, fresh)
-    return movies_next, responses_next, backfill_outcomes(patches, movies)
+    return movies_next, responses_next, backfill_outcomes(settled)

@@ -8,15 +8,14 @@ caller's step (see ``cinelake.sources.tables.write_new``).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cinelake.schemas import METADATA_COLUMNS, MOVIE_COLUMNS, RATING_COLUMNS
-from cinelake.session import checkpoint_root, ship_package
+from cinelake.session import checkpoint_root
 
 #: The time of what was stored before a batch: before every claim.
 STORED = -(2**63)
@@ -89,19 +88,60 @@ def _with_leave(events: DataFrame) -> DataFrame:
     return moves.withColumn("leave", leave).select("movie_id", "imdb_id", "at", "leave")
 
 
-def _settle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Grant claims sorted by id and time: each one that finds its id free or its own."""
-    current = holder = until = None
-    for frame in frames:
-        granted = []
-        for imdb_id, movie, at, leave in zip(frame["imdb_id"], frame["movie_id"], frame["at"], frame["leave"]):
-            if imdb_id != current:
-                current, holder, until = imdb_id, None, None
-            free = holder is None or holder == movie or (until is not None and until < at)
-            granted.append(free)
-            if free:
-                holder, until = movie, None if pd.isna(leave) else leave
-        yield pd.DataFrame({"at": frame["at"], "granted": granted})[frame["at"] > STORED]
+def _next_claims(events: DataFrame) -> DataFrame:
+    """For each claim whose movie leaves the id again, the first claim of that id after it left: imdb_id, at, next.
+
+    Claims and times of leaving are sorted into ranges, which cut through the
+    claims of an id where it has many. Within a range the next claim is looked
+    up by a window; behind its last one lies the first of a later range.
+    """
+    claim = F.struct("imdb_id", "place")
+    rows = (
+        events.select("imdb_id", F.col("at").alias("place"), F.lit(None).cast("long").alias("at"))
+        .unionByName(events.where("leave is not null").select("imdb_id", F.col("leave").alias("place"), "at"))
+        .repartitionByRange("imdb_id", "place")
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint()
+    )
+    heads = rows.groupBy("part").agg(F.min(F.when(F.col("at").isNull(), claim)).alias("head"))
+    later = Window.orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)  # a row for each range
+    heads = heads.select("part", F.last("head", ignorenulls=True).over(later).alias("beyond"))
+    backwards = Window.partitionBy("part").orderBy(F.desc("imdb_id"), F.desc("place"))
+    within = F.last(F.when(F.col("at").isNull(), claim), ignorenulls=True).over(backwards)
+    found = rows.withColumn("within", within).where("at is not null").join(heads, "part")
+    found = found.select("imdb_id", "at", F.coalesce("within", "beyond").alias("found"))
+    return found.where("found.imdb_id = imdb_id").select("imdb_id", "at", F.col("found.place").alias("next"))
+
+
+def _takes(events: DataFrame) -> DataFrame:
+    """The claims by which an id changes hands: imdb_id and at.
+
+    The first claim takes the id, and whoever claims it first after its holder
+    left takes it next. These steps are followed by pointer doubling: each round
+    doubles the reach of all pointers and the number of takes known, so a chain
+    of a million takes needs twenty rounds of joins.
+    """
+    steps = _next_claims(events).checkpoint()
+    takes = events.groupBy("imdb_id").agg(F.min("at").alias("at"))
+    while not steps.isEmpty():
+        reached = takes.join(steps, ["imdb_id", "at"]).select("imdb_id", F.col("next").alias("at"))
+        takes = takes.unionByName(reached).checkpoint()
+        further = steps.select("imdb_id", F.col("at").alias("next"), F.col("next").alias("further"))
+        steps = steps.join(further, ["imdb_id", "next"]).select("imdb_id", "at", F.col("further").alias("next")).checkpoint()
+    return takes
+
+
+def _settle(events: DataFrame) -> DataFrame:
+    """at and granted of each claim, given when its movie would leave the id.
+
+    Besides the takes themselves, those claims are granted that the holder
+    makes again before it leaves.
+    """
+    takes = _takes(events).withColumn("takes", F.lit(True))
+    own = Window.partitionBy("imdb_id", "movie_id").orderBy("at")  # one movie's claims of one id
+    held = F.last(F.when(F.col("takes"), F.struct(F.coalesce("leave", F.lit(2**63 - 1)).alias("until"))), ignorenulls=True).over(own)
+    judged = events.join(takes, ["imdb_id", "at"], "left").withColumn("held", held)
+    return judged.where(F.col("at") > STORED).select("at", F.coalesce(F.col("at") < F.col("held.until"), F.lit(False)).alias("granted"))
 
 
 def _movable_ids(claims: DataFrame, stored_movies: DataFrame) -> DataFrame:
@@ -127,31 +167,31 @@ def grant_claims_in_order(claims: DataFrame, stored_movies: DataFrame, order: st
     movie that takes a new id gives up its old one, which the next claim may
     then take. Only ids of movies seen with two ids can change hands, so
     claims of other ids are settled by ``grant_claims`` directly. For the
-    rest, one pass over each id's claims in order grants them, given when each
-    movie would leave the id by the current decisions; passes repeat until
-    decisions stay the same, at most once per link of the longest chain of
-    give-ups (usually one or two). A pass takes time in proportion to the
-    claims and holds one row at a time, however many share an id. ``claims``
-    needs ``movie_id``, a non-null ``imdb_id`` and a unique ``order``.
+    rest, a pass follows each id from holder to holder, given when each movie
+    would leave the id by the current decisions; passes repeat until decisions
+    stay the same, at most once per link of the longest chain of give-ups
+    (usually one or two). No task holds all claims of an id. ``claims`` needs
+    ``movie_id``, a non-null ``imdb_id`` and a unique ``order``.
     """
     spark = claims.sparkSession
     checkpoint_root(spark)
-    ship_package(spark)
     claims = claims.checkpoint()
     movable = _movable_ids(claims, stored_movies).checkpoint()
     fixed = grant_claims(claims.join(movable, "imdb_id", "left_anti"), stored_movies, order)
     if movable.isEmpty():
         return fixed
-    moving = claims.join(movable, "imdb_id", "left_semi").withColumn("at", F.col(order).cast("long"))
+    moving = claims.join(movable, "imdb_id", "left_semi")
+    if moving.schema[order].dataType == LongType():
+        moving = moving.withColumn("at", F.col(order))
+    else:  # number the claims: ids rise from partition to partition, and within each
+        ranges = moving.repartitionByRange(order).sortWithinPartitions(order)
+        moving = ranges.withColumn("at", F.monotonically_increasing_id()).checkpoint()
     decided = grant_claims(moving, stored_movies, "at").checkpoint()
-    held = stored_movies.join(movable, "imdb_id", "left_semi").select(
-        F.col("id").alias("movie_id"), "imdb_id", F.lit(STORED).alias("at"), F.lit(True).alias("granted")
-    )
+    held = stored_movies.join(movable, "imdb_id", "left_semi").groupBy("imdb_id").agg(F.min("id").alias("movie_id"))
+    held = held.select("movie_id", "imdb_id", F.lit(STORED).alias("at"), F.lit(True).alias("granted"))
     while True:
-        events = _with_leave(decided.select("movie_id", "imdb_id", "at", "granted").unionByName(held))
-        sorted_events = events.repartition("imdb_id").sortWithinPartitions("imdb_id", "at")
-        passed = sorted_events.mapInPandas(_settle, "at long, granted boolean")
-        judged = decided.withColumnRenamed("granted", "_old").join(passed, "at").checkpoint()
+        events = _with_leave(decided.select("movie_id", "imdb_id", "at", "granted").unionByName(held)).checkpoint()
+        judged = decided.withColumnRenamed("granted", "_old").join(_settle(events), "at").checkpoint()
         decided = judged.drop("_old")
         if judged.where("granted != _old").isEmpty():
             return fixed.unionByName(decided.select(*fixed.columns))
@@ -303,35 +343,43 @@ def supplied(col: str) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
-def patch_movies(stored_movies: DataFrame, patches: DataFrame, order: str = "id", in_order: bool = True) -> DataFrame:
-    """Update-only patch: supplied fields overwrite, the others stay.
+def settle_patches(stored_movies: DataFrame, patches: DataFrame, order: str = "id", in_order: bool = True) -> DataFrame:
+    """What each patch may write: id, the supplied metadata (else null) and ``refused``.
 
     ``patches`` needs ``id``, the ``order`` column and the metadata columns;
-    at most one patch per id. A supplied ``imdb_id`` is written unless
+    at most one patch per id. An ``imdb_id`` is refused, and null here, where
     another movie holds it, with patches applied one at a time in ``order``
     (``grant_claims_in_order``), or judged against the store before the batch
-    (``grant_claims``) when ``in_order`` is false. Title, year and created_at
-    never change and no row is added.
+    (``grant_claims``) when ``in_order`` is false.
     """
     p = patches.select(
         "id", F.col(order).alias("_order"), *[F.when(supplied(c), F.col(c)).alias(c) for c in METADATA_COLUMNS]
     )
     claims = p.filter(F.col("imdb_id").isNotNull()).select(F.col("id").alias("movie_id"), "imdb_id", "_order")
     decided = (grant_claims_in_order if in_order else grant_claims)(claims, stored_movies, "_order")
-    refused = decided.filter(~F.col("granted")).select(F.col("movie_id").alias("id"), F.lit(True).alias("_refused"))
-    p = (
-        p.join(refused, "id", "left")
-        .withColumn("imdb_id", F.when(F.col("_refused").isNull(), F.col("imdb_id")))
-        .drop("_refused", "_order")
-    )
+    refused = decided.filter(~F.col("granted")).select(F.col("movie_id").alias("id"), F.lit(True).alias("refused"))
+    p = p.drop("_order").join(refused, "id", "left").withColumn("refused", F.coalesce("refused", F.lit(False)))
+    return p.withColumn("imdb_id", F.when(~F.col("refused"), F.col("imdb_id")))
+
+
+def apply_patches(stored_movies: DataFrame, settled: DataFrame) -> DataFrame:
+    """Stored movies with the fields of ``settle_patches`` written over theirs, where there are any."""
     s = stored_movies.alias("s")
-    joined = s.join(p.alias("p"), "id", "left")
+    joined = s.join(settled.alias("p"), "id", "left")
     cols = {c: F.coalesce(F.col(f"p.{c}"), F.col(f"s.{c}")) for c in METADATA_COLUMNS}
     return joined.select(
         *[(cols[c] if c in cols else F.col(f"s.{c}") if c != "id" else F.col("id")).alias(c) for c in MOVIE_COLUMNS]
     )
 
 
+def patch_movies(stored_movies: DataFrame, patches: DataFrame, order: str = "id", in_order: bool = True) -> DataFrame:
+    """Update-only patch: supplied fields overwrite, the others stay; see ``settle_patches``.
+
+    Title, year and created_at never change and no row is added.
+    """
+    return apply_patches(stored_movies, settle_patches(stored_movies, patches, order, in_order))
+
+
 def duplicate_movies(movies: DataFrame) -> DataFrame:
     """Movies with equal title and year (null years are equal) as one, under their lowest id.
 

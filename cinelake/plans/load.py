@@ -124,14 +124,14 @@ class LoadResult:
     responses: str
 
 
-def write_movie_phase(spark: SparkSession, phase: MoviePhase, responses: DataFrame) -> LoadResult:
-    """Write the movie phase's tables, its quarantine and the responses it used."""
+def write_movie_phase(spark: SparkSession, phase: MoviePhase, responses: DataFrame, folder: str | None = None) -> LoadResult:
+    """Write the movie phase's tables, its quarantine and the responses it used; the tables under ``folder`` if given."""
     result = LoadResult(
-        movies=write_new(phase.movies, spark, "movies"),
-        genres=write_new(phase.genres, spark, "genres"),
-        movie_genres=write_new(phase.movie_genres, spark, "movie_genres"),
+        movies=write_new(phase.movies, spark, "movies", folder),
+        genres=write_new(phase.genres, spark, "genres", folder),
+        movie_genres=write_new(phase.movie_genres, spark, "movie_genres", folder),
         ratings_added=None,
-        responses=write_new(responses, spark, "responses"),
+        responses=write_new(responses, spark, "responses", folder),
     )
     skipped = write_and_reopen(phase.quarantine, spark, "quarantine-movie-lines", phase.quarantine.schema)
     write_new(skipped.groupBy("reason").count(), spark, "skipped-movie-lines")
@@ -154,12 +154,13 @@ def run_load(
     limit: int | None = None,
     null_safe: bool = False,
     loaded_at: datetime | None = None,
+    folder: str | None = None,
 ) -> LoadResult:
-    """A full (or, with ``limit``, partial) load from raw lines into new table locations.
+    """A full (or, with ``limit``, partial) load from raw lines into new table locations, under ``folder`` if given.
 
     With a ``catalog``, lookups still pending are first answered from it and
-    merged into the responses, as a live run would; without one only the
-    saved responses are used. The movie phase is written before the rating
+    merged into the responses, as a live run would, and how many were open,
+    answered and missed is written; without one only the saved responses are used. The movie phase is written before the rating
     phase starts, so a stopped run can be resumed by calling this again on
     the tables it wrote. Returns the written locations.
     """
@@ -167,13 +168,17 @@ def run_load(
     if catalog is not None:
         rows = ingest.first_n_movies(movie_rows, limit) if limit else movie_rows
         pending = lookups.pending_lookups(ingest.movie_lines_with_keys(rows), responses)
-        fresh = lookups.fresh_responses(lookups.match_catalog(pending, catalog))
+        matches = lookups.match_catalog(pending, catalog)
+        matches = write_and_reopen(matches, spark, "catalog-answers", matches.schema)
+        answered = F.count_if(F.col("tier") > 0)
+        write_new(matches.agg(F.count("*").alias("open"), answered.alias("answered"), (F.count("*") - answered).alias("missed")), spark, "lookup-counts")
+        fresh = lookups.fresh_responses(matches)
         responses = write_and_reopen(lookups.merge_responses(responses, fresh), spark, "responses", schemas.RESPONSES)
     phase = movie_phase(movie_rows, responses, stored, limit, loaded_at)
-    result = write_movie_phase(spark, phase, responses)
+    result = write_movie_phase(spark, phase, responses, folder)
     rp = rating_phase(rating_rows, known_ids(stored.movies, phase.lines), stored.ratings, null_safe)
     write_rejected(spark, rp)
-    result.ratings_added = write_new(rp.added, spark, "ratings-added")
+    result.ratings_added = write_new(rp.added, spark, "ratings-added", folder)
     return result
 
 

@@ -43,6 +43,22 @@ def load_raw_files(spark: SparkSession, data_dir: str, n: int | None = None) ->
     return movie_overview(load.reopen(spark, written, before.ratings))
 
 
+def load_with_lookups(spark: SparkSession, data_dir: str, catalog: bool = True) -> DataFrame:
+    """Load the files after looking up in the catalog what has no usable saved response yet.
+
+    Writes the stored tables, the responses with the new answers, unusable
+    lines with a reason, and the counts of lookups and of dropped rating lines.
+    Returns every stored movie with its genres and ratings. Without
+    ``catalog`` only saved responses are used.
+    """
+    before = load.StoredTables.previous(spark, data_dir)
+    written = load.run_load(
+        spark, before, *(read_input(spark, data_dir, t) for t in ("movie_rows", "rating_rows", "lookup_cache")),
+        read_input(spark, data_dir, "title_catalog") if catalog else None,
+    )
+    return movie_overview(load.reopen(spark, written, before.ratings))
+
+
 def full_refresh(spark: SparkSession, data_dir: str, batch: int = BATCH) -> DataFrame:
     """Load the files into the stored tables, backfill ``batch`` movies, and report on the result.
 

@@ -68,9 +68,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
-def new_location(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the work folder; nothing has been written there yet."""
-    return f"{checkpoint_root(spark)}/cinelake/{name}-{uuid.uuid4().hex}"
+def new_location(spark: SparkSession, name: str, folder: str | None = None) -> str:
+    """A fresh folder under ``folder``, by default the work folder; nothing has been written there yet."""
+    return f"{folder or checkpoint_root(spark) + '/cinelake'}/{name}-{uuid.uuid4().hex}"
 
 
 _SHIPPED: set[str] = set()

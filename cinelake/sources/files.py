@@ -9,7 +9,9 @@ several lines of an id or key wins.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,16 +25,14 @@ def _read_csv(spark: SparkSession, path: str, multi_line: bool) -> list[DataFram
     """One table for each layout: files whose headers are alike are read together.
 
     Spark takes the columns' order from one file, so files that order them
-    differently must not share a read. Only each file's first line is fetched.
+    differently must not share a read. Of each file only the header is fetched.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value"
-    )
-    first = lines.where("block = 0").groupBy("file").agg(F.first("value").alias("header"))
-    layouts: dict[str, list[str]] = {}
-    for row in first.collect():
-        layouts.setdefault(row["header"], []).append(row["file"])
     reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line).option("mode", "PERMISSIVE")
+    # Spark lists files as encoded addresses, but takes paths as patterns.
+    names = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(x)) for x in sorted(spark.read.text(path).inputFiles())]
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for name in names:
+        layouts.setdefault(tuple(reader.csv(name).columns), []).append(name)
     return [reader.csv(files) for files in layouts.values()] or [reader.csv(path)]
 
 

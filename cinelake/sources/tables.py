@@ -43,13 +43,13 @@ def read_stored(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_parquet(spark, path, schemas.STORED_TABLES[table], required=False)
 
 
-def write_new(df: DataFrame, spark: SparkSession, name: str) -> str:
-    """Write ``df`` to a new location under the work folder and return it.
+def write_new(df: DataFrame, spark: SparkSession, name: str, folder: str | None = None) -> str:
+    """Write ``df`` to a new location under ``folder``, by default the work folder, and return it.
 
     Jobs never overwrite a location they read: each write gets its own folder,
     and the caller hands that folder to the next run.
     """
-    path = new_location(spark, name)
+    path = new_location(spark, name, folder)
     df.write.mode("errorifexists").parquet(path)
     return path
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date, datetime
 
 import pytest
@@ -272,6 +273,17 @@ def test_claims_in_order_match_one_at_a_time(spark, stored, claims):
     assert got == _replay_claims(stored, claims)
 
 
+def test_random_claims_match_one_at_a_time(spark):
+    rng = random.Random(3)
+    claims = [(i, rng.randint(1, 25), f"tt{rng.randint(1, 30)}") for i in range(1, 400)]
+    stored = {m: f"tt{m}" for m in range(1, 12)}
+    movies = _stored_movies(spark, [{"id": m, "title": "T", "imdb_id": stored.get(m)} for m in range(1, 26)])
+    # The order may be of any type.
+    df = spark.createDataFrame(claims, "line_no long, movie_id long, imdb_id string").withColumn("order", F.struct(F.lit(0).alias("x"), "line_no"))
+    got = {r.line_no: r.granted for r in merge.grant_claims_in_order(df, movies, "order").collect()}
+    assert got == _replay_claims(stored, claims)
+
+
 def test_fingerprint_is_order_free_and_catches_changes(spark):
     from cinelake.plans.store import fingerprint
 

@@ -39,7 +39,7 @@ def test_reading_a_stream_before_its_first_batch_leaves_the_schema_alone(spark):
 
 
 def test_csv_files_with_their_own_column_orders(spark, tmp_path):
-    (tmp_path / "movies-1.csv").write_text('movieId,title,genres\n1,"One, The (1999)",Drama\n')
+    (tmp_path / "movies (1) [a]%20.csv").write_text('movieId,title,genres\n1,"One, The (1999)",Drama\n')
     (tmp_path / "movies-2.csv").write_text("genres,movieId,title\nComedy,2,Two (2000)\n")
     (tmp_path / "movies-3.csv").write_text("title,movieId\nThree (2001),3\n")
     got = scan_movies_csv(spark, str(tmp_path)).orderBy("line_no").collect()
