@@ -142,3 +142,23 @@ def rating_session_gaps(lines: DataFrame, gap: int = 86_400) -> DataFrame:
             F.min_by("since", "started").alias("gap_seconds"),
         )
     )
+
+
+def rater_retention(lines: DataFrame) -> DataFrame:
+    """How many of the users whose first rating falls in a UTC month rate again in each later one.
+
+    One row per start month (``started``) and number of ``months`` since then
+    in which any of them rated: ``users`` who started, ``active`` ones and
+    their ``share``.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86400)).cast("int"))
+    months = (F.year("day") * 12 + F.month("day")).cast("int")
+    active = lines.where("timestamp is not null").select("user_id", day.alias("day")).select("user_id", months.alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("user_id"))  # a user's months
+    cohorts = active.withColumn("start", first).groupBy("start", (F.col("month") - F.col("start")).alias("months"))
+    cohorts = cohorts.agg(F.count("*").alias("active"))
+    users = F.max(F.when(F.col("months") == 0, F.col("active"))).over(Window.partitionBy("start"))
+    started = F.make_date(F.floor((F.col("start") - 1) / 12).cast("int"), (F.pmod(F.col("start") - 1, F.lit(12)) + 1).cast("int"), F.lit(1))
+    return cohorts.withColumn("users", users).select(
+        started.alias("started"), "months", "users", "active", (F.col("active") / F.col("users")).alias("share")
+    )

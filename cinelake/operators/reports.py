@@ -274,3 +274,22 @@ def catalog_title_drift(movies: DataFrame, catalog: DataFrame) -> DataFrame:
     return m.join(c, "imdb_id").filter(_comparable_title(F.col("title")) != _comparable_title(F.col("catalog_title"))).select(
         "id", "imdb_id", "title", "catalog_title"
     )
+
+
+#: A whole amount in dollars, with or without commas between its digits.
+DOLLARS = r"^\$[0-9]+(,[0-9]+)*$"
+
+
+def box_office_by_rating(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Box office of rated movies by half-star band of their mean rating, NaN ratings left out.
+
+    Movies without a readable amount are left out. Returns ``band, movies,
+    total, median, top_movie`` (the highest amount, then the lowest id).
+    """
+    means = ratings.where("not isnan(rating)").groupBy(F.col("movie_id").alias("id")).agg(F.avg("rating").alias("mean"))
+    amount = F.when(F.col("box_office").rlike(DOLLARS), F.regexp_replace("box_office", "[$,]", "").try_cast("bigint"))
+    earned = movies.select("id", amount.alias("amount")).where("amount is not null").join(means, "id")
+    return earned.groupBy((F.floor(F.col("mean") * 2) / 2).alias("band")).agg(
+        F.count("*").alias("movies"), F.sum("amount").alias("total"), F.median("amount").alias("median"),
+        F.max_by("id", F.struct("amount", -F.col("id"))).alias("top_movie"),
+    )

@@ -142,6 +142,11 @@ def rating_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.rating_session_gaps(conform_ratings(spark, data_dir))
 
 
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users who began to rate in a month, how many still rate in each later one."""
+    return activity.rater_retention(ingest.conform_ratings(_rating_rows(spark, data_dir)))
+
+
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating lines per rating value, off-scale values flagged."""
     return activity.rating_histogram(conform_ratings(spark, data_dir))
@@ -386,3 +391,15 @@ FROM (
 )
 GROUP BY user_id, session
 """
+
+RATER_RETENTION_SQL = with_ctes(CONFORMED_CTE) + """,
+active AS (
+  SELECT DISTINCT user_id, date_trunc('month', make_timestamp("timestamp" * 1000000)) AS month FROM conformed WHERE "timestamp" IS NOT NULL
+),
+started AS (SELECT user_id, min(month) AS started FROM active GROUP BY user_id),
+sizes AS (SELECT started, count(*) AS users FROM started GROUP BY started)
+SELECT CAST(s.started AS DATE) AS started, CAST(date_diff('month', s.started, a.month) AS INTEGER) AS months, z.users, count(*) AS active,
+       count(*) / z.users AS share
+FROM active a JOIN started s ON s.user_id = a.user_id JOIN sizes z ON z.started = s.started
+GROUP BY s.started, a.month, z.users
+"""

@@ -98,6 +98,11 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def box_office_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether better-rated movies earn more: box office by half-star band of the mean rating."""
+    return R.box_office_by_rating(_t(spark, data_dir, "movies_prev"), _t(spark, data_dir, "ratings_prev"))
+
+
 def catalog_title_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored movies whose title no longer matches their catalog entry."""
     return R.catalog_title_drift(_t(spark, data_dir, "movies_prev"), _t(spark, data_dir, "title_catalog"))
@@ -271,3 +276,14 @@ SELECT m.id, m.imdb_id, m.title, c.title AS catalog_title
 FROM movies_prev m JOIN title_catalog c ON c.imdb_id = m.imdb_id
 WHERE {_comparable_sql('m.title')} <> {_comparable_sql('c.title')}
 """
+
+BOX_OFFICE_BY_RATING_SQL = """
+WITH means AS (SELECT movie_id, avg(rating) AS mean FROM ratings_prev WHERE NOT isnan(rating) GROUP BY movie_id),
+earned AS (
+  SELECT m.id, CAST(replace(substr(m.box_office, 2), ',', '') AS BIGINT) AS amount, floor(r.mean * 2) / 2 AS band
+  FROM movies_prev m JOIN means r ON r.movie_id = m.id WHERE regexp_full_match(m.box_office, '[$][0-9]+(,[0-9]+)*')
+)
+SELECT band, count(*) AS movies, CAST(sum(amount) AS BIGINT) AS total, median(amount) AS median,
+       arg_max(id, {'a': amount, 'i': -id}) AS top_movie
+FROM earned GROUP BY band
+"""

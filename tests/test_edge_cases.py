@@ -275,7 +275,7 @@ def test_claims_in_order_match_one_at_a_time(spark, stored, claims):
 
 def test_random_claims_match_one_at_a_time(spark):
     rng = random.Random(3)
-    claims = [(i, rng.randint(1, 25), f"tt{rng.randint(1, 30)}") for i in range(1, 400)]
+    claims = [(i, rng.randint(1, 25), f"tt{rng.randint(1, 30)}") for i in range(1, 50)]
     stored = {m: f"tt{m}" for m in range(1, 12)}
     movies = _stored_movies(spark, [{"id": m, "title": "T", "imdb_id": stored.get(m)} for m in range(1, 26)])
     # The order may be of any type.

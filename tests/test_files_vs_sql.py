@@ -28,6 +28,7 @@ CASES = [
     ("monthly_ratings", files.monthly_ratings, files.MONTHLY_RATINGS_SQL),
     ("most_active_users", files.most_active_users, files.MOST_ACTIVE_USERS_SQL),
     ("user_rating_profile", files.user_rating_profile, files.USER_RATING_PROFILE_SQL),
+    ("rater_retention", files.rater_retention, files.RATER_RETENTION_SQL),
     ("rating_histogram", files.rating_histogram, files.RATING_HISTOGRAM_SQL),
     ("duplicate_rating_lines", files.duplicate_rating_lines, files.DUPLICATE_RATING_LINES_SQL),
     ("relisted_movies", files.relisted_movies, files.RELISTED_MOVIES_SQL),

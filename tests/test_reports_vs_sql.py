@@ -24,6 +24,7 @@ CASES = [
     ("year_mismatch", P.year_mismatch, P.YEAR_MISMATCH_SQL),
     ("genre_yearly_ratings", P.genre_yearly_ratings, P.GENRE_YEARLY_RATINGS_SQL),
     ("user_genre_affinity", P.user_genre_affinity, P.USER_GENRE_AFFINITY_SQL),
+    ("box_office_by_rating", P.box_office_by_rating, P.BOX_OFFICE_BY_RATING_SQL),
     ("catalog_title_drift", P.catalog_title_drift, P.CATALOG_TITLE_DRIFT_SQL),
 ]
 
