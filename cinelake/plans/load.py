@@ -96,23 +96,35 @@ def known_ids(stored_movies: DataFrame, lines: DataFrame) -> DataFrame:
     return stored_movies.select("id").unionByName(lines.select(F.col("movie_id").alias("id")))
 
 
+#: Why a storable line is not used.
+UNKNOWN_MOVIE = "unknown movie"
+
+
 @dataclass
 class RatingPhase:
-    added: DataFrame  # rows to append to the stored ratings
+    lines: DataFrame  # every line once, with the reason why it is not used, if any
     used: DataFrame  # storable lines of known movies
-    orphaned: DataFrame  # storable lines of unknown movies
-    quarantine: DataFrame  # lines lacking user, movie or rating, with a reason
+    added: DataFrame  # rows to append to the stored ratings
 
 
 def rating_phase(rating_rows: DataFrame, known: DataFrame, stored_ratings: DataFrame, null_safe: bool = False) -> RatingPhase:
-    """Plan the rating phase of a load against the ids in ``known``."""
-    good, bad = ingest.ingest_rating_rows(rating_rows)
-    lines = good.select("line_no", "user_id", "movie_id", "rating", "timestamp")
-    ids = known.select(F.col("id").alias("movie_id"))
-    used = lines.join(ids, "movie_id", "left_semi")
-    orphaned = lines.join(ids, "movie_id", "left_anti")
-    added = merge.new_ratings(stored_ratings, used, null_safe)
-    return RatingPhase(added, used, orphaned, bad)
+    """Judge rating lines against the ids in ``known``, and plan what to add to the stored ratings.
+
+    The lines are de-duplicated, judged and written once; what is added,
+    rejected and counted is read from there. The known ids are written first, so
+    that Spark can split a heavily rated movie in the join.
+    """
+    spark = rating_rows.sparkSession
+    ids = known.select(F.col("id").alias("movieId")).where("movieId is not null").distinct()
+    ids = write_and_reopen(ids, spark, "known-movies", ids.schema).withColumn("known", F.lit(True))
+    lines = ingest.distinct_lines(rating_rows.withColumn("reason", ingest.rating_line_problem())).join(ids, "movieId", "left")
+    lines = lines.withColumn("reason", F.coalesce("reason", F.when(F.col("known").isNull(), UNKNOWN_MOVIE)))
+    lines = lines.select(*schemas.RATING_ROWS.fieldNames(), "reason")
+    lines = write_and_reopen(lines, spark, "rating-lines", lines.schema)
+    used = lines.where("reason is null").select(
+        "line_no", F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), "rating", "timestamp"
+    )
+    return RatingPhase(lines, used, merge.new_ratings(stored_ratings, used, null_safe))
 
 
 @dataclass
@@ -122,26 +134,29 @@ class LoadResult:
     movie_genres: str
     ratings_added: str | None
     responses: str
+    skipped: str  # movie lines that cannot be loaded, with a reason
 
 
 def write_movie_phase(spark: SparkSession, phase: MoviePhase, responses: DataFrame, folder: str | None = None) -> LoadResult:
     """Write the movie phase's tables, its quarantine and the responses it used; the tables under ``folder`` if given."""
     result = LoadResult(
+        skipped=write_new(phase.quarantine, spark, "quarantine-movie-lines"),
         movies=write_new(phase.movies, spark, "movies", folder),
         genres=write_new(phase.genres, spark, "genres", folder),
         movie_genres=write_new(phase.movie_genres, spark, "movie_genres", folder),
         ratings_added=None,
         responses=write_new(responses, spark, "responses", folder),
     )
-    skipped = write_and_reopen(phase.quarantine, spark, "quarantine-movie-lines", phase.quarantine.schema)
+    skipped = spark.read.schema(phase.quarantine.schema).parquet(result.skipped)
     write_new(skipped.groupBy("reason").count(), spark, "skipped-movie-lines")
     return result
 
 
 def write_rejected(spark: SparkSession, phase: RatingPhase) -> None:
     """Write the unusable rating lines, and how many lines an unknown movie cost."""
-    write_new(phase.quarantine, spark, "quarantine-rating-lines")
-    write_new(phase.orphaned.agg(F.count("*").alias("dropped_rating_lines")), spark, "dropped-rating-lines")
+    unknown = F.col("reason") == UNKNOWN_MOVIE
+    write_new(phase.lines.where(F.col("reason").isNotNull() & ~unknown), spark, "quarantine-rating-lines")
+    write_new(phase.lines.agg(F.count_if(unknown).alias("dropped_rating_lines")), spark, "dropped-rating-lines")
 
 
 def run_load(
@@ -162,7 +177,8 @@ def run_load(
     merged into the responses, as a live run would, and how many were open,
     answered and missed is written; without one only the saved responses are used. The movie phase is written before the rating
     phase starts, so a stopped run can be resumed by calling this again on
-    the tables it wrote. Returns the written locations.
+    the tables it wrote. The counts of ``load_audit`` are written next to them.
+    Returns the written locations.
     """
     ingest.check_limit(limit)
     if catalog is not None:
@@ -179,6 +195,9 @@ def run_load(
     rp = rating_phase(rating_rows, known_ids(stored.movies, phase.lines), stored.ratings, null_safe)
     write_rejected(spark, rp)
     result.ratings_added = write_new(rp.added, spark, "ratings-added", folder)
+    skipped = spark.read.schema(phase.quarantine.schema).parquet(result.skipped)
+    added = spark.read.schema(schemas.RATINGS).parquet(result.ratings_added)
+    write_new(load_counts(stored, phase.lines, skipped, rp.lines, added), spark, "load-audit")
     return result
 
 
@@ -257,39 +276,28 @@ def restart_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of one full load: lines read, invalid, orphaned, attempted and inserted."""
     stored = StoredTables.previous(spark, data_dir)
-    return load_counts(spark, stored, read_input(spark, data_dir, "movie_rows"), read_input(spark, data_dir, "rating_rows"))
+    rows = ingest.distinct_lines(read_input(spark, data_dir, "movie_rows"))
+    lines = ingest.movie_lines_with_keys(rows)
+    phase = rating_phase(read_input(spark, data_dir, "rating_rows"), known_ids(stored.movies, lines), stored.ratings)
+    return load_counts(stored, lines, rows.where(ingest.movie_line_problem().isNotNull()), phase.lines, phase.added)
 
 
-def load_counts(
-    spark: SparkSession, stored: StoredTables, raw_movies: DataFrame, raw_ratings: DataFrame, added: DataFrame | None = None
-) -> DataFrame:
-    """The counts of a load of these lines into ``stored``.
+def load_counts(stored: StoredTables, lines: DataFrame, skipped: DataFrame, rating_lines: DataFrame, added: DataFrame) -> DataFrame:
+    """The counts of a load into ``stored``, from what the load made of the files.
 
-    Each file is de-duplicated once and its counts come from one aggregate
-    over flagged lines; only the inserted count needs the keyed merge, unless
-    the ratings that a load ``added`` are given.
+    lines and skipped: the movie lines it used and left out; rating_lines: as in
+    ``RatingPhase``; added: the ratings it added.
     """
-    movie_rows = ingest.distinct_lines(raw_movies)
-    rating_rows = ingest.distinct_lines(raw_ratings)
-    lines = ingest.movie_lines_with_keys(movie_rows)
-    # Unique for the left join below, and written, so that the join is between plain tables.
-    known = write_and_reopen(known_ids(stored.movies, lines).distinct(), spark, "known-movies", stored.movies.select("id").schema)
-    movie_counts = movie_rows.agg(
-        F.count("*").alias("movie_lines"),
-        F.count_if(ingest.movie_line_problem().isNotNull()).alias("movie_lines_invalid"),
-    )
+    sides = lines.select(F.lit(False).alias("bad")).unionByName(skipped.select(F.lit(True).alias("bad")))
+    movie_counts = sides.agg(F.count("*").alias("movie_lines"), F.count_if("bad").alias("movie_lines_invalid"))
     new_ids = lines.select(F.col("movie_id").alias("id")).distinct().join(stored.movies.select("id"), "id", "left_anti")
-    flagged = rating_rows.withColumn("_bad", ingest.rating_line_problem().isNotNull()).join(
-        known.select(F.col("id").alias("movieId"), F.lit(True).alias("_known")), "movieId", "left"
-    )
-    rating_counts = flagged.agg(
+    unknown = F.coalesce(F.col("reason") == UNKNOWN_MOVIE, F.lit(False))
+    rating_counts = rating_lines.agg(
         F.count("*").alias("rating_lines"),
-        F.count_if(F.col("_bad")).alias("rating_lines_invalid"),
-        F.count_if(~F.col("_bad") & F.col("_known").isNull()).alias("rating_lines_orphaned"),
-        F.count_if(~F.col("_bad") & F.col("_known").isNotNull()).alias("ratings_attempted"),
+        F.count_if(F.col("reason").isNotNull() & ~unknown).alias("rating_lines_invalid"),
+        F.count_if(unknown).alias("rating_lines_orphaned"),
+        F.count_if(F.col("reason").isNull()).alias("ratings_attempted"),
     )
-    if added is None:
-        added = rating_phase(raw_ratings, known, stored.ratings).added
     inserted = added.agg(F.count("*").alias("n"))
     stored_n = stored.ratings.agg(F.count("*").alias("n"))
     totals = (

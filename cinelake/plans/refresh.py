@@ -69,9 +69,6 @@ def full_refresh(spark: SparkSession, data_dir: str, batch: int = BATCH) -> Data
     before = load.StoredTables.previous(spark, data_dir)
     movie_rows, rating_rows = (read_input(spark, data_dir, t) for t in ("movie_rows", "rating_rows"))
     written = load.run_load(spark, before, movie_rows, rating_rows, read_input(spark, data_dir, "lookup_cache"))
-    added = spark.read.schema(schemas.RATINGS).parquet(written.ratings_added)
-    write_new(load.load_counts(spark, before, movie_rows, rating_rows, added), spark, "load-audit")
-
     stored = load.reopen(spark, written, before.ratings)
     responses = spark.read.schema(schemas.RESPONSES).parquet(written.responses)
     catalog = read_input(spark, data_dir, "title_catalog")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import time
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from cinelake import schemas
 from cinelake.functions.stats import avg_half_up
 from cinelake.functions.text import clean_title, title_year
-from cinelake.operators import activity, merge, recommend
+from cinelake.operators import activity, history, ingest, merge, recommend
+from cinelake.plans import load
 from cinelake.plans.store import fingerprint
 from cinelake.sources.files import scan_movies_csv
 from cinelake.streaming.ratings import LINE_SCHEMA, StreamRun, read_part
@@ -78,3 +80,37 @@ def test_many_claims_of_one_id_with_many_releases(spark):
     table = spark.createDataFrame(claims, "line_no long, movie_id long, imdb_id string")
     got = {r["line_no"]: r["granted"] for r in merge.grant_claims_in_order(table, stored, "line_no").collect()}
     assert got == want and time.monotonic() - began < 120
+
+
+def test_ratings_go_to_the_title_of_their_time(spark):
+    day = lambda n: date(2020, 1, n)
+    # Made-up titles; the second line of 3 January counts, and the first title returns.
+    lines = [(1, 7, "A", 2000, day(1)), (2, 7, "B", None, day(3)), (3, 7, "B", 2000, day(3)), (4, 7, "B", 2000, day(5)), (5, 7, "A", 2000, day(6)), (6, 8, "C", None, day(2))]
+    start = 1_577_836_800  # 1 January
+    ratings = [(7, 1.0, 5), (7, 3.0, start + 2 * 86_400 - 1), (7, 5.0, start + 2 * 86_400), (7, 2.0, None), (7, 4.0, 10**11), (9, 1.0, start)]
+    got = history.title_history(
+        spark.createDataFrame(lines, "line_no long, movie_id long, title string, year int, effective date"),
+        spark.createDataFrame(ratings, "movie_id long, rating double, timestamp long"),
+    )
+    assert sorted(map(tuple, got.collect())) == [
+        (7, 1, "A", 2000, day(1), day(3), 2, 2.0), (7, 2, "B", 2000, day(3), day(6), 1, 5.0), (7, 3, "A", 2000, day(6), None, 1, 4.0),
+        (8, 1, "C", None, day(2), None, 0, None),
+    ]
+
+
+def test_load_counts_tell_every_kind_of_line_apart(spark):
+    """One movie line and one rating line for each way in which a line can be left out."""
+    movies = [(1, "Kept (2000)", None, 1), (1, "Kept (2000)", None, 1), (None, "No id", None, 2), (2, None, None, 3), (3, "New", None, 4)]
+    ratings = [(5, 1, 3.0, 9), (5, 1, 4.0, 9), (5, 1, 4.0, None), (None, 1, 3.0, 9), (5, None, 3.0, 9), (5, 1, None, 9), (5, 1, float("nan"), 9), (5, 99, 3.0, 9)]
+    stored = load.StoredTables.empty(spark)
+    stored.movies = spark.createDataFrame([(1, "Kept", 2000, *[None] * 7)], schemas.MOVIES)
+    now = datetime(2024, 1, 1)
+    rating_rows = spark.createDataFrame([(*r, i, now) for i, r in enumerate(ratings)], schemas.RATING_ROWS)
+    rows = spark.createDataFrame(movies, schemas.MOVIE_ROWS).dropDuplicates(["line_no"])
+    lines = ingest.movie_lines_with_keys(rows)
+    phase = load.rating_phase(rating_rows, load.known_ids(stored.movies, lines), stored.ratings)
+    counts = load.load_counts(stored, lines, rows.where("movieId is null or title is null"), phase.lines, phase.added)
+    assert {r.metric: r.value for r in counts.collect()} == {
+        "movie_lines": 4, "movie_lines_invalid": 2, "movies_new": 1, "rating_lines": 8, "rating_lines_invalid": 4,
+        "rating_lines_orphaned": 1, "ratings_attempted": 3, "ratings_inserted": 2, "ratings_stored_after": 2,
+    }
