@@ -26,7 +26,7 @@ from cinelake.llm import (
     toxicity,
 )
 from cinelake.llm.components import components
-from cinelake.llm.tokens import END_ID, Encoder
+from cinelake.llm.tokens import END_ID, Encoder, byte_level
 from cinelake.session import new_location
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, copy string, _text string"
@@ -210,7 +210,7 @@ def test_encoder_equals_the_tokenizer(tokenizer):
     texts = ["".join(rng.choices(list(" \n\tab1,'sé") + ["<|endoftext|>"], k=rng.randrange(16))) for _ in range(3000)]
     encoder = Encoder(tokenizer)
     ids, ends = encoder(pa.array([None, *texts]))
-    want = [[], *(x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False))]
+    want = [[], *(x.ids for x in byte_level(tokenizer).encode_batch(texts, add_special_tokens=False))]
     assert [x.tolist() for x in np.split(ids, ends[:-1])] == [[*x, END_ID] for x in want]
 
 
@@ -261,6 +261,8 @@ def test_token_files_read_back(spark, docs, rows, tokenizer):
     got = token_files.read_token_files(spark, path).toPandas().sort_values("start")
     assert len(got) == len(rows) and got["doc_id"].dropna().is_monotonic_increasing
     assert (got["start"].to_numpy()[1:] == np.cumsum(got["n_tokens"])[:-1]).all()
+    encoded = [x.ids + [END_ID] for x in byte_level(tokenizer).encode_batch([r["text"] or "" for r in docs.collect()], add_special_tokens=False)]
+    assert Counter(zip(got["n_tokens"], got["ids_crc32"])) == Counter((len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for x in encoded)
 
 
 def test_toxicity_of_held_out_texts(spark):
