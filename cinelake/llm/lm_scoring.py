@@ -1,8 +1,9 @@
 """Documents scored by cross-entropy difference between two language models.
 
 A target model learns from wanted documents, a background model from all
-others. Both count words and pairs of words and share one vocabulary, that of
-the whole corpus. For each word, the loss under the background model less the
+others. Both count words and pairs of words in all their documents, share one
+vocabulary, that of the whole corpus, and are scaled to the size of the smaller
+one, so that words which neither knows favour none. For each word, the loss under the background model less the
 loss under the target model tells how much better the target model expects it;
 a document's score is the mean over its words.
 
@@ -132,16 +133,17 @@ def own_counts(row: np.ndarray, number: np.ndarray) -> np.ndarray:
     return n[back]
 
 
-def losses(words: np.ndarray, pairs: np.ndarray, follows: np.ndarray, size: np.ndarray, vocabulary: int) -> np.ndarray:
+def losses(words: np.ndarray, pairs: np.ndarray, before: np.ndarray, known: np.ndarray, size: np.ndarray, matched: np.ndarray, vocabulary: int) -> np.ndarray:
     """Each word's loss in nats under one model: its share after the word before it, mixed with its share among all words.
 
-    words and pairs: how often the model counted the word, and the pair it ends;
-    size: how many words it counted in all; each without the text that the word is in.
+    words, before and pairs: how often the model counted the word, the one
+    before it, and both together; known: whether either model counted the one
+    before; size: how many words the model counted in all; each without the
+    text that the word is in. Shares among all words are those of a model of
+    ``matched`` words, so that an unknown word costs the same under both models.
     """
-    alone = (words + 1) / (size + vocabulary)
-    before = np.append(0, words[:-1])[: len(words)]
-    known = follows & (before > 0)
-    after = np.minimum(np.where(known, pairs, 0) / np.maximum(before, 1), 1)
+    alone = (words * (matched / np.maximum(size, 1)) + 1) / (matched + vocabulary)
+    after = np.minimum(pairs / np.maximum(before, 1), 1)
     return -np.log(np.where(known, PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone, alone))
 
 
@@ -155,15 +157,18 @@ def bucket_scores(bucket: pa.Table, totals: pa.Table) -> pa.Table:
     own_words, own_pairs = own_counts(row, word), np.zeros(len(row), np.int64)
     number, pairs = corpus_counts(pair[follows], totals["pair_counts"].to_pylist())
     own_pairs[follows] = own_counts(row[follows], number)
-    means = []
-    for m, name in ((1, "target"), (0, "background")):
+    sizes, counts = [], []
+    for m, name in enumerate(("background", "target")):
         mine = wanted[row] == m
-        of_pairs = np.zeros(len(row), np.int64)
+        of_words, of_pairs = words[word, m] - own_words * mine, np.zeros(len(row), np.int64)
         of_pairs[follows] = pairs[number, m]
-        size = pc.sum(totals[name]).as_py() - n[row] * mine
-        loss = losses(words[word, m] - own_words * mine, of_pairs - own_pairs * mine, follows, size, pc.sum(totals["vocabulary"]).as_py())
-        means.append(np.bincount(row, loss, len(texts)) / np.maximum(n, 1))
-    return pa.table([ids, *map(pa.array, (n, *means, means[1] - means[0]))], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
+        before = np.append(0, of_words[:-1])[: len(row)] * follows
+        sizes.append(pc.sum(totals[name]).as_py() - n * (wanted == m))
+        counts.append((of_words, of_pairs - own_pairs * mine, before))
+    known = (counts[0][2] > 0) | (counts[1][2] > 0)
+    matched, vocabulary = np.minimum(*sizes)[row], pc.sum(totals["vocabulary"]).as_py()
+    background, target = (np.bincount(row, losses(*c, known, size[row], matched, vocabulary), len(texts)) / np.maximum(n, 1) for c, size in zip(counts, sizes))
+    return pa.table([ids, *map(pa.array, (n, target, background, background - target))], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
 
 def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:

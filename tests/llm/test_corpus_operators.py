@@ -311,14 +311,18 @@ def test_scores_follow_from_exact_counts_of_words_and_pairs(spark, docs, rows):
         models[i in good][1].update(zip(text, text[1:]))
     vocabulary = len(models[0][0] | models[1][0])
 
-    def loss(i, text, m):
+    def without(i, text, m):
         own = (Counter(text), Counter(zip(text, text[1:]))) if (i in good) == m else (Counter(), Counter())
-        size, total = models[m][0].total() - own[0].total(), 0
+        return [model - mine for model, mine in zip(models[m], own)]
+
+    def loss(i, text, m):
+        both, total = [without(i, text, x) for x in (0, 1)], 0
+        words, pairs = both[m]
+        size, matched = words.total(), min(x.total() for x, _ in both)
         for before, word in zip([None, *text], text):
-            chance = (models[m][0][word] - own[0][word] + 1) / (size + vocabulary)
-            n = models[m][0][before] - own[0][before]
-            if n:
-                chance = 0.6 * min(1, (models[m][1][before, word] - own[1][before, word]) / n) + 0.4 * chance
+            chance = (words[word] * matched / max(1, size) + 1) / (matched + vocabulary)
+            if both[0][0][before] or both[1][0][before]:
+                chance = 0.6 * min(1, pairs[before, word] / max(1, words[before])) + 0.4 * chance
             total -= np.log(chance)
         return total / max(1, len(text))
 
@@ -328,6 +332,16 @@ def test_scores_follow_from_exact_counts_of_words_and_pairs(spark, docs, rows):
     assert Counter((r["doc_id"], r["n_words"], round(r["target_loss"], 6), round(r["background_loss"], 6)) for r in got) == want
 
 
+def test_meaningless_text_favours_neither_model(spark):
+    rng = random.Random(3)
+    # Made up for this test: documents of common words, of which few are wanted, and some of random letters.
+    data = [(i, " ".join(rng.choices([f"w{k}" for k in range(300)], k=60)), "s") for i in range(400)]
+    noise = {i: " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(60)) for i in range(900, 910)}
+    wanted = spark.createDataFrame([(i,) for i in range(20)], "doc_id long")
+    got = lm_scoring.cross_entropy_difference(corpus(spark, data + [(i, t, "s") for i, t in noise.items()]), wanted)
+    assert all(abs(r["score"]) < 1e-9 for r in got.collect() if r["doc_id"] in noise)
+
+
 def test_fingerprints_and_search_within_a_radius(spark, docs):
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     prints = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprints(texts, ["doc_id"]).collect()}
