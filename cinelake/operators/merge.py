@@ -8,8 +8,10 @@ caller's step (see ``cinelake.sources.tables.write_new``).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -19,6 +21,8 @@ from cinelake.session import checkpoint_root
 
 #: The time of what was stored before a batch: before every claim.
 STORED = -(2**63)
+#: Claims of ids that change hands which one task applies in turn: some tens of MB, a few seconds.
+REPLAY_UP_TO = 1_000_000
 
 
 def known_movie_ids(stored_movies: DataFrame, lines: DataFrame) -> DataFrame:
@@ -160,18 +164,39 @@ def _movable_ids(claims: DataFrame, stored_movies: DataFrame) -> DataFrame:
     return seen.join(movers, "movie_id", "left_semi").select("imdb_id").distinct()
 
 
-def grant_claims_in_order(claims: DataFrame, stored_movies: DataFrame, order: str) -> DataFrame:
+def _replay(events: DataFrame) -> DataFrame:
+    """at and granted of each claim, decided by one task that applies them in turn."""
+
+    def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        holder: dict[str, int] = {}
+        held: dict[int, str] = {}
+        for batch in batches:
+            granted = []
+            for movie, imdb_id in zip(batch["movie_id"], batch["imdb_id"]):
+                granted.append(holder.get(imdb_id, movie) == movie)
+                if granted[-1]:
+                    holder.pop(held.get(movie), None)
+                    holder[imdb_id], held[movie] = movie, imdb_id
+            yield pd.DataFrame({"at": batch["at"], "granted": granted})
+
+    in_turn = events.select("movie_id", "imdb_id", "at").repartition(1).sortWithinPartitions("at")
+    return in_turn.mapInPandas(decide, "at long, granted boolean").where(F.col("at") > STORED)
+
+
+def grant_claims_in_order(claims: DataFrame, stored_movies: DataFrame, order: str, replay_up_to: int = REPLAY_UP_TO) -> DataFrame:
     """Decide claims exactly as applying them one at a time in ``order``.
 
     A claim succeeds unless another movie holds the id at that moment; a
     movie that takes a new id gives up its old one, which the next claim may
     then take. Only ids of movies seen with two ids can change hands, so
-    claims of other ids are settled by ``grant_claims`` directly. For the
-    rest, a pass follows each id from holder to holder, given when each movie
+    claims of other ids are settled by ``grant_claims`` directly. Of the rest,
+    up to ``replay_up_to`` claims and stored ids are applied in turn by one task.
+    With more, a pass follows each id from holder to holder, given when each movie
     would leave the id by the current decisions; passes repeat until decisions
     stay the same, at most once per link of the longest chain of give-ups
-    (usually one or two). No task holds all claims of an id. ``claims`` needs
-    ``movie_id``, a non-null ``imdb_id`` and a unique ``order``.
+    (usually one or two), and no task holds all claims of an id. The result is
+    the same either way. ``claims`` needs ``movie_id``, a non-null ``imdb_id``
+    and a unique ``order``.
     """
     spark = claims.sparkSession
     checkpoint_root(spark)
@@ -186,9 +211,12 @@ def grant_claims_in_order(claims: DataFrame, stored_movies: DataFrame, order: st
     else:  # number the claims: ids rise from partition to partition, and within each
         ranges = moving.repartitionByRange(order).sortWithinPartitions(order)
         moving = ranges.withColumn("at", F.monotonically_increasing_id()).checkpoint()
-    decided = grant_claims(moving, stored_movies, "at").checkpoint()
     held = stored_movies.join(movable, "imdb_id", "left_semi").groupBy("imdb_id").agg(F.min("id").alias("movie_id"))
     held = held.select("movie_id", "imdb_id", F.lit(STORED).alias("at"), F.lit(True).alias("granted"))
+    events = moving.select("movie_id", "imdb_id", "at").unionByName(held.drop("granted"))
+    if events.limit(replay_up_to + 1).count() <= replay_up_to:
+        return fixed.unionByName(moving.join(_replay(events), "at").select(*fixed.columns))
+    decided = grant_claims(moving, stored_movies, "at").checkpoint()
     while True:
         events = _with_leave(decided.select("movie_id", "imdb_id", "at", "granted").unionByName(held)).checkpoint()
         judged = decided.withColumnRenamed("granted", "_old").join(_settle(events), "at").checkpoint()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.operators import approx, ingest, recommend
+from cinelake.operators import approx, fairness, ingest, recommend
 from cinelake.plans.sqlparts import CONFORMED_CTE, with_ctes
 from cinelake.sources.tables import read_input
 
@@ -47,6 +47,11 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend_movies(read_input(spark, data_dir, "ratings_prev"), read_input(spark, data_dir, "movies_prev"))
 
 
+def fair_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rated movie's score without the leniency of its raters, beside its plain mean."""
+    return fairness.fair_movie_scores(read_input(spark, data_dir, "ratings_prev"))
+
+
 # DuckDB SQL stating what the exact jobs above return (tables as views by name).
 APPROX_TOP_MOVIES_SQL = with_ctes(CONFORMED_CTE) + """
 SELECT movie_id, count(*) AS lines FROM conformed GROUP BY movie_id ORDER BY lines DESC, movie_id LIMIT 20

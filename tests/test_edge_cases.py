@@ -269,8 +269,9 @@ def test_claims_in_order_match_one_at_a_time(spark, stored, claims):
                             [{"id": m, "title": "T"} for _, m, _ in claims if m not in stored])
     movies = movies.dropDuplicates(["id"])
     df = spark.createDataFrame(claims, "line_no long, movie_id long, imdb_id string")
-    got = {r.line_no: r.granted for r in merge.grant_claims_in_order(df, movies, "line_no").collect()}
-    assert got == _replay_claims(stored, claims)
+    for one_task in (0, 1000):
+        got = {r.line_no: r.granted for r in merge.grant_claims_in_order(df, movies, "line_no", one_task).collect()}
+        assert got == _replay_claims(stored, claims)
 
 
 def test_random_claims_match_one_at_a_time(spark):
@@ -280,7 +281,18 @@ def test_random_claims_match_one_at_a_time(spark):
     movies = _stored_movies(spark, [{"id": m, "title": "T", "imdb_id": stored.get(m)} for m in range(1, 26)])
     # The order may be of any type.
     df = spark.createDataFrame(claims, "line_no long, movie_id long, imdb_id string").withColumn("order", F.struct(F.lit(0).alias("x"), "line_no"))
-    got = {r.line_no: r.granted for r in merge.grant_claims_in_order(df, movies, "order").collect()}
+    for one_task in (0, 1000):
+        got = {r.line_no: r.granted for r in merge.grant_claims_in_order(df, movies, "order", one_task).collect()}
+        assert got == _replay_claims(stored, claims)
+
+
+def test_movies_that_swap_ids_all_the_time(spark):
+    rng = random.Random(8)
+    claims = [(i, rng.randint(1, 25), f"tt{rng.randint(1, 30)}") for i in range(1, 5000)]
+    stored = {m: f"tt{m}" for m in range(1, 12)}
+    movies = _stored_movies(spark, [{"id": m, "title": "T", "imdb_id": stored.get(m)} for m in range(1, 26)])
+    df = spark.createDataFrame(claims, "line_no long, movie_id long, imdb_id string")
+    got = {r.line_no: r.granted for r in merge.grant_claims_in_order(df, movies, "line_no").collect()}
     assert got == _replay_claims(stored, claims)
 
 

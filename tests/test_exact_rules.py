@@ -78,7 +78,7 @@ def test_many_claims_of_one_id_with_many_releases(spark):
             held_by[imdb_id], holds[movie] = movie, imdb_id
     began = time.monotonic()
     table = spark.createDataFrame(claims, "line_no long, movie_id long, imdb_id string")
-    got = {r["line_no"]: r["granted"] for r in merge.grant_claims_in_order(table, stored, "line_no").collect()}
+    got = {r["line_no"]: r["granted"] for r in merge.grant_claims_in_order(table, stored, "line_no", replay_up_to=0).collect()}
     assert got == want and time.monotonic() - began < 120
 
 
