@@ -236,7 +236,7 @@ def test_pieces_fill_sequences_without_gaps(docs, rows, tokenizer):
     got = packing.pack(docs, tokenizer, capacity=256).toPandas().sort_values(["sequence_id", "offset"])
     after = (got["offset"] + got["length"]).groupby(got["sequence_id"]).shift(fill_value=0)
     assert (after == got["offset"]).all() and (got["offset"] + got["length"]).max() <= 256
-    encode = Encoder(tokenizer).tokenizer.encode
+    encode = byte_level(tokenizer).encode
     ids = {i: np.array(encode(t or "", add_special_tokens=False).ids + [END_ID], "<u4") for i, t, _ in rows if i is not None}
     for piece in got[got["doc_id"].notna()].itertuples():
         part = ids[piece.doc_id][piece.start : piece.start + piece.length]
