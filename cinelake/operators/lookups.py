@@ -163,47 +163,49 @@ GRAM_MAX = 4
 def search_titles(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Tier-2 answers: movie rows whose title contains every request token.
 
-    Candidates come from an equi-join on one character gram (up to
-    ``GRAM_MAX`` characters) and, where the request has a year, that year: the
-    gram of the request's tokens that is rarest among those titles. Any title
-    containing every token contains that gram, so no answer is lost;
-    containment of every token is then checked exactly. A request that is one
-    gram itself takes that gram's best row and needs no candidates. A request
-    without tokens matches every movie row of its year. Payloads are fetched
-    for the winners only.
+    A title that contains every token contains every gram of them (up to
+    ``GRAM_MAX`` characters), so a request only meets the titles that hold its
+    rarest gram, in its year if it has one. Grams that no request asks for are
+    dropped where titles are read, and titles come along with their grams, so
+    each pair is checked where it meets. A request that is one gram itself
+    takes that gram's best row; one without tokens takes its year's best row.
+    Payloads are fetched for the winners only.
     """
-    rank = F.struct("search_rank", "imdb_id").alias("rank")
-    movies = catalog.filter(F.col("type") == "movie").withColumn("ltitle", F.lower("title"))
-    req = requests.withColumn("tokens", _tokens(F.col("title"))).withColumn("dated", F.coalesce(_year_is_set(F.col("year")), F.lit(False)))
-    grams = F.array_distinct(F.concat(*(_grams(F.col("ltitle"), size) for size in range(1, GRAM_MAX + 1))))
+    movies = catalog.filter(F.col("type") == "movie").select(
+        "imdb_id", F.lower("title").alias("ltitle"), F.struct("search_rank", "imdb_id").alias("rank"), "year"
+    )
+    dated = F.coalesce(_year_is_set(F.col("year")), F.lit(False))
+    req = requests.select("lookup_key", _tokens(F.col("title")).alias("tokens"), F.when(dated, F.col("year")).alias("year"))
+    # Short tokens are in many titles, so they only serve requests that have no other.
+    long = F.filter("tokens", lambda t: F.length(t) >= GRAM_MAX)
+    wanted = F.flatten(F.transform(F.when(F.size(long) > 0, long).otherwise(F.col("tokens")), lambda t: _grams(t, GRAM_MAX)))
+    whole = (F.size("tokens") == 0) | ((F.size("tokens") == 1) & (F.length(F.get("tokens", F.lit(0))) <= GRAM_MAX))
     # The gram "" is in every title.
-    gram_rows = movies.select("imdb_id", "year", rank, F.explode(F.array_union(F.array(F.lit("")), grams)).alias("gram"))
-
-    wanted = F.flatten(F.transform("tokens", lambda t: _grams(t, GRAM_MAX)))
-    asked = req.select(
-        "lookup_key", "year", "dated", F.explode(F.when(F.size("tokens") > 0, F.array_distinct(wanted)).otherwise(F.array(F.lit("")))).alias("gram"),
-        (F.size("tokens") == 0).alias("empty"), ((F.size("tokens") == 1) & (F.length(F.get("tokens", F.lit(0))) <= GRAM_MAX)).alias("single"),
+    asked = req.select("lookup_key", "year", whole.alias("whole"), F.explode(F.when(F.size("tokens") > 0, F.array_distinct(wanted)).otherwise(F.array(F.lit("")))).alias("gram"))
+
+    grams = F.concat(F.array(F.lit("")), *(_grams(F.col("ltitle"), size) for size in range(1, GRAM_MAX + 1)))
+    by_gram = movies.select("ltitle", "rank", F.array(F.lit(None).cast("int"), F.col("year")).alias("years"), F.explode(F.array_distinct(grams)).alias("gram"))
+
+    def postings(keys: DataFrame) -> DataFrame:
+        """Titles by gram, without a year and with their own, for the grams in ``keys``."""
+        used = by_gram.join(keys.select("gram").distinct(), "gram", "left_semi")
+        return used.select("gram", "ltitle", "rank", F.explode(F.array_distinct("years")).alias("year"))
+
+    known = postings(asked).groupBy("gram", "year").agg(F.count("*").alias("freq"), F.min("rank").alias("best"))
+    same = (F.col("a.gram") == F.col("k.gram")) & F.col("a.year").eqNullSafe(F.col("k.year"))
+    counted = asked.alias("a").join(known.alias("k"), same, "left").select("a.*", "freq", "best")
+    # A gram that no title holds means that there is no answer.
+    pick = F.min_by(F.struct("gram", "year", "best", "whole"), F.struct(F.coalesce("freq", F.lit(0)), "gram")).alias("pick")
+    chosen = counted.groupBy("lookup_key").agg(pick).select("lookup_key", "pick.*").filter(F.col("best").isNotNull()).checkpoint()
+    rest = chosen.filter(~F.col("whole")).join(req.select("lookup_key", "tokens"), "lookup_key")
+    meets = (F.col("c.gram") == F.col("p.gram")) & F.col("c.year").eqNullSafe(F.col("p.year"))
+    contains = F.forall("tokens", lambda t: F.col("ltitle").contains(t))
+    met = rest.alias("c").join(postings(rest).alias("p"), meets).filter(contains).groupBy("lookup_key").agg(F.min("rank").alias("rank"))
+    found = chosen.filter("whole").select("lookup_key", F.col("best").alias("rank")).unionByName(met)
+    return found.select("lookup_key", F.col("rank.imdb_id").alias("imdb_id")).join(catalog.select("imdb_id", "payload"), "imdb_id").select(
+        "lookup_key", F.struct("imdb_id", "payload").alias("hit")
     )
 
-    def winners(dated: bool) -> DataFrame:
-        keys = ["gram", "year"] if dated else ["gram"]
-        own = asked.filter(F.col("dated") == dated)
-        known = gram_rows.groupBy(*keys).agg(F.count("*").alias("freq"), F.min("rank").alias("best"))
-        pick = F.min_by(F.struct(*keys, "best", (F.col("empty") | F.col("single")).alias("whole")), F.struct(F.coalesce("freq", F.lit(0)), "gram"))
-        chosen = own.join(known, keys, "left").groupBy("lookup_key").agg(pick.alias("pick")).select("lookup_key", "pick.*")
-        at_once = chosen.filter(F.col("whole") & F.col("best").isNotNull()).select("lookup_key", F.col("best").alias("rank"))
-        candidates = (
-            chosen.filter(~F.col("whole")).select("lookup_key", *keys)
-            .join(gram_rows.select("imdb_id", *keys), keys)
-            .join(req.select("lookup_key", "tokens"), "lookup_key")
-            .join(movies.select("imdb_id", "ltitle", rank), "imdb_id")
-            .filter(F.forall("tokens", lambda t: F.col("ltitle").contains(t)))
-        )
-        return at_once.unionByName(candidates.groupBy("lookup_key").agg(F.min("rank").alias("rank")))
-
-    found = winners(True).unionByName(winners(False)).select("lookup_key", F.col("rank.imdb_id").alias("imdb_id"))
-    return found.join(movies.select("imdb_id", "payload"), "imdb_id").select("lookup_key", F.struct("imdb_id", "payload").alias("hit"))
-
 
 def match_catalog(requests: DataFrame, catalog: DataFrame, search: bool = True) -> DataFrame:
     """Answer requests from the catalog: title match, then search, else a miss.
