@@ -4,16 +4,20 @@ lookup-key sharing, for monitoring what a load is about to receive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def rating_month() -> Column:
+    """First day of the UTC calendar month of the rating time."""
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86400)).cast("int"))
+    return F.trunc(day, "month")
+
+
 def monthly_ratings(lines: DataFrame) -> DataFrame:
     """Per UTC calendar month of the rating time: lines, distinct users, mean rating."""
     timed = lines.filter(F.col("timestamp").isNotNull())
-    day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86400)).cast("int"))
-    month = F.trunc(day, "month")
-    return timed.groupBy(month.alias("month")).agg(
+    return timed.groupBy(rating_month().alias("month")).agg(
         F.count("*").alias("lines"),
         F.countDistinct("user_id").alias("users"),
         F.avg("rating").alias("avg_rating"),

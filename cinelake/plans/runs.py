@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 from cinelake import schemas
 from cinelake.operators import backfill as B
+from cinelake.operators import raters
 from cinelake.plans import load as L
 from cinelake.plans.backfill import BATCH
 from cinelake.plans.refresh import ranked_reports
 from cinelake.plans.script import read_script, run_statements
+from cinelake.plans.sqlparts import CONFORMED_CTE, with_ctes
+from cinelake.plans.summaries import summarise, summary
 from cinelake.session import build_session, new_location
 from cinelake.sources.store import Store
 from cinelake.sources.tables import read_input, write_and_reopen
@@ -52,10 +55,12 @@ def load(store: Store, movies: bool = True, catalog: bool = False, year: int | N
         phase = L.rating_phase(rating_rows, stored.movies.select("id"), stored.ratings)
         L.write_rejected(store.spark, phase)
         store.replace({}, added={"ratings": store.write(phase.added, "ratings-added")})
+        summarise(store)
         return
     written = L.run_load(store.spark, stored, movie_rows, rating_rows, responses, titles if catalog else None, limit=limit, folder=folder)
     tables = {t: getattr(written, t) for t in ("movies", "genres", "movie_genres", "responses")}
     store.replace(tables, added={"ratings": written.ratings_added})
+    summarise(store)
 
 
 def backfill(store: Store, batch: int = BATCH) -> dict[str, int]:
@@ -70,8 +75,9 @@ def backfill(store: Store, batch: int = BATCH) -> dict[str, int]:
 
 
 def reports(store: Store) -> DataFrame:
-    """The standard reports on the store's tables."""
-    return ranked_reports(dict(zip(schemas.STORED_TABLES, store.read(*schemas.STORED_TABLES))))
+    """The standard reports on the store's tables, from the sums that its loads keep of the ratings."""
+    tables = ("movies", "genres", "movie_genres")
+    return ranked_reports(dict(zip(tables, store.read(*tables))) | {"ratings": summary(store, "rating_sums")})
 
 
 def yearly_runs(spark: SparkSession, data_dir: str, batch: int = BATCH) -> DataFrame:
@@ -90,6 +96,33 @@ def yearly_runs(spark: SparkSession, data_dir: str, batch: int = BATCH) -> DataF
     return reduce(DataFrame.union, parts) if parts else reports(store).select(F.lit(0).alias("run_year"), "*").where("false")
 
 
+def _after_rating_load(spark: SparkSession, data_dir: str) -> Store:
+    """A store over the tables of a data folder, after a load of the arrived ratings of stored movies."""
+    store = Store.create(spark, new_location(spark, "store"), data_dir)
+    load(store, movies=False)
+    return store
+
+
+def reports_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard reports after a load of ratings, from kept sums for each movie, without reading stored ratings again."""
+    return reports(_after_rating_load(spark, data_dir))
+
+
+def monthly_rater_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users rated in each UTC month, after a load of ratings, from the bitmaps of users that loads keep."""
+    return raters.monthly_rater_counts(summary(_after_rating_load(spark, data_dir), "monthly_raters"))
+
+
+# DuckDB SQL: the ratings in the store after that load, and what is counted from them (tables as views by name).
+AFTER_LOAD_SQL = with_ctes(CONFORMED_CTE, "\nknown AS (SELECT id FROM movies_prev)", L.RATING_LOAD_CTE) + """
+SELECT * FROM ratings_prev UNION ALL SELECT user_id, movie_id, rating, "timestamp" FROM added
+"""
+MONTHLY_RATER_COUNTS_SQL = f"""
+SELECT CAST(date_trunc('month', make_timestamp("timestamp" * 1000000)) AS DATE) AS month, count(DISTINCT user_id) AS raters
+FROM ({AFTER_LOAD_SQL}) WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m cinelake.plans.runs", description=__doc__.splitlines()[0])
     parser.add_argument("run", choices=["create", "load", "backfill", "reports", "sql"])
