@@ -7,12 +7,15 @@ are compared exactly, in the task that holds it, and only the links' counts and
 components leave the task, not the pairs. A pair that shares buckets in several
 tables counts in the first of them.
 
-With the default parameters a pair at cosine 0.93 shares a bucket with a chance
-of over 0.99, closer pairs with a higher one.
+The more vectors there are, the more projections make up a bucket, so that
+unrelated vectors in one stay few, and the more tables there are, so that a pair
+at cosine 0.93 always shares a bucket with a chance of over 0.99, closer pairs
+with a higher one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,27 +28,36 @@ from cinelake.llm.components import components, merge
 from cinelake.llm.tables import saved
 from cinelake.session import ship_package
 
-TABLES = 16
-PROJECTIONS = 8
 STEP = 2.0
+LEAST_PROJECTIONS = 8
+#: The chance that one projection puts two vectors into the same step: at cosine 0.93, and at cosine 0.
+NEAR, UNRELATED = 0.851, 0.486
+#: Unrelated vectors that may share a bucket, and the chance that a pair at cosine 0.93 never does.
+STRANGERS, MISSED = 300, 0.006
 PAIRS_AT_ONCE = 1 << 18
 
 
-def projections(dims: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def shape(vectors: int) -> tuple[int, int]:
+    """Tables, and projections in each, for so many vectors."""
+    each = max(LEAST_PROJECTIONS, math.ceil(math.log(max(vectors, 1) / STRANGERS) / -math.log(UNRELATED)))
+    return math.ceil(math.log(MISSED) / math.log(1 - NEAR**each)), each
+
+
+def projections(dims: int, n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng([seed, dims])
-    return rng.normal(size=(dims, TABLES * PROJECTIONS)), rng.uniform(0, STEP, TABLES * PROJECTIONS)
+    return rng.normal(size=(dims, n)), rng.uniform(0, STEP, n)
 
 
-def signatures(units: np.ndarray, seed: int = 5) -> np.ndarray:
+def signatures(units: np.ndarray, tables: int, each: int, seed: int = 5) -> np.ndarray:
     """The bucket of each vector in each table, as 32-bit numbers."""
-    normals, shifts = projections(units.shape[1], seed)
+    normals, shifts = projections(units.shape[1], tables * each, seed)
     steps = np.floor((units @ normals + shifts) / STEP).astype(np.int64).astype(np.uint64)
-    mix = np.random.default_rng(seed).integers(1, 2**63, PROJECTIONS, dtype=np.uint64) | np.uint64(1)
-    keys = (steps.reshape(len(units), TABLES, PROJECTIONS) * mix).sum(2, dtype=np.uint64)
+    mix = np.random.default_rng(seed).integers(1, 2**63, each, dtype=np.uint64) | np.uint64(1)
+    keys = (steps.reshape(len(units), tables, each) * mix).sum(2, dtype=np.uint64)
     return (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def _hashed(vectors: DataFrame) -> DataFrame:
+def _hashed(vectors: DataFrame, tables: int, each: int) -> DataFrame:
     """vec_id, label, vector (doubles of length 1, as bytes) and its signature; only of vectors that can be compared."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,9 +70,9 @@ def _hashed(vectors: DataFrame) -> DataFrame:
                 peak = np.abs(values).max(1, keepdims=True)  # keeps squares from overflowing or vanishing
                 units = values / peak
                 units /= np.linalg.norm(units, axis=1, keepdims=True)
-                signs = signatures(units)
+                signs = signatures(units, tables, each)
                 packed = [pa.array([x.tobytes() for x in a], pa.binary()) for a in (units, signs)]
-                keys = pa.ListArray.from_arrays(np.arange(0, signs.size + 1, TABLES, dtype=np.int32), signs.ravel())
+                keys = pa.ListArray.from_arrays(np.arange(0, signs.size + 1, tables, dtype=np.int32), signs.ravel())
                 yield pa.RecordBatch.from_arrays([part["vec_id"], part["label"], *packed, keys], ["vec_id", "label", "vector", "signature", "keys"])
 
     usable = F.col("embedding").isNotNull() & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
@@ -88,13 +100,13 @@ def _pairs(block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         distance += 1
 
 
-def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], least: float, tables: int) -> Iterator[pa.RecordBatch]:
     """For each vector with links in these blocks: vec_id, how many, and the first vector of its component there."""
     for table in whole_blocks(batches, 20_000):
         columns = {c: table[c].combine_chunks() for c in table.column_names}
         block, ids, own, kind = (columns[c].to_numpy() for c in ("block", "vec_id", "slice", "table"))
         both = columns["pair"].flatten().to_numpy().reshape(-1, 2)
-        signs = np.frombuffer(b"".join(columns["signature"].to_pylist()), np.int32).reshape(-1, TABLES)
+        signs = np.frombuffer(b"".join(columns["signature"].to_pylist()), np.int32).reshape(-1, tables)
         vectors = columns["vector"].to_pylist()
         sizes = np.fromiter(map(len, vectors), np.int64) // 8
         units = np.zeros((len(ids), sizes.max()))
@@ -130,11 +142,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     columns are ignored.
     """
     ship_package(vectors.sparkSession)
-    rows = saved(_hashed(vectors), "vector-signatures")
+    tables, each = shape(vectors.count())
+    rows = saved(_hashed(vectors, tables, each), "vector-signatures")
     rows = rows.select("vec_id", "label", "vector", "signature", F.posexplode("keys").alias("table", "key"))
     rows = rows.withColumn("bucket", F.xxhash64("label", "table", "key")).drop("label", "key")
     blocks = in_blocks(rows, "vec_id").select("block", "pair", "slice", "table", "vec_id", "vector", "signature")
-    found = saved(blocks.mapInArrow(lambda x: _compare(x, least), "vec_id long, n long, root long"), "vector-links")
+    found = saved(blocks.mapInArrow(lambda x: _compare(x, least, tables), "vec_id long, n long, root long"), "vector-links")
     counts = saved(found.groupBy("vec_id").agg(F.sum("n").alias("n")), "link-counts")
     roots = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "vec_id")
     result = vectors.select(F.col("vec_id").cast("long")).join(counts, "vec_id", "left").join(roots, "vec_id", "left")

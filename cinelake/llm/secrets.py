@@ -12,6 +12,7 @@ import math
 import random
 import string
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +49,28 @@ property public query range read record reference register request resource resp
 schema script search section select server service session set size source start state status string style system
 table target task template test text time title token total type update url user value version view width window write""".split()
 CODES = 128
+BLOCK = 4096
 FOUND = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number combined with all before it.
+
+    Reaches twice as far back in each step, so the work grows little faster than the array.
+    """
+    kind = "array<int>"
+    first = F.struct(F.lit(1).alias("reach"), numbers.cast(kind).alias("done"))
+
+    def double(state: Column, _: Column) -> Column:
+        reach, done = state["reach"], state["done"]
+        before = F.concat(F.array_repeat(F.lit(None).cast("int"), reach), F.slice(done, 1, F.greatest(F.size(done) - reach, F.lit(0))))
+        more = F.zip_with(done, before, lambda x, y: F.when(y.isNull(), x).otherwise(combine(x, y))).cast(kind)
+        far = reach >= F.size(done)
+        return F.struct(F.when(far, reach).otherwise(reach * 2).alias("reach"), F.when(far, done).otherwise(more).alias("done"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(31)), first, double, lambda state: state["done"])
+
+
 def _matches(text: str, pattern: str, group: int, least: int, kind: int) -> Column:
     """Places of a pattern's matches, leftmost first and not overlapping.
 
@@ -58,22 +78,36 @@ def _matches(text: str, pattern: str, group: int, least: int, kind: int) -> Colu
     so the sums of their lengths are the places.
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    value = whole if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.zip_with(
-        F.arrays_zip(whole.alias("whole"), value.alias("value")),
-        F.split(text, pattern, -1),
-        lambda match, gap: F.struct(F.length(gap).alias("gap"), F.length(match["whole"]).alias("size"), match["value"].alias("value")),
+    value = [F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value")] if group else []
+    sizes = F.zip_with(whole, F.split(text, pattern, -1), lambda match, gap: F.length(gap) + F.coalesce(F.length(match), F.lit(0)))
+    found = F.transform(
+        F.arrays_zip(_running(sizes, lambda x, y: x + y).alias("end"), whole.alias("whole"), *value),
+        lambda x: F.struct(
+            (x["end"] - F.length(x["whole"])).alias("start"), F.lit(kind).alias("kind"), x["end"].alias("end"),
+            x["value" if group else "whole"].alias("value"),
+        ),
     )
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("found"))
+    # Behind the last match comes the rest of the text, which has no value.
+    found = F.filter(found, lambda x: F.length(x["value"]) >= least)
+    return F.when(F.col(text).rlike(pattern), found.cast(FOUND)).otherwise(F.array().cast(FOUND))
+
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + F.coalesce(part["size"], F.lit(0))
-        one = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
-        found = F.when(F.length(part["value"]) >= least, F.concat(state["found"], F.array(one))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+def _apart(tokens: str, base: str) -> Column:
+    """The tokens that overlap no base match.
 
-    return F.when(F.col(text).rlike(pattern), F.aggregate(parts, none, add, lambda state: state["found"])).otherwise(F.array().cast(FOUND))
+    In order of their starts, a token is free if all base matches before it end
+    by its start, and the next one begins at its end or later.
+    """
+    spans = F.array_sort(F.concat(tokens, base))
+    known = F.lit(KINDS.index("random"))
+    ends = F.transform(spans, lambda x: F.when(x["kind"] == known, 0).otherwise(x["end"]))
+    starts = F.transform(F.reverse(spans), lambda x: F.when(x["kind"] == known, 2**31 - 1).otherwise(x["start"]))
+    rows = F.arrays_zip(
+        spans.alias("span"), _running(ends, F.greatest).alias("before"), F.reverse(_running(starts, F.least)).alias("next")
+    )
+    free = F.filter(rows, lambda x: (x["span"]["kind"] == known) & (x["before"] <= x["span"]["start"]) & (x["next"] >= x["span"]["end"]))
+    some = (F.size(tokens) > 0) & (F.size(base) > 0)
+    return F.when(some, F.transform(free, lambda x: x["span"]).cast(FOUND)).otherwise(F.col(tokens))
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
@@ -81,8 +115,7 @@ def _scanned(docs: DataFrame) -> DataFrame:
     rows = docs.withColumn("_text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     base = F.concat(*(_matches("_text", pattern, group, least, kind) for kind, (pattern, group, least) in enumerate(BASE)))
     rows = rows.withColumns({"_base": F.array_sort(base), "_tokens": _matches("_text", TOKEN, 0, 0, 3)})
-    apart = F.filter("_tokens", lambda t: ~F.exists("_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    return rows.withColumn("_tokens", apart)
+    return rows.withColumn("_tokens", _apart("_tokens", "_base"))
 
 
 def random_strings(each: int = 400, length: int = 40, seed: int = 1) -> list[str]:
@@ -198,20 +231,28 @@ def redact_secrets(docs: DataFrame, samples: DataFrame | None = None, by: str =
 
     Overlapping secrets are replaced once. A null text stays null.
     """
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    # Cut into blocks first: a place far into a long string takes long to find.
+    blocks = F.regexp_extract_all("_text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
 
-    def cut(state: Column, span: Column) -> Column:
-        before = F.substr("_text", state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        parts = F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(before, F.lit(by)))).otherwise(state["parts"])
-        return F.struct(F.greatest(span["end"], state["at"]).alias("at"), parts.alias("parts"))
+    def piece(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, F.ceil(end / BLOCK).cast("int") - first), "")
+        return F.when(end > start, F.substr(near, start - first * BLOCK + 1, end - start)).otherwise("")
 
-    def join(state: Column) -> Column:
-        return F.concat(F.array_join(state["parts"], ""), F.substr("_text", state["at"] + 1))
+    # Each piece of text lies between the last end so far and the next start beyond it.
+    ends = _running(F.transform("_spans", lambda x: x["end"]), F.greatest)
+    opens = F.concat(F.array(F.lit(0)), ends)
+    closes = F.concat(F.transform("_spans", lambda x: x["start"]), F.array(F.length("_text")))
+    gaps = F.arrays_zip(opens.alias("start"), closes.alias("end"))
 
     # The input's columns travel in one struct, so that none can clash with the columns made here.
     rows = with_secrets(docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("_row"), "text"), samples)
     found = F.size("_spans") > 0
-    rows = rows.select("_row", F.when(found, F.aggregate("_spans", start, cut, join)).alias("_redacted"))
+    # A gap of negative length is none: its span overlaps one before it and is replaced with that.
+    real = F.filter(gaps, lambda x: x["end"] >= x["start"])
+    # As an element of an array, the blocks are made once for a text, not for each piece.
+    parts = F.flatten(F.transform(F.array(blocks), lambda b: F.transform(real, lambda x: piece(b, x["start"], x["end"]))))
+    rows = rows.select("_row", F.when(found, F.array_join(parts, by)).alias("_redacted"))
     made = {"text": F.col("_redacted")}
     if "n_chars" in docs.columns:
         made["n_chars"] = F.length("_redacted").cast(docs.schema["n_chars"].dataType)
