@@ -16,6 +16,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -233,29 +235,103 @@ def predict_ratings(ratings: DataFrame, low: float = 0.5, high: float = 5.0) ->
 
 
 SCORE_SCHEMA = "user_id bigint, movie_id bigint, score double"
+#: Users, and items, that one task scores at most (about).
+USERS_PER_TASK, ITEMS_PER_TASK = 65_536, 1_048_576
+#: Share of the product of two vectors' lengths by which a single-precision score may be off.
+SCORE_ERROR = 1e-5
 
 
-def _score_blocks(k: int):
-    def score(batches):
-        """Score one user block against one movie block; keep each user's top ``k`` unrated."""
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                users = np.asarray(row.user_ids, dtype=np.int64)
-                items = np.asarray(row.item_ids, dtype=np.int64)
-                scores = np.vstack(row.user_vecs) @ np.vstack(row.item_vecs).T
-                if row.rated_users is not None and len(row.rated_users):
-                    u_order, i_order = np.argsort(users), np.argsort(items)
-                    ru = u_order[np.searchsorted(users, np.asarray(row.rated_users, dtype=np.int64), sorter=u_order)]
-                    ri = i_order[np.searchsorted(items, np.asarray(row.rated_items, dtype=np.int64), sorter=i_order)]
-                    scores[ru, ri] = -np.inf
-                take = min(k, len(items))
-                best = np.argpartition(-scores, take - 1, axis=1)[:, :take]
-                for r, user in enumerate(users):
-                    cols = best[r][np.isfinite(scores[r, best[r]])]
-                    out.append(pd.DataFrame({"user_id": user, "movie_id": items[cols], "score": scores[r, cols]}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+def _merge_best(rows: np.ndarray, items: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> tuple:
+    """Of candidates (user row, item, score), each user's ``k`` best, ties by item id."""
+    order = np.lexsort((ids[items], -scores, rows))
+    rows, items, scores = rows[order], items[order], scores[order]
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    keep = place < k
+    return rows[keep], items[keep], scores[keep], place[keep]
+
+
+def best_unrated(users: np.ndarray, items: np.ndarray, ids: np.ndarray, rated: tuple, k: int, block_size: int) -> tuple:
+    """Each user's ``k`` items of the highest scores, without those rated: user rows, items and scores.
+
+    ``rated`` holds user rows and items. A score is the product of a user's and an item's vector.
+    Items come in blocks, those likely to score high first. The part of a block's vectors
+    along the users' common direction, and the length of the rest, limit what a
+    user can find there. Blocks that cannot reach a user's ``k``-th best score so far are left out.
+    """
+    axis = users.mean(axis=0)
+    axis = axis / (np.linalg.norm(axis) or 1.0)
+    split = lambda x: (x @ axis, np.linalg.norm(x - np.outer(x @ axis, axis), axis=1))
+    (along, across), (item_along, item_across) = split(users), split(items)
+    order = np.argsort(-(item_along * along.mean() + item_across * across.mean()), kind="stable")
+    starts = np.arange(0, len(items), block_size)
+    highest, lowest, widest = np.maximum.reduceat(item_along[order], starts), np.minimum.reduceat(item_along[order], starts), np.maximum.reduceat(item_across[order], starts)
+    single_users, single_items = users.astype(np.float32), np.ascontiguousarray(items[order].T, dtype=np.float32)
+    errors = SCORE_ERROR * np.linalg.norm(users, axis=1) * np.linalg.norm(items, axis=1).max()
+    position = np.empty(len(items), dtype=np.int64)
+    position[order] = np.arange(len(items))
+    rated_users, rated_at = rated[0], position[rated[1]]
+    by_block = np.lexsort((rated_at // block_size, rated_users // block_size))
+    rated_users, rated_at = rated_users[by_block], rated_at[by_block]
+    rated_block = (rated_users // block_size) * len(starts) + rated_at // block_size
+    found = []
+    for first in range(0, len(users), block_size):
+        part = slice(first, min(first + block_size, len(users)))
+        n = part.stop - first
+        best_items, best_scores = np.full((n, k), -1), np.full((n, k), -np.inf)
+        for b, start in enumerate(starts):
+            reach = np.maximum(along[part] * highest[b], along[part] * lowest[b]) + across[part] * widest[b] + errors[part]
+            rows = np.flatnonzero(reach >= best_scores[:, -1])
+            if not len(rows):
+                continue
+            scores = single_users[first + rows] @ single_items[:, start : start + block_size]
+            lo, hi = np.searchsorted(rated_block, [first // block_size * len(starts) + b, first // block_size * len(starts) + b + 1])
+            if hi > lo:
+                at = np.full(n, -1)
+                at[rows] = np.arange(len(rows))
+                at = at[rated_users[lo:hi] - first]
+                scores[at[at >= 0], rated_at[lo:hi][at >= 0] - start] = -np.inf
+            floor = best_scores[rows, -1] - errors[first + rows]
+            new = np.isneginf(floor)
+            if new.any() and scores.shape[1] > k:
+                floor[new] = np.partition(scores[new], -k, axis=1)[:, -k] - 2 * errors[first + rows[new]]
+            hit, item = np.nonzero(scores >= np.maximum(floor, np.finfo(np.float32).min)[:, None].astype(np.float32))
+            if not len(hit):
+                continue
+            item, hit = order[start + item], rows[hit]
+            exact = np.einsum("ij,ij->i", users[first + hit], items[item])
+            changed = np.unique(hit)
+            old = np.nonzero(best_items[changed] >= 0)
+            merged = _merge_best(
+                np.concatenate([changed[old[0]], hit]), np.concatenate([best_items[changed][old], item]),
+                np.concatenate([best_scores[changed][old], exact]), ids, k,
+            )
+            best_items[merged[0], merged[3]], best_scores[merged[0], merged[3]] = merged[1], merged[2]
+        row, place = np.nonzero(best_items >= 0)
+        found.append((first + row, best_items[row, place], best_scores[row, place]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _score_part(k: int, block_size: int):
+    def score(rows: pa.Table) -> pa.Table:
+        """Each user's ``k`` best unrated items among the users, items and rated pairs of one part."""
+        user, item = rows["user_id"].is_valid(), rows["movie_id"].is_valid()
+        sides = []
+        for name, mask in (("user_id", pc.invert(item)), ("movie_id", pc.invert(user))):
+            side = rows.filter(mask).sort_by(name).combine_chunks()
+            vectors = side["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            sides.append((side[name].to_numpy(), vectors.reshape(side.num_rows, -1) if side.num_rows else None))
+        (user_ids, users), (ids, items) = sides
+        if users is None or items is None:
+            return pa.table({"user_id": pa.array([], pa.int64()), "movie_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        pairs = rows.filter(pc.and_(user, item))
+        rated = []
+        for name, known in (("user_id", user_ids), ("movie_id", ids)):
+            values = pairs[name].to_numpy()
+            at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+            rated.append((at, known[at] == values))
+        both = rated[0][1] & rated[1][1]
+        at, found, scores = best_unrated(users, items, ids, (rated[0][0][both], rated[1][0][both]), k, block_size)
+        return pa.table({"user_id": user_ids[at], "movie_id": ids[found], "score": scores})
 
     return score
 
@@ -267,34 +343,23 @@ def top_unrated(
 
     ``users`` has ``user_id, features``, ``items`` has ``movie_id, features``
     (float arrays of one length) and ``rated`` has ``user_id, movie_id``.
-    Users and items are hashed into blocks of about ``block_size``; each pair
-    of a user block and an item block is one row (an equi-join on the item
-    block id), scored as one dense product with the block's rated pairs
-    masked out, keeping each user's top ``k``. A final rank per user picks
-    ``k`` of the blocks' candidates. Columns: ``user_id, rank, movie_id, score``.
+    Each part of the users meets each part of the items in one task, which
+    goes through them in blocks of ``block_size``. A final rank per user picks
+    ``k`` of the item parts' candidates. Columns: ``user_id, rank, movie_id, score``.
     """
     ship_package(users.sparkSession)
-    n_users = users.count()
-    n_items = items.count()
-    ublocks = max(1, math.ceil(n_users / block_size))
-    iblocks = max(1, math.ceil(n_items / block_size))
-    ub = F.pmod(F.xxhash64("user_id"), F.lit(ublocks)).cast("int")
-    ib = F.pmod(F.xxhash64("movie_id"), F.lit(iblocks)).cast("int")
-    user_blocks = users.groupBy(ub.alias("ub")).agg(
-        F.collect_list("user_id").alias("user_ids"), F.collect_list("features").alias("user_vecs")
-    )
-    item_blocks = items.groupBy(ib.alias("ib")).agg(
-        F.collect_list("movie_id").alias("item_ids"), F.collect_list("features").alias("item_vecs")
-    )
-    rated_blocks = rated.select("user_id", "movie_id").distinct().groupBy(ub.alias("ub"), ib.alias("ib")).agg(
-        F.collect_list("user_id").alias("rated_users"), F.collect_list("movie_id").alias("rated_items")
-    )
-    pairs = (
-        user_blocks.withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(iblocks - 1))))
-        .join(item_blocks, "ib")
-        .join(rated_blocks, ["ub", "ib"], "left")
-    )
-    candidates = pairs.mapInPandas(_score_blocks(k), SCORE_SCHEMA)
+    n_users, n_items = users.count(), items.count()
+    user_parts = max(1, math.ceil(n_users / USERS_PER_TASK), min(48, math.ceil(n_users / block_size)))
+    item_parts = max(1, math.ceil(n_items / ITEMS_PER_TASK))
+    up = F.pmod(F.xxhash64("user_id"), F.lit(user_parts)).cast("int").alias("up")
+    ip = F.pmod(F.xxhash64("movie_id"), F.lit(item_parts)).cast("int").alias("ip")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    none, vector = F.lit(None).cast("bigint"), F.col("features").cast("array<float>").alias("features")
+    rows = users.select(up, every(item_parts).alias("ip"), "user_id", none.alias("movie_id"), vector)
+    rows = rows.unionByName(items.select(every(user_parts).alias("up"), ip, none.alias("user_id"), "movie_id", vector))
+    pairs = rated.select("user_id", "movie_id").distinct()
+    rows = rows.unionByName(pairs.select(up, ip, "user_id", "movie_id", F.lit(None).cast("array<float>").alias("features")))
+    candidates = rows.groupBy("up", "ip").applyInArrow(_score_part(k, block_size), SCORE_SCHEMA)
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
     return candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "score"
