@@ -1,11 +1,8 @@
 """Movie similarity and rating prediction from the stored ratings.
 
-Similarity is the exact cosine between movies' user-rating vectors, computed
-as a blocked matrix product: movies are hashed into blocks, users into user
-blocks, and each task multiplies the slice of two movie blocks that one user
-block rated. Partial products are summed per block pair by Spark, so no task
-holds more than one user block of a hot movie and no per-user list of movie
-pairs is ever built.
+Similarity is the exact cosine between movies' user-rating vectors. Movies are
+hashed into blocks, and every two blocks meet in one task. It multiplies only
+ratings that a user gave to both movies, and keeps each movie's best partners.
 
 Prediction uses Spark ML's alternating least squares.
 """
@@ -15,7 +12,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
@@ -24,126 +20,88 @@ from pyspark.sql import functions as F
 
 from cinelake.session import checkpoint_root, ship_package
 
-PARTIAL_SCHEMA = (
-    "lo int, hi int, ub int, left_ids array<bigint>, right_ids array<bigint>, "
-    "left_sq array<double>, right_sq array<double>, dots array<double>"
-)
 PAIR_SCHEMA = "movie_id bigint, other_id bigint, similarity double"
-
-# Partial products summed per task at each level of the reduction tree.
-FAN_IN = 32
-
-
-def _block_partial(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Dot products between the two movie blocks of ``key`` over one user block."""
-    lo, hi, ub = key
-    left = pdf[pdf["mb"] == lo]
-    right = pdf[pdf["mb"] == hi]
-    users = np.unique(pdf["user_id"].to_numpy())
-    lids = np.unique(left["movie_id"].to_numpy())
-    rids = np.unique(right["movie_id"].to_numpy())
-    a = np.zeros((len(users), len(lids)))
-    b = np.zeros((len(users), len(rids)))
-    a[np.searchsorted(users, left["user_id"]), np.searchsorted(lids, left["movie_id"])] = left["v"].to_numpy()
-    b[np.searchsorted(users, right["user_id"]), np.searchsorted(rids, right["movie_id"])] = right["v"].to_numpy()
-    return _partial_row(lo, hi, ub, lids, rids, (a * a).sum(axis=0), (b * b).sum(axis=0), a.T @ b)
-
-
-def _partial_row(lo, hi, ub, lids, rids, lsq, rsq, dots) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "lo": [lo], "hi": [hi], "ub": [ub], "left_ids": [lids.tolist()], "right_ids": [rids.tolist()],
-            "left_sq": [lsq.tolist()], "right_sq": [rsq.tolist()], "dots": [dots.ravel().tolist()],
-        }
-    )
-
-
-def _sum_partials(pdf: pd.DataFrame):
-    """Align partial products by movie id and add them up."""
-    lids = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in pdf["left_ids"]]))
-    rids = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in pdf["right_ids"]]))
-    dots = np.zeros((len(lids), len(rids)))
-    lsq = np.zeros(len(lids))
-    rsq = np.zeros(len(rids))
-    for row in pdf.itertuples(index=False):
-        li = np.searchsorted(lids, np.asarray(row.left_ids, dtype=np.int64))
-        ri = np.searchsorted(rids, np.asarray(row.right_ids, dtype=np.int64))
-        dots[np.ix_(li, ri)] += np.asarray(row.dots).reshape(len(li), len(ri))
-        np.add.at(lsq, li, np.asarray(row.left_sq))
-        np.add.at(rsq, ri, np.asarray(row.right_sq))
-    return lids, rids, lsq, rsq, dots
-
-
-def _merge_partials(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """One level of the reduction tree: up to FAN_IN partials become one."""
-    lo, hi, group = key
-    return _partial_row(lo, hi, group, *_sum_partials(pdf))
-
-
-def _top_pairs(k: int):
-    def reduce_block(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        """Sum the last partial products of one block pair; keep each movie's top ``k`` partners."""
-        lids, rids, lsq, rsq, dots = _sum_partials(pdf)
-        denom = np.sqrt(lsq)[:, None] * np.sqrt(rsq)[None, :]
-        sims = np.divide(dots, denom, out=np.zeros_like(dots), where=denom > 0)
-        out = [_best(lids, rids, sims, k)]
-        if key[0] != key[1]:
-            out.append(_best(rids, lids, sims.T, k))
-        return pd.concat(out, ignore_index=True)
-
-    return reduce_block
-
-
-def _best(ids: np.ndarray, others: np.ndarray, sims: np.ndarray, k: int) -> pd.DataFrame:
-    """Per row movie, the ``k`` most similar column movies (ties by id), itself excluded."""
-    frames = []
-    for i, movie in enumerate(ids):
-        keep = others != movie
-        cand_ids = others[keep]
-        cand = sims[i, keep]
-        order = np.lexsort((cand_ids, -cand))[:k]
-        frames.append(pd.DataFrame({"movie_id": movie, "other_id": cand_ids[order], "similarity": cand[order]}))
-    if not frames:
-        return pd.DataFrame({"movie_id": pd.Series(dtype="int64"), "other_id": pd.Series(dtype="int64"),
-                             "similarity": pd.Series(dtype="float64")})
-    return pd.concat(frames, ignore_index=True)
-
-
-def similar_movies(
-    ratings: DataFrame, min_raters: int = 20, k: int = 10, block_size: int = 512, users_per_block: int = 20_000,
-) -> DataFrame:
+#: Ratings of one block of movies (about), and the fewest blocks for many movies.
+RATINGS_PER_BLOCK, LEAST_BLOCKS = 4_000_000, 8
+#: Similarities, and products of two ratings, that a task holds at once (about).
+CELLS_AT_ONCE, PRODUCTS_AT_ONCE = 500_000, 2_000_000
+
+
+def _by_movie(rows: pa.Table) -> tuple:
+    """Movie ids in ascending order, and each rating's movie (its place there), user and value, movie by movie."""
+    rows = rows.sort_by("movie_id")
+    ids, movie = np.unique(rows["movie_id"].to_numpy(), return_inverse=True)
+    return ids, movie, rows["user_id"].to_numpy(), rows["v"].to_numpy()
+
+
+def _dots(movie: np.ndarray, first: np.ndarray, count: np.ndarray, v: np.ndarray, others: np.ndarray, other_v: np.ndarray, shape: tuple, users: int) -> np.ndarray:
+    """Dot products of a few movies with all others: each rating times the ``count`` ratings of its user from ``first`` on."""
+    dots, upto, at = np.zeros(shape[0] * shape[1]), np.cumsum(count), 0
+    while at < len(movie):
+        budget = (upto[at - 1] if at else 0) + PRODUCTS_AT_ONCE
+        end = min(at + users, max(at + 1, int(np.searchsorted(upto, budget, side="right"))))
+        n = count[at:end]
+        entry = np.repeat(first[at:end] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        cell = np.repeat(movie[at:end] * shape[1], n) + others[entry]
+        dots += np.bincount(cell, np.repeat(v[at:end], n) * other_v[entry], minlength=len(dots))
+        at = end
+    return dots.reshape(shape)
+
+
+def _most_similar(k: int, users_per_block: int):
+    def compare(rows: pa.Table) -> pa.Table:
+        """For each movie of one block, its ``k`` most similar of another block, ties by id."""
+        ids, movie, user, v = _by_movie(rows.filter(pc.invert(rows["is_other"])))
+        other_ids, other, other_user, other_v = _by_movie(rows.filter(rows["is_other"]))
+        if not len(ids) or not len(other_ids):
+            return pa.table({"movie_id": pa.array([], pa.int64()), "other_id": pa.array([], pa.int64()), "similarity": pa.array([], pa.float64())})
+        norm, other_norm = np.sqrt(np.bincount(movie, v * v)), np.sqrt(np.bincount(other, other_v * other_v))
+        by_user = np.argsort(other_user, kind="stable")
+        other_user, other, other_v = other_user[by_user], other[by_user], other_v[by_user]
+        first = np.searchsorted(other_user, user)
+        count = np.searchsorted(other_user, user, side="right") - first
+        found, step = [], max(1, CELLS_AT_ONCE // len(other_ids))
+        for start in range(0, len(ids), step):
+            stop = min(start + step, len(ids))
+            part = slice(*np.searchsorted(movie, [start, stop]))
+            shape = (stop - start, len(other_ids))
+            dots = _dots(movie[part] - start, first[part], count[part], v[part], other, other_v, shape, users_per_block)
+            norms = norm[start:stop, None] * other_norm
+            similar = np.divide(dots, norms, out=np.zeros(shape), where=norms > 0)
+            similar[ids[start:stop, None] == other_ids] = -np.inf
+            least = np.partition(similar, -k, axis=1)[:, -k, None] if k < shape[1] else np.full((shape[0], 1), -np.inf)
+            above, equal = similar > least, similar == least
+            equal &= np.cumsum(equal, axis=1) <= k - above.sum(axis=1, keepdims=True)
+            row, column = np.nonzero((above | equal) & (similar > -np.inf))
+            found.append((ids[start + row], other_ids[column], similar[row, column]))
+        return pa.table(dict(zip(("movie_id", "other_id", "similarity"), map(np.concatenate, zip(*found)))))
+
+    return compare
+
+
+def similar_movies(ratings: DataFrame, min_raters: int = 20, k: int = 10, users_per_block: int = 20_000) -> DataFrame:
     """For each movie with at least ``min_raters`` users, its ``k`` most similar movies.
 
     A movie's vector holds, per user, the mean of that user's ratings of it;
     similarity is the cosine over all users (absent ratings count as 0).
-    Columns: ``movie_id, rank, other_id, similarity``. Blocks hold at most
-    about ``block_size`` movies and ``users_per_block`` users, which bounds
-    each task's dense slice; partial products of a block pair are summed in
-    a tree of at most ``FAN_IN`` partials per task.
+    Columns: ``movie_id, rank, other_id, similarity``. Every two blocks of
+    movies meet in one task. It multiplies only ratings that exist, of at most
+    ``users_per_block`` raters at once.
     """
+    checkpoint_root(ratings.sparkSession)
     ship_package(ratings.sparkSession)
     vec = ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("v"))
-    eligible = vec.groupBy("movie_id").agg(F.count("*").alias("users")).filter(F.col("users") >= min_raters)
-    movies = eligible.count()
-    blocks = max(1, math.ceil(movies / block_size))
-    users = vec.agg(F.approx_count_distinct("user_id").alias("u")).first()["u"] or 0
-    user_blocks = max(1, math.ceil(users / users_per_block))
-    entries = (
-        vec.join(eligible.select("movie_id"), "movie_id", "left_semi")
-        .withColumn("mb", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int"))
-        .withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("lo", F.least("mb", "other"))
-        .withColumn("hi", F.greatest("mb", "other"))
-        .select("lo", "hi", "ub", "mb", "user_id", "movie_id", "v")
+    eligible = vec.groupBy("movie_id").agg(F.count("*").alias("users")).filter(F.col("users") >= min_raters).checkpoint()
+    size = eligible.agg(F.count("*").alias("movies"), F.coalesce(F.sum("users"), F.lit(0)).alias("ratings")).first()
+    blocks = max(1, min(LEAST_BLOCKS, math.ceil(size["movies"] / 64)), math.ceil(size["ratings"] / RATINGS_PER_BLOCK))
+    own, every = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int"), F.sequence(F.lit(0), F.lit(blocks - 1))
+    places = F.concat(
+        F.transform(every, lambda b: F.struct(own.alias("block"), b.alias("other_block"), F.lit(False).alias("is_other"))),
+        F.transform(every, lambda b: F.struct(b.alias("block"), own.alias("other_block"), F.lit(True).alias("is_other"))),
     )
-    partial = entries.groupBy("lo", "hi", "ub").applyInPandas(_block_partial, PARTIAL_SCHEMA)
-    groups = user_blocks
-    while groups > FAN_IN:
-        partial = partial.withColumn("ub", (F.col("ub") / F.lit(FAN_IN)).cast("int"))
-        partial = partial.groupBy("lo", "hi", "ub").applyInPandas(_merge_partials, PARTIAL_SCHEMA)
-        groups = math.ceil(groups / FAN_IN)
-    pairs = partial.groupBy("lo", "hi").applyInPandas(_top_pairs(k), PAIR_SCHEMA)
+    entries = vec.join(eligible, "movie_id", "left_semi").select(F.explode(places).alias("place"), "user_id", "movie_id", "v")
+    entries = entries.select("place.*", "user_id", "movie_id", "v")
+    pairs = entries.groupBy("block", "other_block").applyInArrow(_most_similar(k, users_per_block), PAIR_SCHEMA)
     w = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), F.asc("other_id"))
     ranked = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("movie_id", F.col("rank").cast("int").alias("rank"), "other_id", "similarity")
