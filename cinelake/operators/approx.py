@@ -8,16 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation for distinct raters: 2.5 standard
-# deviations stay inside a 5% error, with a quarter of the registers of 1%.
-DISTINCT_RSD = 0.02
+# Base-2 logarithm of a full sketch's registers: 2.5 standard deviations stay
+# inside a 5% error. Sketches of movies with few raters stay far smaller.
+LOG_REGISTERS = 12
 
 
 def approx_distinct_raters(lines: DataFrame) -> DataFrame:
     """Per movie: exact lines and the estimated number of distinct users."""
     return lines.groupBy("movie_id").agg(
         F.count("*").alias("lines"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("raters"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(LOG_REGISTERS))).alias("raters"),
     )
 
 
