@@ -40,6 +40,19 @@ def test_scores_solve_the_equations(spark):
     same(fair_movie_scores(spark.createDataFrame(rows, SCHEMA)), solved(rows))
 
 
+def test_ratings_stay_where_they_are(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(rng.randrange(90), rng.randrange(40), rng.randrange(1, 11) / 2) for _ in range(2000)]
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or checkpoint(df))
+    same(fair_movie_scores(spark.createDataFrame(rows, SCHEMA), together=300), solved(rows))
+    # Steps take the ratings from where they are kept, without reading or shuffling them again.
+    steps = [plan.split("InMemoryRelation")[0] for plan in plans[1:]]
+    assert len(steps) > 3 and not any("Scan parquet" in step for step in steps)
+    assert not any("Exchange" in step.split("FlatMapCoGroupsInPandas")[1] for step in steps)
+
+
 def test_equal_ratings_and_empty_tables(spark):
     same(fair_movie_scores(spark.createDataFrame([(1, 2, 3.5), (2, 3, 3.5)], SCHEMA)), {2: (1, 3.5, 3.5), 3: (1, 3.5, 3.5)})
     assert fair_movie_scores(spark.createDataFrame([], SCHEMA)).count() == 0
