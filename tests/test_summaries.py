@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from cinelake import schemas
+from cinelake.operators import backfill
 from cinelake.operators.raters import monthly_rater_counts
 from cinelake.plans import refresh, runs
 from cinelake.plans import summaries as S
@@ -63,3 +64,13 @@ def test_replaced_ratings_leave_their_summaries_behind(spark, sf0001):
     store.replace({"ratings": store.write(_ratings(spark, []), "ratings")})
     S.summarise(store)
     assert S.summary(store, "monthly_raters").count() == 0 == S.summary(store, "rating_sums").count()
+
+
+def test_backfill_ranks_movies_by_their_sums(spark, sf0001):
+    store = _store(spark, sf0001)
+    runs.load(store, movies=False)
+    # A rating without a value counts for its movie too.
+    store.replace({}, added={"ratings": store.write(_ratings(spark, [(1, 7, None, 5), (2, 7, 3.0, 5)]), "ratings")})
+    movies, ratings = store.read("movies", "ratings")
+    want = backfill.backfill_candidates(movies, ratings).collect()
+    assert want and backfill.backfill_candidates(movies, S.summary(store, "rating_sums")).collect() == want
